@@ -1,0 +1,17 @@
+"""Joins against small dimension tables, broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup with up to this many rows is shipped to every task instead of shuffling the large side.
+# ZIP-level tables (about 42,000 US ZIP codes; at most 100,000 entries in any listing) fit far below it.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows; otherwise return it unchanged so the
+    planner picks a shuffle join.  The check reads at most ``max_rows + 1`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,240 @@
+"""DuckDB SQL stating what the jobs return, used to check them.
+
+Each statement reads the source tables as views named after them (``credit_snapshots``, ``demographics``,
+``zip_geography``, ``region_zips``, ...).  The statements are assembled from the same column layouts the
+engine uses, so the 51 measure columns are never spelled out by hand.  DuckDB differs from Spark in a few
+places, handled here: rounding goes through the shortest decimal text of the double (Spark rounds half up
+on that text), a zero weight sum gives null through ``NULLIF``, integer sums are cast to ``BIGINT``, and an
+empty city list is ``''``.
+"""
+
+from __future__ import annotations
+
+from zipfolio import schemas
+
+_PAT = r"^zip9_coded_([0-9]{4})([0-9]{2})_pv\.csv$"
+_MONTH_RAW = f"TRY_CAST(NULLIF(regexp_extract(source_file, '{_PAT}', 2), '') AS INTEGER)"
+_YEAR_RAW = f"TRY_CAST(NULLIF(regexp_extract(source_file, '{_PAT}', 1), '') AS INTEGER)"
+_MONTH = f"(CASE WHEN {_MONTH_RAW} BETWEEN 1 AND 12 THEN {_MONTH_RAW} END)"
+_YEAR = f"(CASE WHEN {_MONTH_RAW} BETWEEN 1 AND 12 THEN {_YEAR_RAW} END)"
+
+SNAP = ", ".join(schemas.SNAPSHOT_COLUMNS)
+DOUBLE_FILLED = [c for c in schemas.MEASURES if c not in schemas.IMPUTE_EXCEPTIONS] + ["age"]
+INT_FILLED = ["household_count", "person_count", "homebuyers", "first_homebuyers"]
+
+# credit rows with their period
+CREDIT = f"(SELECT *, {_YEAR} AS year, {_MONTH} AS month FROM credit_snapshots)"
+
+
+def _num(c: str) -> str:
+    return f"(CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END)"
+
+
+def _count_slots(family: str) -> str:
+    return " + ".join(f"(CASE WHEN {_num(c)} <> 0 THEN 1 ELSE 0 END)" for c in schemas.slot_limits(family))
+
+
+def _flag() -> str:
+    parts = []
+    for fam in schemas.LOAN_FAMILIES:
+        for i in schemas.SLOTS:
+            cols = schemas.slot_columns(fam, i)
+            on = " AND ".join(f"{_num(c)} <> 0" for c in cols)
+            off = " AND ".join(f"{_num(c)} = 0" for c in cols)
+            parts.append(f"(({on}) OR ({off}))")
+    return " AND ".join(parts)
+
+
+def delivered(year: int, month: int) -> str:
+    """One period's delivered rows as is."""
+    return f"(SELECT * FROM {CREDIT} WHERE year = {year} AND month = {month})"
+
+
+def current(where: str = "TRUE") -> str:
+    """Current versions: latest received_at per (period, zip9_code), identical rows once; null codes only
+    de-duplicated."""
+    return f"""(WITH d AS (SELECT DISTINCT {SNAP}, year, month, received_at FROM {CREDIT} WHERE {where}),
+     l AS (SELECT year, month, zip9_code, max(received_at) AS latest_at FROM d
+           WHERE zip9_code IS NOT NULL GROUP BY year, month, zip9_code)
+SELECT d.* FROM d JOIN l ON d.year IS NOT DISTINCT FROM l.year AND d.month IS NOT DISTINCT FROM l.month
+     AND d.zip9_code = l.zip9_code AND d.received_at = l.latest_at
+UNION ALL SELECT * FROM d WHERE zip9_code IS NULL)"""
+
+
+def joined(src: str) -> str:
+    """Inner demographic join, credit columns then demographics, no filling; keeps year/month if present."""
+    return f"""(SELECT c.*, dm.age, dm.household_count, dm.person_count, dm.homebuyers, dm.first_homebuyers
+FROM {src} c JOIN demographics dm ON c.zip9_code = dm.zip9_code)"""
+
+
+def processed(src: str, extra: str = "") -> str:
+    """The 63 processed columns (measures spread), plus ``extra`` columns of the source."""
+    filled = []
+    for c in schemas.MEASURES:
+        filled.append(f"{_num('j.' + c)} AS {c}" if c in DOUBLE_FILLED else f"j.{c}")
+    filled.append(f"{_num('j.age')} AS age")
+    filled += [f"CAST(coalesce(j.{c}, 0) AS INTEGER) AS {c}" for c in INT_FILLED]
+    derived = [f"CAST({_count_slots('mortgage')} AS INTEGER) AS count_mtg_event",
+               f"CAST({_count_slots('homeequity')} AS INTEGER) AS count_heq_event",
+               f"({_flag()}) AS mtg_heq_valid_flag", "g.state", "g.major_city"]
+    ex = f", {extra}" if extra else ""
+    return f"""(SELECT j.zip5, j.zip9_code, {", ".join(filled)}, {", ".join(derived)}{ex}
+FROM {joined(src)} j LEFT JOIN zip_geography g ON j.zip5 = g.zip5)"""
+
+
+def packed(src: str, extra: str = "") -> str:
+    """Processed columns with the 51 measures gathered into ``measures``."""
+    meas = ", ".join(schemas.MEASURES)
+    rest = ", ".join(c for c in schemas.PROCESSED_COLUMNS if c not in schemas.MEASURES and c not in schemas.KEYS)
+    ex = f", {extra}" if extra else ""
+    return f"SELECT zip5, zip9_code, CAST([{meas}] AS DOUBLE[]) AS measures, {rest}{ex} FROM {src}"
+
+
+def _round3(expr: str) -> str:
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,18)), 3) AS DOUBLE)"
+
+
+def _wavg(x: str) -> str:
+    return _round3(f"sum({x} * person_count) / NULLIF(sum(person_count), 0)")
+
+
+def report_measures(extra: str = "") -> str:
+    ex = f"{extra}, " if extra else ""
+    return f"""{_wavg('bankcard_limit')} AS bankcard_limit_avg, {_wavg('bankcard_balance')} AS bankcard_balance_avg,
+{_wavg('bankcard_trades')} AS bankcard_trades_avg, {ex}CAST(count(*) AS BIGINT) AS zip9_code_count,
+coalesce(string_agg(DISTINCT major_city, ', ' ORDER BY major_city), '') AS covered_major_cities,
+CAST(sum(household_count) AS BIGINT) AS household_count_total, CAST(sum(person_count) AS BIGINT) AS person_count_total,
+CAST(sum(homebuyers) AS BIGINT) AS homebuyers_total, CAST(sum(first_homebuyers) AS BIGINT) AS first_homebuyers_total"""
+
+
+def report(src: str, keys: str = "zip5, state") -> str:
+    return f"(SELECT {keys}, {report_measures()} FROM {src} GROUP BY {keys})"
+
+
+REPORT_COLS = ", ".join(schemas.REPORT_COLUMNS)
+APRIL = processed(delivered(2019, 4))
+APRIL_REPORT = report(APRIL)
+ALL_CURRENT = processed(current(), "year, month")
+MULTI_REPORT = report(ALL_CURRENT, "year, month, zip5, state")
+REGION = "(SELECT DISTINCT zip5 FROM region_zips WHERE zip5 IS NOT NULL)"
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL per job name."""
+    april_current = processed(current("year = 2019 AND month = 4"))
+    return {
+        "transform_month": packed(APRIL),
+        "monthly_report": f"SELECT * FROM {APRIL_REPORT}",
+        "sort_report": f"SELECT * FROM {APRIL_REPORT} ORDER BY zip5 NULLS FIRST, state NULLS FIRST",
+        "preview_report": f"SELECT * FROM {APRIL_REPORT} ORDER BY zip5 NULLS FIRST, state NULLS FIRST LIMIT 5",
+        "multi_month_report": f"SELECT * FROM {MULTI_REPORT}",
+        "stream_monthly_report": f"SELECT * FROM {MULTI_REPORT}",
+        "ingest_month": f"SELECT * FROM {report(april_current)}",
+        "scan_report": f"SELECT * FROM {report(april_current)}",
+        "state_report": f"SELECT state, {report_measures('CAST(count(DISTINCT zip5) AS BIGINT) AS zip5_count')} "
+                        f"FROM {april_current} GROUP BY state",
+        "dedup_snapshots": f"SELECT * FROM {current()}",
+        "read_processed_month": packed(april_current, "2019 AS year, 4 AS month"),
+        "write_processed_month": packed(april_current, "2019 AS year, 4 AS month"),
+        "upsert_processed_month": packed(april_current, "2019 AS year, 4 AS month"),
+        "stream_ingest_snapshots": packed(ALL_CURRENT, "year, month"),
+        "test_run_month": packed(processed(
+            f"(SELECT * FROM {current('year = 2019 AND month = 4')} ORDER BY zip9_code NULLS LAST, "
+            f"{', '.join(c for c in schemas.SNAPSHOT_COLUMNS if c != 'zip9_code')}, received_at LIMIT 2000)")),
+        "join_demographics": f"SELECT {SNAP}, age, household_count, person_count, homebuyers, first_homebuyers "
+                             f"FROM {joined(delivered(2019, 4))}",
+        "impute_numeric": f"SELECT {', '.join(schemas.PROCESSED_COLUMNS[:58])} FROM {APRIL}",
+        "count_mortgages": f"SELECT zip9_code, {', '.join(schemas.slot_limits('mortgage'))}, "
+                           f"CAST({_count_slots('mortgage')} AS INTEGER) AS count_mtg_event FROM {delivered(2019, 4)}",
+        "count_home_equity": f"SELECT zip9_code, {', '.join(schemas.slot_limits('homeequity'))}, "
+                             f"CAST({_count_slots('homeequity')} AS INTEGER) AS count_heq_event FROM {delivered(2019, 4)}",
+        "flag_loan_consistency": f"SELECT zip9_code, received_at, ({_flag()}) AS mtg_heq_valid_flag "
+                                 f"FROM {delivered(2019, 4)}",
+        "join_geography": f"SELECT c.zip5, c.zip9_code, c.received_at, g.state, g.major_city "
+                          f"FROM {delivered(2019, 4)} c LEFT JOIN zip_geography g ON c.zip5 = g.zip5",
+        "filter_keys": "SELECT zip9_code, source_file, received_at, bankcard_limit FROM credit_snapshots WHERE "
+                       "zip9_code IN (SELECT DISTINCT zip9_code FROM credit_snapshots WHERE zip9_code IS NOT NULL "
+                       "ORDER BY zip9_code LIMIT 20)",
+        "filter_date_range": "SELECT zip9_code, source_file, received_at FROM credit_snapshots WHERE received_at "
+                             "BETWEEN TIMESTAMP '2019-06-01 00:00:00' AND TIMESTAMP '2019-09-30 00:00:00'",
+        "filter_text": "SELECT zip5, state, major_city FROM zip_geography WHERE regexp_matches(major_city, '(?i)port|søn')",
+        "filter_numeric_range": f"SELECT * FROM {APRIL_REPORT} WHERE person_count_total BETWEEN 10 AND 1000",
+        "filter_categorical": f"""WITH r AS (SELECT * FROM {APRIL_REPORT}),
+t AS (SELECT state FROM r WHERE state IS NOT NULL GROUP BY state ORDER BY count(*) DESC, state LIMIT 2)
+SELECT * FROM r WHERE state IS NULL OR state IN (SELECT state FROM t)""",
+        "semi_join_region": f"SELECT * FROM {APRIL_REPORT} WHERE zip5 IN {REGION}",
+        "select_metric": f"SELECT zip5, state, CAST(homebuyers_total AS DOUBLE) AS value FROM {APRIL_REPORT}",
+        "profile_distinct_values": f"SELECT state AS value, count(*) AS n_rows FROM {APRIL_REPORT} GROUP BY state",
+        "explore_report": f"""SELECT * FROM {APRIL_REPORT} WHERE zip5 IN {REGION}
+AND person_count_total BETWEEN 50 AND 100000 AND regexp_matches(covered_major_cities, '(?i)port')""",
+        "region_totals": f"""SELECT year, month, count(*) AS n_rows, CAST(sum(person_count) AS BIGINT) AS person_count_total,
+CAST(sum(homebuyers) AS BIGINT) AS homebuyers_total, CAST(sum(first_homebuyers) AS BIGINT) AS first_homebuyers_total,
+{_wavg('bankcard_limit')} AS bankcard_limit_avg FROM {ALL_CURRENT} WHERE zip5 IN {REGION} GROUP BY year, month""",
+        "scan_periods": f"""SELECT year, month, min(source_file) AS source_file, count(*) AS n_rows,
+min(received_at) AS first_received_at, max(received_at) AS last_received_at FROM {CREDIT}
+WHERE year = 2019 AND month IS NOT NULL GROUP BY year, month""",
+        "scan_demographics": """SELECT d.*, CASE WHEN d.zip9_code IS NULL THEN 'null_key'
+WHEN k.n > 1 THEN 'repeated_key' ELSE 'ok' END AS key_status FROM demographics d
+LEFT JOIN (SELECT zip9_code, count(*) AS n FROM demographics GROUP BY zip9_code) k ON d.zip9_code = k.zip9_code""",
+        "scan_zip_geography": "SELECT zip5, state, major_city FROM zip_geography",
+        "zip5_format_audit": f"""SELECT year, month, CASE WHEN zip5 IS NULL THEN 'null'
+WHEN regexp_full_match(zip5, '[0-9]{{5}}') THEN 'ok' WHEN regexp_full_match(zip5, '[0-9]{{1,4}}') THEN 'short'
+WHEN regexp_full_match(zip5, '[ \\t\\n\\x0B\\f\\r]*[0-9]{{5}}[ \\t\\n\\x0B\\f\\r]*') THEN 'padded'
+WHEN regexp_full_match(zip5, '[0-9]{{5}}-[0-9]{{4}}') THEN 'zip_plus4' ELSE 'other' END AS form, count(*) AS n_rows
+FROM {CREDIT} WHERE month IS NOT NULL GROUP BY ALL""",
+        "duplicate_key_audit": f"""SELECT 'demographics' AS table_name, CAST(NULL AS INTEGER) AS year,
+CAST(NULL AS INTEGER) AS month, zip9_code, count(*) AS n_rows,
+count(DISTINCT (zip5, zip9_code, age, household_count, person_count, homebuyers, first_homebuyers)) AS n_versions
+FROM demographics WHERE zip9_code IS NOT NULL GROUP BY zip9_code HAVING count(*) > 1
+UNION ALL
+SELECT 'credit_snapshots', year, month, zip9_code, count(*), count(DISTINCT ({SNAP}, source_file, received_at))
+FROM {CREDIT} WHERE zip9_code IS NOT NULL GROUP BY year, month, zip9_code HAVING count(*) > 1""",
+        "zip9_churn": f"""WITH c AS (SELECT DISTINCT year * 12 + month - 1 AS idx, zip9_code FROM {CREDIT}
+WHERE zip9_code IS NOT NULL AND month IS NOT NULL), p AS (SELECT DISTINCT idx FROM c)
+SELECT CAST(p.idx // 12 AS INTEGER) AS year, CAST(p.idx % 12 + 1 AS INTEGER) AS month,
+(SELECT count(*) FROM c a WHERE a.idx = p.idx AND a.zip9_code NOT IN (SELECT zip9_code FROM c b WHERE b.idx = p.idx - 1)) AS n_new,
+(SELECT count(*) FROM c a WHERE a.idx = p.idx - 1 AND a.zip9_code NOT IN (SELECT zip9_code FROM c b WHERE b.idx = p.idx)) AS n_gone,
+(SELECT count(*) FROM c a WHERE a.idx = p.idx AND a.zip9_code IN (SELECT zip9_code FROM c b WHERE b.idx = p.idx - 1)) AS n_kept
+FROM p WHERE p.idx - 1 IN (SELECT idx FROM p)""",
+        "unmatched_demographics_audit": f"""WITH r AS (SELECT * FROM {current()} WHERE month IS NOT NULL),
+dm AS (SELECT * FROM demographics WHERE zip9_code IS NOT NULL)
+SELECT year, month, count(*) AS n_rows,
+count(*) FILTER (WHERE zip9_code IS NULL OR zip9_code NOT IN (SELECT zip9_code FROM dm)) AS n_unmatched,
+(SELECT count(*) FROM dm WHERE dm.zip9_code NOT IN
+   (SELECT zip9_code FROM r r2 WHERE r2.year = r.year AND r2.month = r.month AND r2.zip9_code IS NOT NULL)) AS n_unused_listings
+FROM r GROUP BY year, month""",
+        "unknown_zip_audit": f"""SELECT year, month, zip5, count(*) AS n_rows FROM {ALL_CURRENT}
+WHERE zip5 IS NULL OR zip5 NOT IN (SELECT zip5 FROM zip_geography) GROUP BY year, month, zip5""",
+        "loan_consistency_summary": f"""SELECT year, month, state, count(*) AS n_rows,
+count(*) FILTER (WHERE NOT mtg_heq_valid_flag) AS n_invalid,
+count(*) FILTER (WHERE NOT mtg_heq_valid_flag) / count(*) AS invalid_share,
+avg(count_mtg_event) AS avg_mtg_events, avg(count_heq_event) AS avg_heq_events
+FROM {ALL_CURRENT} GROUP BY year, month, state""",
+        "loan_slot_histogram": f"""SELECT year, month, count_mtg_event, count_heq_event, count(*) AS n_rows,
+count(*) FILTER (WHERE NOT mtg_heq_valid_flag) AS n_invalid FROM {ALL_CURRENT} GROUP BY ALL""",
+        "homebuyer_rate_by_state": f"""SELECT year, month, state, CAST(sum(person_count) AS BIGINT) AS person_count_total,
+CAST(sum(homebuyers) AS BIGINT) AS homebuyers_total, CAST(sum(first_homebuyers) AS BIGINT) AS first_homebuyers_total,
+sum(homebuyers) / NULLIF(sum(person_count), 0) AS homebuyer_rate,
+sum(first_homebuyers) / NULLIF(sum(homebuyers), 0) AS first_time_share FROM {ALL_CURRENT} GROUP BY year, month, state""",
+        "zero_weight_zips": f"SELECT year, month, zip5, state, zip9_code_count FROM {MULTI_REPORT} WHERE person_count_total = 0",
+        "top_zips_by_metric": f"""SELECT year, month, rank, zip5, state, homebuyers_total FROM (
+SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY homebuyers_total DESC NULLS LAST,
+zip5 ASC NULLS LAST, state ASC NULLS LAST) AS INTEGER) AS rank FROM {MULTI_REPORT}) WHERE rank <= 10""",
+        "month_over_month_report": f"""WITH r AS (SELECT * FROM {MULTI_REPORT})
+SELECT c.year, c.month, c.zip5, c.state, p.bankcard_limit_avg AS limit_avg_prev, c.bankcard_limit_avg AS limit_avg,
+c.bankcard_limit_avg - p.bankcard_limit_avg AS limit_avg_change, p.homebuyers_total AS homebuyers_prev,
+c.homebuyers_total AS homebuyers, c.homebuyers_total - p.homebuyers_total AS homebuyers_change
+FROM r c JOIN r p ON c.year * 12 + c.month - 1 = p.year * 12 + p.month AND c.zip5 IS NOT DISTINCT FROM p.zip5
+AND c.state IS NOT DISTINCT FROM p.state""",
+        "reconcile_tables": f"""WITH a AS (SELECT {REPORT_COLS}, count(*) AS n FROM {APRIL_REPORT} GROUP BY ALL),
+b AS (SELECT {REPORT_COLS}, count(*) AS n FROM {report(processed(delivered(2019, 5)))} GROUP BY ALL),
+u AS (SELECT *, n AS d FROM a UNION ALL SELECT *, -n AS d FROM b),
+s AS (SELECT {REPORT_COLS}, sum(d) AS d FROM u GROUP BY ALL HAVING sum(d) <> 0)
+SELECT CASE WHEN d > 0 THEN 'left_only' ELSE 'right_only' END AS side, CAST(abs(d) AS BIGINT) AS n, {REPORT_COLS} FROM s""",
+        "list_periods": f"""SELECT DISTINCT year, month, printf('%04d/%02d', year, month) AS label FROM {ALL_CURRENT}
+WHERE month IS NOT NULL""",
+        "scan_credit_snapshots": f"""SELECT {SNAP}, year, month, received_at,
+CASE WHEN month IS NULL THEN 'bad_period' WHEN zip9_code IS NULL THEN 'null_zip9_code'
+WHEN zip5 IS NULL OR NOT regexp_full_match(zip5, '[0-9]{{5}}') THEN 'bad_zip5'
+WHEN {' AND '.join(f'{c} IS NULL' for c in schemas.MEASURES)} THEN 'no_measures' END AS reject_reason FROM {CREDIT}""",
+    }
