@@ -18,18 +18,26 @@ def source_file_name(year: int, month: int) -> str:
     return f"zip9_coded_{year:04d}{month:02d}_pv.csv"
 
 
+def period_month(source_file: str | Column = "source_file") -> Column:
+    """Month (1-12) named by ``source_file``; null when the name does not parse or the month is out of range."""
+    c = F.col(source_file) if isinstance(source_file, str) else source_file
+    month = F.regexp_extract(c, SOURCE_FILE_PATTERN, 2).try_cast("int")
+    return F.when(month.between(1, 12), month)
+
+
 def period_year(source_file: str | Column = "source_file") -> Column:
     """Year named by ``source_file``; null when the name does not follow the pattern or the month is not 1-12."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
-    year = F.regexp_extract(c, SOURCE_FILE_PATTERN, 1)
-    return F.when(period_month(c).isNotNull(), year.cast("int"))
+    return F.when(period_month(c).isNotNull(), F.regexp_extract(c, SOURCE_FILE_PATTERN, 1).try_cast("int"))
 
 
-def period_month(source_file: str | Column = "source_file") -> Column:
-    """Month (1-12) named by ``source_file``; null when the name does not parse or the month is out of range."""
-    c = F.col(source_file) if isinstance(source_file, str) else source_file
-    month = F.when(c.rlike(SOURCE_FILE_PATTERN), F.regexp_extract(c, SOURCE_FILE_PATTERN, 2).cast("int"))
-    return F.when(month.between(1, 12), month)
+def is_period(year: int, month: int | None = None, source_file: str = "source_file") -> Column:
+    """Rows of one period, or of one year when ``month`` is None.  The file name pattern is anchored, so the
+    rows of a period are exactly those whose ``source_file`` equals that period's file name: an equality
+    (or IN) filter that Parquet can push down to skip row groups, instead of a regular expression."""
+    months = range(1, 13) if month is None else [int(month)]
+    names = [source_file_name(int(year), m) for m in months]
+    return F.col(source_file) == names[0] if len(names) == 1 else F.col(source_file).isin(names)
 
 
 def period_label(year: str | Column = "year", month: str | Column = "month") -> Column:

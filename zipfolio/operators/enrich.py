@@ -40,12 +40,13 @@ def impute_numeric(df: DataFrame, exceptions: tuple[str, ...] = schemas.IMPUTE_E
     return df.fillna(value, subset=numeric) if numeric else df
 
 
-def with_loan_features(df: DataFrame) -> DataFrame:
-    """Add ``count_mtg_event``, ``count_heq_event`` and ``mtg_heq_valid_flag`` (never null)."""
+def with_loan_features(df: DataFrame, imputed: bool = False) -> DataFrame:
+    """Add ``count_mtg_event``, ``count_heq_event`` and ``mtg_heq_valid_flag`` (never null).  With
+    ``imputed`` the slot columns are known to hold no null or NaN, and the simpler expressions are used."""
     return df.withColumns({
-        "count_mtg_event": loans.count_slots_in_use("mortgage"),
-        "count_heq_event": loans.count_slots_in_use("homeequity"),
-        "mtg_heq_valid_flag": loans.loans_consistent(),
+        "count_mtg_event": loans.count_slots_in_use("mortgage", imputed),
+        "count_heq_event": loans.count_slots_in_use("homeequity", imputed),
+        "mtg_heq_valid_flag": loans.loans_consistent(imputed),
     })
 
 
@@ -64,7 +65,7 @@ def transform_credit(credit: DataFrame, demographics: DataFrame, geography: Data
     extra = [c for c in credit.columns if c not in schemas.SNAPSHOT_COLUMNS]
     merged = join_demographics(credit.select(*schemas.SNAPSHOT_COLUMNS, *extra), demographics)
     filled = impute_numeric(merged)
-    featured = with_loan_features(filled)
+    featured = with_loan_features(filled, imputed=True)
     out = join_geography(featured, geography)
     return out.select(*schemas.PROCESSED_COLUMNS, *extra)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipfolio import schemas
-from zipfolio.functions.periods import period_month, period_year
+from zipfolio.functions.periods import is_period, period_month, period_year
 from zipfolio.functions.zipcodes import is_clean_zip5
 
 
@@ -20,12 +20,15 @@ def with_period(df: DataFrame) -> DataFrame:
 def for_period(df: DataFrame, year: int, month: int | None = None) -> DataFrame:
     """Rows of one year, or of one month, by the period in their file name.  Adds ``year`` and ``month``
     when absent."""
-    if "year" not in df.columns or "month" not in df.columns:
-        df = with_period(df)
-    cond = F.col("year") == int(year)
+    if "year" in df.columns and "month" in df.columns:
+        cond = F.col("year") == int(year)
+        if month is not None:
+            cond = cond & (F.col("month") == int(month))
+        return df.where(cond)
+    rows = df.where(is_period(year, month))
     if month is not None:
-        cond = cond & (F.col("month") == int(month))
-    return df.where(cond)
+        return rows.withColumns({"year": F.lit(int(year)), "month": F.lit(int(month))})
+    return rows.withColumns({"year": F.lit(int(year)), "month": period_month("source_file")})
 
 
 def reject_reason() -> F.Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zipfolio.operators import audits
 from zipfolio.operators import explore as ex
@@ -58,11 +59,13 @@ def region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weighted_totals(processed, ["year", "month"])
 
 
-def approx_distinct_zip9_by_state(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per (period, state): rows and an estimate (HyperLogLog++) of distinct zip9 areas."""
+def approx_distinct_zip9_by_state(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Per (period, state): rows and a HyperLogLog estimate of distinct zip9 areas (about 0.8% relative
+    error; exact-size sketches for small groups).  Sketches merge across tasks, so a state holding a
+    third of the rows costs one sketch, not a set of its codes."""
+    est = ex.approx_distinct(F.col("zip9_code"), T.LongType(), lg_k)
     return (processed_current(spark, tables_dir).groupBy("year", "month", "state")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct("zip9_code", rsd).alias("approx_distinct_zip9")))
+            .agg(F.count(F.lit(1)).alias("n_rows"), est.alias("approx_distinct_zip9")))
 
 
 def approx_metric_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -18,7 +18,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _bind(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the layout's columns by name and in order, casting only those whose stored type differs."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    cols = [f.name if have.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in schema.fields]
+    if all(isinstance(c, str) for c in cols) and list(have) == cols:
+        return df
+    return df.select(*cols)
 
 
 def read_credit_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
