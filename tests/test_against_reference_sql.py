@@ -4,7 +4,6 @@ import pytest
 
 from tests.compare import assert_same_rows, duck, rows_of_spark
 from zipfolio.plans import audits, explore, ingest, monthly, snapshots
-from zipfolio.plans.reference_sql import reference_sql
 
 JOBS = {
     "transform_month": monthly.transform_month,
@@ -37,6 +36,8 @@ JOBS = {
     "duplicate_key_audit": snapshots.duplicate_key_audit,
     "zip9_churn": snapshots.zip9_churn,
     "unmatched_demographics_audit": snapshots.unmatched_demographics_audit,
+    "quarantine_summary": snapshots.quarantine_summary,
+    "restatement_audit": snapshots.restatement_audit,
     "filter_text": explore.filter_text,
     "filter_numeric_range": explore.filter_numeric_range,
     "filter_categorical": explore.filter_categorical,
@@ -54,7 +55,7 @@ JOBS = {
     "month_over_month_report": audits.month_over_month_report,
 }
 ORDERED = {"sort_report", "preview_report"}
-SQL = reference_sql()
+MODULES = {"audits": audits, "explore": explore, "ingest": ingest, "monthly": monthly, "snapshots": snapshots}
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
@@ -62,7 +63,9 @@ SQL = reference_sql()
 def test_job_matches_reference_sql(spark, data_root, name, dataset):
     tables = f"{data_root}/{dataset}"
     got = rows_of_spark(JOBS[name](spark, tables))
-    want = duck(tables).sql(SQL[name]).fetchall()
+    module = JOBS[name].__module__.rsplit(".", 1)[-1]
+    sql = getattr(MODULES[module], f"{name.upper()}_SQL")
+    want = duck(tables).sql(sql).fetchall()
     # Averages are rounded to 3 decimals; summation order may move an exact half by one unit.
     assert_same_rows(got, want, tol=1.01e-3 if "report" in name or name in (
         "ingest_month", "scan_report", "select_metric", "filter_numeric_range", "filter_categorical",
@@ -71,4 +74,5 @@ def test_job_matches_reference_sql(spark, data_root, name, dataset):
 
 
 def test_every_reference_statement_has_a_job():
-    assert set(SQL) - set(JOBS) <= {"stream_monthly_report", "stream_ingest_snapshots", "upsert_processed_month"}
+    consts = {f"{n[:-4].lower()}" for m in MODULES.values() for n in dir(m) if n.endswith("_SQL")}
+    assert consts == set(JOBS)

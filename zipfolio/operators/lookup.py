@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows; otherwise return it unchanged so the
-    planner picks a shuffle join.  The check reads at most ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
+    planner picks a shuffle join.  The check reads at most ``max_rows + 1`` rows of ``bounded_by`` when
+    given (a cheap table known to have at least as many rows as ``df``, such as the list ``df`` was
+    restricted to), else of ``df`` itself."""
+    n = (bounded_by if bounded_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -15,6 +15,7 @@ from zipfolio.plans.inputs import delivered_rows, processed_current
 from zipfolio.plans.monthly import multi_month_report
 from zipfolio.sources.tables import read_demographics, read_region_zips, read_zip_geography
 from zipfolio import schemas
+from zipfolio.plans import sql_parts as q
 
 
 def unknown_zip_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +89,39 @@ def processed_column_profile(spark: SparkSession, tables_dir: str, year: int = 2
     processed = transform_credit(delivered_rows(spark, tables_dir, year, month),
                                  read_demographics(spark, tables_dir), read_zip_geography(spark, tables_dir))
     return audits.column_profile(processed)
+
+
+# DuckDB SQL over the source tables stating what the jobs above return (used by the tests).
+REGION_TOTALS_SQL = f"""SELECT year, month, count(*) AS n_rows, CAST(sum(person_count) AS BIGINT) AS person_count_total,
+CAST(sum(homebuyers) AS BIGINT) AS homebuyers_total, CAST(sum(first_homebuyers) AS BIGINT) AS first_homebuyers_total,
+{q.wavg('bankcard_limit')} AS bankcard_limit_avg FROM {q.ALL_CURRENT} WHERE zip5 IN {q.REGION} GROUP BY year, month"""
+
+UNKNOWN_ZIP_AUDIT_SQL = f"""SELECT year, month, zip5, count(*) AS n_rows FROM {q.ALL_CURRENT}
+WHERE zip5 IS NULL OR zip5 NOT IN (SELECT zip5 FROM zip_geography) GROUP BY year, month, zip5"""
+
+LOAN_CONSISTENCY_SUMMARY_SQL = f"""SELECT year, month, state, count(*) AS n_rows,
+count(*) FILTER (WHERE NOT mtg_heq_valid_flag) AS n_invalid,
+count(*) FILTER (WHERE NOT mtg_heq_valid_flag) / count(*) AS invalid_share,
+avg(count_mtg_event) AS avg_mtg_events, avg(count_heq_event) AS avg_heq_events
+FROM {q.ALL_CURRENT} GROUP BY year, month, state"""
+
+LOAN_SLOT_HISTOGRAM_SQL = f"""SELECT year, month, count_mtg_event, count_heq_event, count(*) AS n_rows,
+count(*) FILTER (WHERE NOT mtg_heq_valid_flag) AS n_invalid FROM {q.ALL_CURRENT} GROUP BY ALL"""
+
+HOMEBUYER_RATE_BY_STATE_SQL = f"""SELECT year, month, state, CAST(sum(person_count) AS BIGINT) AS person_count_total,
+CAST(sum(homebuyers) AS BIGINT) AS homebuyers_total, CAST(sum(first_homebuyers) AS BIGINT) AS first_homebuyers_total,
+sum(homebuyers) / NULLIF(sum(person_count), 0) AS homebuyer_rate,
+sum(first_homebuyers) / NULLIF(sum(homebuyers), 0) AS first_time_share FROM {q.ALL_CURRENT} GROUP BY year, month, state"""
+
+ZERO_WEIGHT_ZIPS_SQL = f"SELECT year, month, zip5, state, zip9_code_count FROM {q.MULTI_REPORT} WHERE person_count_total = 0"
+
+TOP_ZIPS_BY_METRIC_SQL = f"""SELECT year, month, rank, zip5, state, homebuyers_total FROM (
+SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY homebuyers_total DESC NULLS LAST,
+zip5 ASC NULLS LAST, state ASC NULLS LAST) AS INTEGER) AS rank FROM {q.MULTI_REPORT}) WHERE rank <= 10"""
+
+MONTH_OVER_MONTH_REPORT_SQL = f"""WITH r AS (SELECT * FROM {q.MULTI_REPORT})
+SELECT c.year, c.month, c.zip5, c.state, p.bankcard_limit_avg AS limit_avg_prev, c.bankcard_limit_avg AS limit_avg,
+c.bankcard_limit_avg - p.bankcard_limit_avg AS limit_avg_change, p.homebuyers_total AS homebuyers_prev,
+c.homebuyers_total AS homebuyers, c.homebuyers_total - p.homebuyers_total AS homebuyers_change
+FROM r c JOIN r p ON c.year * 12 + c.month - 1 = p.year * 12 + p.month AND c.zip5 IS NOT DISTINCT FROM p.zip5
+AND c.state IS NOT DISTINCT FROM p.state"""

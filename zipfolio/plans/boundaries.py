@@ -66,8 +66,10 @@ def map_layer(spark: SparkSession, tables_dir: str, metric: str = "homebuyers_to
               month: int = 4) -> DataFrame:
     """The region's chosen report metric for a period paired with each ZIP's shape.  The region's report
     is the small side and is broadcast behind a size check; shapes stream past it."""
-    values = choose_metric(restrict_to_region(monthly_report(spark, tables_dir, year, month),
-                                              read_region_zips(spark, tables_dir)), metric)
+    region = read_region_zips(spark, tables_dir)
+    values = choose_metric(restrict_to_region(monthly_report(spark, tables_dir, year, month), region), metric)
     shapes = (bd.parse_features(read_zip_shapes(spark, tables_dir)).where(F.col("geometry").isNotNull())
               .select("zip5", "geometry"))
-    return bounded_broadcast(values).join(shapes, "zip5", "inner").select("zip5", "state", "value", "geometry")
+    # A ZIP code has one state in the report, so the region's report has at most one row per region code.
+    small = bounded_broadcast(values, bounded_by=region)
+    return small.join(shapes, "zip5", "inner").select("zip5", "state", "value", "geometry")

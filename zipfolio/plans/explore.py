@@ -10,6 +10,7 @@ from zipfolio.operators import explore as ex
 from zipfolio.operators.lookup import bounded_broadcast
 from zipfolio.plans.monthly import monthly_report
 from zipfolio.sources.tables import read_region_zips, read_zip_geography
+from zipfolio.plans import sql_parts as q
 
 
 def restrict_to_region(report: DataFrame, region: DataFrame) -> DataFrame:
@@ -84,3 +85,22 @@ def explore_report(spark: SparkSession, tables_dir: str, year: int = 2019, month
                    ex.ColumnFilter("covered_major_cities", "port", "text"),
                    ex.ColumnFilter("state", None, "categorical")]
     return ex.explore(report.cache(), filters)
+
+
+# DuckDB SQL over the source tables stating what the jobs above return (used by the tests).
+FILTER_TEXT_SQL = "SELECT zip5, state, major_city FROM zip_geography WHERE regexp_matches(major_city, '(?i)port|søn')"
+
+FILTER_NUMERIC_RANGE_SQL = f"SELECT * FROM {q.APRIL_REPORT} WHERE person_count_total BETWEEN 10 AND 1000"
+
+FILTER_CATEGORICAL_SQL = f"""WITH r AS (SELECT * FROM {q.APRIL_REPORT}),
+t AS (SELECT state FROM r WHERE state IS NOT NULL GROUP BY state ORDER BY count(*) DESC, state LIMIT 2)
+SELECT * FROM r WHERE state IS NULL OR state IN (SELECT state FROM t)"""
+
+SEMI_JOIN_REGION_SQL = f"SELECT * FROM {q.APRIL_REPORT} WHERE zip5 IN {q.REGION}"
+
+SELECT_METRIC_SQL = f"SELECT zip5, state, CAST(homebuyers_total AS DOUBLE) AS value FROM {q.APRIL_REPORT}"
+
+PROFILE_DISTINCT_VALUES_SQL = f"SELECT state AS value, count(*) AS n_rows FROM {q.APRIL_REPORT} GROUP BY state"
+
+EXPLORE_REPORT_SQL = f"""SELECT * FROM {q.APRIL_REPORT} WHERE zip5 IN {q.REGION}
+AND person_count_total BETWEEN 50 AND 100000 AND regexp_matches(covered_major_cities, '(?i)port')"""

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from zipfolio import schemas
 from zipfolio.operators.enrich import pack_measures, transform_credit
 from zipfolio.operators.report import zip_report
-from zipfolio.operators.snapshots import dedup_snapshots
+from zipfolio.operators.snapshots import dedup_snapshots, for_period
 from zipfolio.plans.inputs import current_rows
 from zipfolio.sources import store as st
-from zipfolio.sources.tables import read_demographics, read_zip_geography
+from zipfolio.sources.tables import read_credit_snapshots, read_demographics, read_zip_geography
+from zipfolio.plans import sql_parts as q
 
 STATUS_SCHEMA = "year int, month int, status string, rows_written bigint"
 
@@ -40,6 +41,14 @@ def _months_with_rows(rows: DataFrame, year: int) -> set[int]:
     return {r["month"] for r in got if r["month"] is not None}
 
 
+def delivered_months(spark: SparkSession, tables_dir: str, year: int) -> set[int]:
+    """Months of ``year`` with delivered rows, from the file names alone (one column, pushed-down filter).
+    Reducing rows to current versions never empties a period, so these are also the months with current
+    rows."""
+    names = for_period(read_credit_snapshots(spark, tables_dir), year).select("month").distinct().collect()
+    return {r["month"] for r in names if r["month"] is not None}
+
+
 def _stored_counts(spark: SparkSession, store: st.Store, year: int, months: Iterable[int]) -> dict[int, int]:
     months = sorted(set(months))
     if not months:
@@ -88,16 +97,18 @@ def ingest_month_rows(rows: DataFrame, demographics: DataFrame, geography: DataF
 
 
 def backfill_rows(rows: DataFrame, demographics: DataFrame, geography: DataFrame, store: st.Store, year: int,
-                  months: Sequence[int] = tuple(range(1, 13)), mode: str = "overwrite") -> DataFrame:
+                  months: Sequence[int] = tuple(range(1, 13)), mode: str = "overwrite",
+                  months_present: set[int] | None = None) -> DataFrame:
     """Load the requested months of ``year`` from current rows (53 columns plus ``year``, ``month``).
 
+    ``months_present`` lists the months that have input rows; when not given it is computed from ``rows``.
     Returns one row per requested month: status ``written``, ``missing`` (no input rows), ``skipped``
     (``ignore`` or ``errorifexists`` met an existing month) or ``failed``, and the processed rows stored.
     """
     spark = rows.sparkSession
     mode = st.normalise_mode(mode)
     months = [int(m) for m in months]
-    have_rows = _months_with_rows(rows, year)
+    have_rows = months_present if months_present is not None else _months_with_rows(rows, year)
     status: dict[int, str] = {}
     to_write: list[int] = []
     for m in months:
@@ -149,7 +160,7 @@ def _write_months_with_retry(rows: DataFrame, demographics: DataFrame, geography
 
 
 def resume_rows(rows: DataFrame, demographics: DataFrame, geography: DataFrame, store: st.Store, year: int,
-                months: Sequence[int] = tuple(range(1, 13))) -> DataFrame:
+                months: Sequence[int] = tuple(range(1, 13)), months_present: set[int] | None = None) -> DataFrame:
     """Finish an interrupted backfill.  Months recorded as complete in the store's log (and still holding the
     logged row count) are left alone; a month whose directory exists without a completion record was
     half written and is replaced whole; the other months are written once.  Returns one row per month:
@@ -159,7 +170,7 @@ def resume_rows(rows: DataFrame, demographics: DataFrame, geography: DataFrame,
     logged = {r["month"]: r["rows_written"]
               for r in st.read_log(spark, store).where(F.col("year") == int(year)).collect()}
     stored_before = _stored_counts(spark, store, year, months)
-    have_rows = _months_with_rows(rows, year)
+    have_rows = months_present if months_present is not None else _months_with_rows(rows, year)
     status: dict[int, str] = {}
     to_write = []
     for m in months:
@@ -212,7 +223,7 @@ def backfill_year(spark: SparkSession, tables_dir: str, year: int = 2019,
     store = _store(spark, store_root, "store")
     rows = current_rows(spark, tables_dir, year)
     return backfill_rows(rows, read_demographics(spark, tables_dir), read_zip_geography(spark, tables_dir),
-                         store, year, months, mode)
+                         store, year, months, mode, delivered_months(spark, tables_dir, year))
 
 
 def test_run_month(spark: SparkSession, tables_dir: str, year: int = 2019, month: int = 4, n: int = 2000,
@@ -335,3 +346,20 @@ def merge_restatements(store: st.Store, year: int, month: int, deliveries: DataF
     outcome = st.write_month(merged, store, year, month, "overwrite")
     write_reports(spark, store, [(year, month)])
     return outcome
+
+
+# DuckDB SQL over the source tables stating what the jobs above return (used by the tests).
+INGEST_MONTH_SQL = f"SELECT * FROM {q.report(q.APRIL_CURRENT)}"
+
+SCAN_REPORT_SQL = f"SELECT * FROM {q.report(q.APRIL_CURRENT)}"
+
+READ_PROCESSED_MONTH_SQL = q.packed(q.APRIL_CURRENT, "2019 AS year, 4 AS month")
+
+WRITE_PROCESSED_MONTH_SQL = q.packed(q.APRIL_CURRENT, "2019 AS year, 4 AS month")
+
+TEST_RUN_MONTH_SQL = (q.packed(q.processed(
+    f"(SELECT * FROM {q.current('year = 2019 AND month = 4')} ORDER BY zip9_code NULLS LAST, "
+    f"{', '.join(c for c in q.schemas.SNAPSHOT_COLUMNS if c != 'zip9_code')}, received_at LIMIT 2000)")))
+
+LIST_PERIODS_SQL = f"""SELECT DISTINCT year, month, printf('%04d/%02d', year, month) AS label FROM {q.ALL_CURRENT}
+WHERE month IS NOT NULL"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zipfolio.operators import report as rep
 from zipfolio.operators.enrich import pack_measures
 from zipfolio.plans.inputs import processed_as_delivered, processed_current
+from zipfolio.plans import sql_parts as q
 
 
 def transform_month(spark: SparkSession, tables_dir: str, year: int = 2019, month: int = 4) -> DataFrame:
@@ -56,3 +57,24 @@ def reconcile_tables(spark: SparkSession, tables_dir: str, year: int = 2019, lef
 
     return reconcile(monthly_report(spark, tables_dir, year, left_month),
                      monthly_report(spark, tables_dir, year, right_month))
+
+
+# DuckDB SQL over the source tables stating what the jobs above return (used by the tests).
+TRANSFORM_MONTH_SQL = q.packed(q.APRIL)
+
+MONTHLY_REPORT_SQL = f"SELECT * FROM {q.APRIL_REPORT}"
+
+SORT_REPORT_SQL = f"SELECT * FROM {q.APRIL_REPORT} ORDER BY zip5 NULLS FIRST, state NULLS FIRST"
+
+PREVIEW_REPORT_SQL = f"SELECT * FROM {q.APRIL_REPORT} ORDER BY zip5 NULLS FIRST, state NULLS FIRST LIMIT 5"
+
+MULTI_MONTH_REPORT_SQL = f"SELECT * FROM {q.MULTI_REPORT}"
+
+STATE_REPORT_SQL = (f"SELECT state, {q.report_measures('CAST(count(DISTINCT zip5) AS BIGINT) AS zip5_count')} "
+    f"FROM {q.APRIL_CURRENT} GROUP BY state")
+
+RECONCILE_TABLES_SQL = f"""WITH a AS (SELECT {q.REPORT_COLS}, count(*) AS n FROM {q.APRIL_REPORT} GROUP BY ALL),
+b AS (SELECT {q.REPORT_COLS}, count(*) AS n FROM {q.report(q.processed(q.delivered(2019, 5)))} GROUP BY ALL),
+u AS (SELECT *, n AS d FROM a UNION ALL SELECT *, -n AS d FROM b),
+s AS (SELECT {q.REPORT_COLS}, sum(d) AS d FROM u GROUP BY ALL HAVING sum(d) <> 0)
+SELECT CASE WHEN d > 0 THEN 'left_only' ELSE 'right_only' END AS side, CAST(abs(d) AS BIGINT) AS n, {q.REPORT_COLS} FROM s"""

@@ -13,6 +13,7 @@ from zipfolio.operators.snapshots import dedup_snapshots as dedup
 from zipfolio.operators.snapshots import for_period, scan_periods as periods_of, validate_snapshots, with_period
 from zipfolio.plans.inputs import current_rows, delivered_rows
 from zipfolio.sources.tables import (read_credit_snapshots, read_demographics, read_zip_geography)
+from zipfolio.plans import sql_parts as q
 
 
 def scan_credit_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,3 +134,125 @@ def join_geography(spark: SparkSession, tables_dir: str, year: int = 2019, month
     credit = for_period(read_credit_snapshots(spark, tables_dir), year, month)
     rows = credit.select("zip5", "zip9_code", "received_at")
     return enrich.join_geography(rows, read_zip_geography(spark, tables_dir))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (year, month, reject_reason): the delivered rows that validation sets aside.  Rows whose file
+    name names no period have null year and month."""
+    rejected = scan_credit_snapshots(spark, tables_dir).where(F.col("reject_reason").isNotNull())
+    return rejected.groupBy("year", "month", "reject_reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period: deliveries, rows, areas, areas restated by a later delivery, rows delivered after the
+    period's first delivery, and the days between its first and last delivery.
+
+    Per-area versions come from a grouped distinct over (period, zip9_code, received_at); rows after the
+    first delivery are counted against the period's first delivery time, a one-row-per-period table joined
+    back by broadcast.  No window runs over a whole period.
+    """
+    rows = with_period(read_credit_snapshots(spark, tables_dir)).where(F.col("month").isNotNull())
+    periods = rows.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("received_at").alias("n_deliveries"),
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+    versions = (rows.where(F.col("zip9_code").isNotNull()).select("year", "month", "zip9_code", "received_at")
+                .distinct().groupBy("year", "month", "zip9_code").agg(F.count(F.lit(1)).alias("n_versions"))
+                .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_areas"),
+                                              F.count_if(F.col("n_versions") > 1).alias("n_restated_areas")))
+    first = F.broadcast(periods.select("year", "month", "first_at"))  # one row per period
+    late = (rows.join(first, ["year", "month"]).where(F.col("received_at") > F.col("first_at"))
+            .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_late_rows")))
+    lag = (F.unix_micros(F.col("last_at").cast("timestamp")) - F.unix_micros(F.col("first_at").cast("timestamp"))) / 86_400e6
+    return (periods.join(versions, ["year", "month"], "left").join(late, ["year", "month"], "left")
+            .select("year", "month", "n_deliveries", "n_rows", F.coalesce("n_areas", F.lit(0)).alias("n_areas"),
+                    F.coalesce("n_restated_areas", F.lit(0)).alias("n_restated_areas"),
+                    F.coalesce("n_late_rows", F.lit(0)).alias("n_late_rows"), lag.alias("max_lag_days")))
+
+
+# DuckDB SQL over the source tables stating what the jobs above return (used by the tests).
+DEDUP_SNAPSHOTS_SQL = f"SELECT * FROM {q.current()}"
+
+JOIN_DEMOGRAPHICS_SQL = (f"SELECT {q.SNAP}, age, household_count, person_count, homebuyers, first_homebuyers "
+    f"FROM {q.joined(q.delivered(2019, 4))}")
+
+IMPUTE_NUMERIC_SQL = f"SELECT {', '.join(q.schemas.PROCESSED_COLUMNS[:58])} FROM {q.APRIL}"
+
+COUNT_MORTGAGES_SQL = (f"SELECT zip9_code, {', '.join(q.schemas.slot_limits('mortgage'))}, "
+    f"CAST({q.count_slots('mortgage')} AS INTEGER) AS count_mtg_event FROM {q.delivered(2019, 4)}")
+
+COUNT_HOME_EQUITY_SQL = (f"SELECT zip9_code, {', '.join(q.schemas.slot_limits('homeequity'))}, "
+    f"CAST({q.count_slots('homeequity')} AS INTEGER) AS count_heq_event FROM {q.delivered(2019, 4)}")
+
+FLAG_LOAN_CONSISTENCY_SQL = (f"SELECT zip9_code, received_at, ({q.flag()}) AS mtg_heq_valid_flag "
+    f"FROM {q.delivered(2019, 4)}")
+
+JOIN_GEOGRAPHY_SQL = (f"SELECT c.zip5, c.zip9_code, c.received_at, g.state, g.major_city "
+    f"FROM {q.delivered(2019, 4)} c LEFT JOIN zip_geography g ON c.zip5 = g.zip5")
+
+FILTER_KEYS_SQL = ("SELECT zip9_code, source_file, received_at, bankcard_limit FROM credit_snapshots WHERE "
+    "zip9_code IN (SELECT DISTINCT zip9_code FROM credit_snapshots WHERE zip9_code IS NOT NULL "
+    "ORDER BY zip9_code LIMIT 20)")
+
+FILTER_DATE_RANGE_SQL = ("SELECT zip9_code, source_file, received_at FROM credit_snapshots WHERE received_at "
+    "BETWEEN TIMESTAMP '2019-06-01 00:00:00' AND TIMESTAMP '2019-09-30 00:00:00'")
+
+SCAN_PERIODS_SQL = f"""SELECT year, month, min(source_file) AS source_file, count(*) AS n_rows,
+min(received_at) AS first_received_at, max(received_at) AS last_received_at FROM {q.CREDIT}
+WHERE year = 2019 AND month IS NOT NULL GROUP BY year, month"""
+
+SCAN_DEMOGRAPHICS_SQL = """SELECT d.*, CASE WHEN d.zip9_code IS NULL THEN 'null_key'
+WHEN k.n > 1 THEN 'repeated_key' ELSE 'ok' END AS key_status FROM demographics d
+LEFT JOIN (SELECT zip9_code, count(*) AS n FROM demographics GROUP BY zip9_code) k ON d.zip9_code = k.zip9_code"""
+
+SCAN_ZIP_GEOGRAPHY_SQL = "SELECT zip5, state, major_city FROM zip_geography"
+
+SCAN_CREDIT_SNAPSHOTS_SQL = f"""SELECT {q.SNAP}, year, month, received_at,
+CASE WHEN month IS NULL THEN 'bad_period' WHEN zip9_code IS NULL THEN 'null_zip9_code'
+WHEN zip5 IS NULL OR NOT regexp_full_match(zip5, '[0-9]{{5}}') THEN 'bad_zip5'
+WHEN {' AND '.join(f'{c} IS NULL' for c in q.schemas.MEASURES)} THEN 'no_measures' END AS reject_reason FROM {q.CREDIT}"""
+
+ZIP5_FORMAT_AUDIT_SQL = f"""SELECT year, month, CASE WHEN zip5 IS NULL THEN 'null'
+WHEN regexp_full_match(zip5, '[0-9]{{5}}') THEN 'ok' WHEN regexp_full_match(zip5, '[0-9]{{1,4}}') THEN 'short'
+WHEN regexp_full_match(zip5, '[ \\t\\n\\x0B\\f\\r]*[0-9]{{5}}[ \\t\\n\\x0B\\f\\r]*') THEN 'padded'
+WHEN regexp_full_match(zip5, '[0-9]{{5}}-[0-9]{{4}}') THEN 'zip_plus4' ELSE 'other' END AS form, count(*) AS n_rows
+FROM {q.CREDIT} WHERE month IS NOT NULL GROUP BY ALL"""
+
+DUPLICATE_KEY_AUDIT_SQL = f"""SELECT 'demographics' AS table_name, CAST(NULL AS INTEGER) AS year,
+CAST(NULL AS INTEGER) AS month, zip9_code, count(*) AS n_rows,
+count(DISTINCT (zip5, zip9_code, age, household_count, person_count, homebuyers, first_homebuyers)) AS n_versions
+FROM demographics WHERE zip9_code IS NOT NULL GROUP BY zip9_code HAVING count(*) > 1
+UNION ALL
+SELECT 'credit_snapshots', year, month, zip9_code, count(*), count(DISTINCT ({q.SNAP}, source_file, received_at))
+FROM {q.CREDIT} WHERE zip9_code IS NOT NULL GROUP BY year, month, zip9_code HAVING count(*) > 1"""
+
+ZIP9_CHURN_SQL = f"""WITH c AS (SELECT DISTINCT year * 12 + month - 1 AS idx, zip9_code FROM {q.CREDIT}
+WHERE zip9_code IS NOT NULL AND month IS NOT NULL), p AS (SELECT DISTINCT idx FROM c)
+SELECT CAST(p.idx // 12 AS INTEGER) AS year, CAST(p.idx % 12 + 1 AS INTEGER) AS month,
+(SELECT count(*) FROM c a WHERE a.idx = p.idx AND a.zip9_code NOT IN (SELECT zip9_code FROM c b WHERE b.idx = p.idx - 1)) AS n_new,
+(SELECT count(*) FROM c a WHERE a.idx = p.idx - 1 AND a.zip9_code NOT IN (SELECT zip9_code FROM c b WHERE b.idx = p.idx)) AS n_gone,
+(SELECT count(*) FROM c a WHERE a.idx = p.idx AND a.zip9_code IN (SELECT zip9_code FROM c b WHERE b.idx = p.idx - 1)) AS n_kept
+FROM p WHERE p.idx - 1 IN (SELECT idx FROM p)"""
+
+UNMATCHED_DEMOGRAPHICS_AUDIT_SQL = f"""WITH r AS (SELECT * FROM {q.current()} WHERE month IS NOT NULL),
+dm AS (SELECT * FROM demographics WHERE zip9_code IS NOT NULL)
+SELECT year, month, count(*) AS n_rows,
+count(*) FILTER (WHERE zip9_code IS NULL OR zip9_code NOT IN (SELECT zip9_code FROM dm)) AS n_unmatched,
+(SELECT count(*) FROM dm WHERE dm.zip9_code NOT IN
+   (SELECT zip9_code FROM r r2 WHERE r2.year = r.year AND r2.month = r.month AND r2.zip9_code IS NOT NULL)) AS n_unused_listings
+FROM r GROUP BY year, month"""
+
+QUARANTINE_SUMMARY_SQL = f"""SELECT year, month, reject_reason, count(*) AS n_rows FROM ({SCAN_CREDIT_SNAPSHOTS_SQL})
+WHERE reject_reason IS NOT NULL GROUP BY ALL"""
+
+RESTATEMENT_AUDIT_SQL = f"""WITH r AS (SELECT * FROM {q.CREDIT} WHERE month IS NOT NULL),
+p AS (SELECT year, month, count(DISTINCT received_at) AS n_deliveries, count(*) AS n_rows,
+      min(received_at) AS first_at, max(received_at) AS last_at FROM r GROUP BY year, month),
+v AS (SELECT year, month, count(*) AS n_areas, count(*) FILTER (WHERE nv > 1) AS n_restated_areas
+      FROM (SELECT year, month, zip9_code, count(DISTINCT received_at) AS nv FROM r WHERE zip9_code IS NOT NULL
+            GROUP BY ALL) GROUP BY year, month),
+l AS (SELECT r.year, r.month, count(*) AS n_late_rows FROM r JOIN p USING (year, month)
+      WHERE r.received_at > p.first_at GROUP BY ALL)
+SELECT p.year, p.month, n_deliveries, n_rows, coalesce(n_areas, 0) AS n_areas,
+coalesce(n_restated_areas, 0) AS n_restated_areas, coalesce(n_late_rows, 0) AS n_late_rows,
+epoch_us(last_at - first_at) / 86400e6 AS max_lag_days
+FROM p LEFT JOIN v USING (year, month) LEFT JOIN l USING (year, month)"""

@@ -112,10 +112,17 @@ def _wall_clock(instant: F.Column) -> F.Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_NTZ_EPOCH))
 
 
-def arrival_counts(deliveries: DataFrame, lateness: str = "1 day") -> DataFrame:
+def arrival_counts(deliveries: DataFrame, lateness: str | None = None) -> DataFrame:
     """Rows per one-day window of ``received_at`` (wall clock) and source file, and rows with a null
-    zip9_code.  A watermark of ``lateness`` lets finished days leave the state store."""
-    events = deliveries.withColumn("_event", _event_time("received_at")).withWatermark("_event", lateness)
+    zip9_code.
+
+    By default no row is ever dropped: the state keeps one small row per (day, file), which grows by a few
+    rows per delivery, not with the data.  Giving ``lateness`` sets a watermark so finished days leave the
+    state store, at the price of dropping rows that arrive later than that behind the newest row seen.
+    """
+    events = deliveries.withColumn("_event", _event_time("received_at"))
+    if lateness:
+        events = events.withWatermark("_event", lateness)
     g = events.groupBy(F.window("_event", "1 day").alias("w"), "source_file").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("zip9_code").isNull()).alias("n_null_zip9"))
     return g.select(_wall_clock(F.col("w.start")).alias("window_start"),
@@ -123,7 +130,7 @@ def arrival_counts(deliveries: DataFrame, lateness: str = "1 day") -> DataFrame:
 
 
 def start_arrival_counts(deliveries: DataFrame, out_dir: str, checkpoint_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, lateness: str | None = None) -> StreamingQuery:
     """Maintain arrival counts: each micro-batch writes the windows it updated under ``batch=<id>``
     (replacing a replayed batch's earlier attempt); :func:`read_arrival_counts` keeps the latest row per
     window and file."""
@@ -131,7 +138,7 @@ def start_arrival_counts(deliveries: DataFrame, out_dir: str, checkpoint_dir: st
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={int(batch_id)}")
 
-    writer = (arrival_counts(deliveries).writeStream.outputMode("update").foreachBatch(run)
+    writer = (arrival_counts(deliveries, lateness).writeStream.outputMode("update").foreachBatch(run)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
