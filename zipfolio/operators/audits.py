@@ -73,16 +73,19 @@ def top_by_metric(report: DataFrame, metric: str = "homebuyers_total", k: int =
 
 def month_over_month(report: DataFrame) -> DataFrame:
     """Each report row whose (zip5, state) also has a row in the previous calendar month, with the
-    previous and current weighted limit and homebuyers and their changes.  Null keys match null."""
-    cur = report.select("year", "month", "zip5", "state", month_index().alias("_idx"),
-                        F.col("bankcard_limit_avg").alias("limit_avg"), F.col("homebuyers_total").alias("homebuyers"))
-    prev = report.select((month_index() + 1).alias("_idx"), F.col("zip5").alias("_zip5"),
-                         F.col("state").alias("_state"),
-                         F.col("bankcard_limit_avg").alias("limit_avg_prev"),
-                         F.col("homebuyers_total").alias("homebuyers_prev"))
-    cond = ((cur["_idx"] == prev["_idx"]) & cur["zip5"].eqNullSafe(prev["_zip5"])
-            & cur["state"].eqNullSafe(prev["_state"]))
-    j = cur.join(prev, cond, "inner")
+    previous and current weighted limit and homebuyers and their changes.  Null keys match null.
+
+    A report holds one row per (month, zip5, state), so a window over (zip5, state) ordered by month holds
+    one row per month: ``lag`` reads the previous row in a single pass, and a gap in the months means no
+    comparison row.
+    """
+    w = Window.partitionBy("zip5", "state").orderBy("_idx")
+    prev = lambda c: F.lag(c).over(w)
+    j = (report.select("year", "month", "zip5", "state", month_index().alias("_idx"),
+                       F.col("bankcard_limit_avg").alias("limit_avg"), F.col("homebuyers_total").alias("homebuyers"))
+         .select("*", prev("_idx").alias("_prev_idx"), prev("limit_avg").alias("limit_avg_prev"),
+                 prev("homebuyers").alias("homebuyers_prev"))
+         .where(F.col("_prev_idx") == F.col("_idx") - 1))
     return j.select("year", "month", "zip5", "state", "limit_avg_prev", "limit_avg",
                     (F.col("limit_avg") - F.col("limit_avg_prev")).alias("limit_avg_change"),
                     "homebuyers_prev", "homebuyers",

@@ -62,8 +62,12 @@ def dedup_snapshots(df: DataFrame) -> DataFrame:
     """
     if "year" not in df.columns or "month" not in df.columns:
         df = with_period(df)
-    cols = schemas.SNAPSHOT_COLUMNS + ["year", "month", "received_at"]
-    rows = df.select(*cols).dropDuplicates()
+    # Whole-row equality over 56 columns, with the 51 measures packed into one array key: a 56-column
+    # grouping key makes generated code too large for the JIT, an array key keeps it compact.
+    packed = df.select("zip5", "zip9_code", "year", "month", "received_at",
+                       F.array(*[F.col(c) for c in schemas.MEASURES]).alias("_m")).dropDuplicates()
+    rows = packed.select("zip5", "zip9_code", *[F.col("_m")[i].alias(c) for i, c in enumerate(schemas.MEASURES)],
+                         "year", "month", "received_at")
     keyed = rows.where(F.col("zip9_code").isNotNull())
     latest = (keyed.groupBy("year", "month", "zip9_code")
               .agg(F.max("received_at").alias("latest_at")))
