@@ -95,43 +95,49 @@ def month_over_month(report: DataFrame) -> DataFrame:
 def zip9_churn(rows: DataFrame) -> DataFrame:
     """Per period whose previous calendar month has rows: zip9 codes new, gone and kept.
 
-    Distinct (period, code) pairs are joined to the previous period's pairs with a full outer join on
-    (period index, code); both sides are the de-duplicated code sets, so nothing is paired within a group.
+    The distinct (period, code) pairs are ordered per code by a window; a code holds at most one row per
+    period, so each window group is bounded by the number of periods.  ``lag`` tells whether the code was
+    present the month before (kept) or not (new); ``lead`` tells whether it is missing the month after
+    (gone then).  Only the list of periods, one number per month, reaches the driver.
     """
     codes = (rows.where(F.col("zip9_code").isNotNull() & F.col("month").isNotNull())
              .select(month_index().alias("idx"), "zip9_code").distinct())
-    periods = codes.select("idx").distinct()
-    cur = codes.withColumn("in_cur", F.lit(True))
-    prev = codes.select((F.col("idx") + 1).alias("idx"), "zip9_code").withColumn("in_prev", F.lit(True))
-    both = cur.join(prev, ["idx", "zip9_code"], "full_outer")
-    counts = both.groupBy("idx").agg(
-        F.count_if(F.col("in_cur") & F.col("in_prev").isNull()).alias("n_new"),
-        F.count_if(F.col("in_prev") & F.col("in_cur").isNull()).alias("n_gone"),
-        F.count_if(F.col("in_cur") & F.col("in_prev")).alias("n_kept"))
-    prev_periods = periods.select((F.col("idx") + 1).alias("idx"))
-    valid = periods.join(prev_periods, "idx", "left_semi")
-    return (counts.join(valid, "idx", "left_semi")
+    w = Window.partitionBy("zip9_code").orderBy("idx")
+    marked = codes.select("idx", F.coalesce(F.lag("idx").over(w) == F.col("idx") - 1, F.lit(False)).alias("had_prev"),
+                          F.coalesce(F.lead("idx").over(w) == F.col("idx") + 1, F.lit(False)).alias("has_next"))
+    events = marked.select(F.inline(F.array(
+        F.struct(F.col("idx").alias("idx"),
+                 F.when(F.col("had_prev"), F.lit("kept")).otherwise(F.lit("new")).alias("kind")),
+        F.struct((F.col("idx") + 1).alias("idx"),
+                 F.when(F.col("has_next"), F.lit(None)).otherwise(F.lit("gone")).alias("kind")))))
+    counts = events.where(F.col("kind").isNotNull()).groupBy("idx").agg(
+        F.count_if(F.col("kind") == "new").alias("n_new"), F.count_if(F.col("kind") == "gone").alias("n_gone"),
+        F.count_if(F.col("kind") == "kept").alias("n_kept"))
+    present = {r["idx"] for r in codes.select("idx").distinct().collect()}
+    compared = sorted(i for i in present if i - 1 in present)
+    return (counts.where(F.col("idx").isin(compared))
             .select(F.floor(F.col("idx") / 12).cast("int").alias("year"),
                     (F.col("idx") % 12 + 1).cast("int").alias("month"), "n_new", "n_gone", "n_kept"))
 
 
 def unmatched_demographics(rows: DataFrame, demographics: DataFrame) -> DataFrame:
     """Per (year, month): current rows, rows the demographic join drops (null or unlisted zip9_code), and
-    demographic listings (non-null code) that no row of the period uses."""
-    demo = demographics.where(F.col("zip9_code").isNotNull())
-    listing_counts = demo.groupBy("zip9_code").agg(F.count(F.lit(1)).alias("n_listings"))
-    total_listings = demo.count()
-    flagged = rows.join(listing_counts.select("zip9_code", F.lit(True).alias("_listed")), "zip9_code", "left")
-    per_period = flagged.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("_listed").isNull()).alias("n_unmatched"))
-    used = (rows.where(F.col("zip9_code").isNotNull()).select("year", "month", "zip9_code").distinct()
-            .join(listing_counts, "zip9_code", "inner")
-            .groupBy("year", "month").agg(F.sum("n_listings").alias("n_used")))
-    return (per_period.join(used, ["year", "month"], "left")
-            .select("year", "month", "n_rows", "n_unmatched",
-                    (F.lit(total_listings) - F.coalesce(F.col("n_used"), F.lit(0))).cast("bigint")
-                    .alias("n_unused_listings")))
+    demographic listings (non-null code) that no row of the period uses.
+
+    One pass: rows are counted per (period, code) with a partial aggregate, joined to the listing count
+    per code, and summed per period; a period's used listings are the listing counts of its distinct codes.
+    """
+    listing_counts = (demographics.where(F.col("zip9_code").isNotNull())
+                      .groupBy("zip9_code").agg(F.count(F.lit(1)).alias("n_listings")))
+    total_listings = listing_counts.agg(F.sum("n_listings")).first()[0] or 0
+    per_code = rows.groupBy("year", "month", "zip9_code").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_code.join(listing_counts, "zip9_code", "left")
+    per_period = joined.groupBy("year", "month").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.sum(F.when(F.col("n_listings").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("n_unmatched"),
+        F.sum(F.coalesce("n_listings", F.lit(0))).cast("bigint").alias("n_used"))
+    return per_period.select("year", "month", "n_rows", "n_unmatched",
+                             (F.lit(int(total_listings)) - F.col("n_used")).cast("bigint").alias("n_unused_listings"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def zip9_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_demographics_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per period: current rows the demographic join drops, and listings no row of the period uses."""
-    return audits.unmatched_demographics(current_rows(spark, tables_dir), read_demographics(spark, tables_dir))
+    rows = current_rows(spark, tables_dir).where(F.col("month").isNotNull())
+    return audits.unmatched_demographics(rows, read_demographics(spark, tables_dir))
 
 
 # ------------------------------------------------------------- single steps on one period as delivered
