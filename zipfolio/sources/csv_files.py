@@ -23,7 +23,11 @@ def read_credit_csv(spark: SparkSession, paths: str | Sequence[str], mode: str =
     df = (spark.read.schema(schemas.SNAPSHOT_SCHEMA)
           .option("header", True).option("enforceSchema", False).option("mode", mode)
           .csv(paths))
-    name = F.regexp_extract(F.col("_metadata.file_name"), r"([^/]*)$", 1)
+    # The period is named by the delivery's file name; a delivery may also be a folder of part files
+    # named that way, so the name is taken from the path.
+    path = F.col("_metadata.file_path")
+    named = F.regexp_extract(path, r"(zip9_coded_[0-9]{6}_pv\.csv)(/[^/]*)?$", 1)
+    name = F.when(named != "", named).otherwise(F.regexp_extract(path, r"([^/]*)$", 1))
     return (df.select(*schemas.SNAPSHOT_COLUMNS, name.alias("source_file"))
             .withColumn("year", period_year("source_file"))
             .withColumn("month", period_month("source_file")))
@@ -42,3 +46,16 @@ def read_demographics_csv(spark: SparkSession, path: str, mode: str = "PERMISSIV
     return (spark.read.schema(schemas.DEMOGRAPHIC_SCHEMA)
             .option("header", True).option("enforceSchema", False).option("mode", mode)
             .csv(path))
+
+
+def read_processed_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """Read processed rows kept as CSV (63 columns, booleans as true/false, empty field for null)."""
+    return (spark.read.schema(schemas.PROCESSED_SCHEMA)
+            .option("header", True).option("enforceSchema", False).option("mode", mode)
+            .csv(path))
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows as CSV with a header, keeping values exactly (no trimming of white space)."""
+    (df.write.mode(mode).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
