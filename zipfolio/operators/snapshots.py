@@ -57,8 +57,8 @@ def dedup_snapshots(df: DataFrame) -> DataFrame:
 
     Plan: the de-duplication is a hash aggregate whose partial step collapses repeated copies before the
     shuffle, so a key delivered many times never lands whole on one task.  The latest delivery per key is a
-    second partial/final aggregate, and the semi-join back to it is an equi-join whose skewed keys AQE
-    splits.  No window over the key is used, since a window would put a hot key on a single task.
+    second partial/final aggregate, and the join back to it is an equi-join whose skewed keys AQE splits.
+    No window over the key is used, since a window would put a hot key on a single task.
     """
     if "year" not in df.columns or "month" not in df.columns:
         df = with_period(df)
@@ -71,13 +71,15 @@ def dedup_snapshots(df: DataFrame) -> DataFrame:
     keyed = rows.where(F.col("zip9_code").isNotNull())
     latest = (keyed.groupBy("year", "month", "zip9_code")
               .agg(F.max("received_at").alias("latest_at")))
+    # An inner join with the one-row-per-key latest table (it cannot multiply rows).  Unlike a semi-join,
+    # Catalyst does not push it below the de-duplication, so only de-duplicated rows are shuffled for it.
     current = keyed.alias("r").join(
         latest.alias("l"),
         (F.col("r.year").eqNullSafe(F.col("l.year")))
         & (F.col("r.month").eqNullSafe(F.col("l.month")))
         & (F.col("r.zip9_code") == F.col("l.zip9_code"))
         & (F.col("r.received_at") == F.col("l.latest_at")),
-        "left_semi")
+        "inner").select("r.*")
     return current.unionByName(rows.where(F.col("zip9_code").isNull()))
 
 

@@ -9,6 +9,7 @@ from zipfolio import schemas
 from zipfolio.operators import explore as ex
 from zipfolio.operators.lookup import bounded_broadcast
 from zipfolio.plans.monthly import monthly_report
+from zipfolio.sources.store import checkpoint_root
 from zipfolio.sources.tables import read_region_zips, read_zip_geography
 from zipfolio.plans import sql_parts as q
 
@@ -84,7 +85,10 @@ def explore_report(spark: SparkSession, tables_dir: str, year: int = 2019, month
         filters = [ex.ColumnFilter("person_count_total", (50, 100000), "numeric"),
                    ex.ColumnFilter("covered_major_cities", "port", "text"),
                    ex.ColumnFilter("state", None, "categorical")]
-    return ex.explore(report.cache(), filters)
+    # The region's report is small (one row per region ZIP) and is profiled once per filter, so it is
+    # materialised once in the shared checkpoint folder instead of being recomputed from the credit rows.
+    checkpoint_root(spark)
+    return ex.explore(report.checkpoint(eager=True), filters)
 
 
 # DuckDB SQL over the source tables stating what the jobs above return (used by the tests).

@@ -342,6 +342,7 @@ def merge_restatements(store: st.Store, year: int, month: int, deliveries: DataF
     stored = st.read_processed_month(spark, store, year, month).select(*schemas.PROCESSED_COLUMNS)
     kept = stored.join(restated_codes, "zip9_code", "left_anti").select(*schemas.PROCESSED_COLUMNS)
     fresh = transform_credit(latest.select(*schemas.SNAPSHOT_COLUMNS), demographics, geography)
+    st.checkpoint_root(spark)
     merged = kept.unionByName(fresh.select(*schemas.PROCESSED_COLUMNS)).checkpoint(eager=True)
     outcome = st.write_month(merged, store, year, month, "overwrite")
     write_reports(spark, store, [(year, month)])
