@@ -56,7 +56,8 @@ def properties_from_columns(zip5: str = "zip5", aland: str = "aland", awater: st
                               F.col(awater).alias("AWATER20")))
 
 
-def write_geojson_lines(df: DataFrame, path: str, properties: Column | None = None, mode: str = "overwrite") -> None:
+def write_geojson_lines(df: DataFrame, path: str, properties: Column | None = None,
+                        mode: str = "errorifexists") -> None:
     """Write one GeoJSON Feature per line.  ``properties`` defaults to ``properties_json`` when the frame
     has it, else to properties built from zip5, aland and awater."""
     if properties is None:
