@@ -102,3 +102,38 @@ def test_list_periods_labels(spark, tables, tmp_path):
     got = {(r["year"], r["month"], r["label"]) for r in ingest.list_periods(spark, tables, str(tmp_path)).collect()}
     assert ("2019", "04") in {tuple(label.split("/")) for _, _, label in got}
     assert all(label == f"{y:04d}/{m:02d}" for y, m, label in got)
+
+
+def test_csv_backfill_isolates_a_corrupt_month(spark, tables, tmp_path):
+    from zipfolio.sources import csv_files
+    from zipfolio.sources.tables import read_credit_snapshots, read_demographics, read_zip_geography
+    from zipfolio.operators.snapshots import for_period
+
+    credit = read_credit_snapshots(spark, tables)
+    inbox = tmp_path / "inbox"
+    for m in (4, 5, 6):
+        rows = for_period(credit, 2019, m).select(*schemas.SNAPSHOT_COLUMNS)
+        csv_files.write_csv(rows, str(inbox / f"zip9_coded_2019{m:02d}_pv.csv"))
+    # Made-up corruption: one delivery of June gets a row with text in a numeric column.
+    bad = ",".join(["12345", "not-a-number"] + ["1"] * 51)
+    part = next((inbox / "zip9_coded_201906_pv.csv").glob("part-*.csv"))
+    part.write_text(part.read_text() + bad + "\n")
+    status = {r["month"]: (r["status"], r["rows_written"]) for r in ingest.backfill_csv(
+        spark, str(inbox), read_demographics(spark, tables), read_zip_geography(spark, tables),
+        str(tmp_path / "store"), 2019, (3, 4, 5, 6)).collect()}
+    assert status[3] == ("missing", 0) and status[6] == ("failed", 0)
+    assert status[4][0] == "written" and status[5][0] == "written"
+    store = st.Store(str(tmp_path / "store"))
+    assert st.read_processed_month(spark, store, 2019, 4).count() == status[4][1] > 0
+    assert not st.month_exists(spark, store, 2019, 6)
+
+
+def test_strict_geography_rejects_unknown_zips(spark):
+    from tests import rows
+    from zipfolio.operators.enrich import join_geography
+
+    df = rows.snapshots(spark, [dict(zip5="00001", zip9_code=1), dict(zip5="99999", zip9_code=2)])
+    geo = rows.geography(spark, [("00001", "AA", "Alpha")])
+    assert join_geography(df, geo).count() == 2
+    with pytest.raises(ValueError):
+        join_geography(df, geo, strict=True)

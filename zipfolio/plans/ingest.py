@@ -11,7 +11,7 @@ does not stop the rest, and no month is ever written twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,19 +96,28 @@ def ingest_month_rows(rows: DataFrame, demographics: DataFrame, geography: DataF
     return MonthLoad(year, month, outcome)
 
 
-def backfill_rows(rows: DataFrame, demographics: DataFrame, geography: DataFrame, store: st.Store, year: int,
+def _rows_for(rows, year: int) -> Callable[[list[int]], DataFrame]:
+    if callable(rows):
+        return rows
+    return lambda ms: rows.where((F.col("year") == int(year)) & F.col("month").isin(ms))
+
+
+def backfill_rows(rows, demographics: DataFrame, geography: DataFrame, store: st.Store, year: int,
                   months: Sequence[int] = tuple(range(1, 13)), mode: str = "overwrite",
                   months_present: set[int] | None = None) -> DataFrame:
     """Load the requested months of ``year`` from current rows (53 columns plus ``year``, ``month``).
 
-    ``months_present`` lists the months that have input rows; when not given it is computed from ``rows``.
-    Returns one row per requested month: status ``written``, ``missing`` (no input rows), ``skipped``
-    (``ignore`` or ``errorifexists`` met an existing month) or ``failed``, and the processed rows stored.
+    ``rows`` is a DataFrame of current rows, or a function giving the current rows of a list of months
+    (so that a month-by-month retry reads only that month's input).  ``months_present`` lists the months
+    that have input rows; when not given it is computed from the rows.  Returns one row per requested
+    month: status ``written``, ``missing`` (no input rows), ``skipped`` (``ignore`` or ``errorifexists``
+    met an existing month) or ``failed``, and the processed rows stored.
     """
-    spark = rows.sparkSession
+    rows_for = _rows_for(rows, year)
+    spark = demographics.sparkSession
     mode = st.normalise_mode(mode)
     months = [int(m) for m in months]
-    have_rows = months_present if months_present is not None else _months_with_rows(rows, year)
+    have_rows = months_present if months_present is not None else _months_with_rows(rows_for(months), year)
     status: dict[int, str] = {}
     to_write: list[int] = []
     for m in months:
@@ -118,7 +127,7 @@ def backfill_rows(rows: DataFrame, demographics: DataFrame, geography: DataFrame
             status[m] = "skipped"
         else:
             to_write.append(m)
-    written = _write_months_with_retry(rows, demographics, geography, store, year, to_write, mode, status)
+    written = _write_months_with_retry(rows_for, demographics, geography, store, year, to_write, mode, status)
     counts = _stored_counts(spark, store, year, written)
     write_reports(spark, store, [(year, m) for m in written])
     st.log_completed(spark, store, [(year, m, counts.get(m, 0)) for m in written], uuid.uuid4().hex)
@@ -126,8 +135,9 @@ def backfill_rows(rows: DataFrame, demographics: DataFrame, geography: DataFrame
     return spark.createDataFrame(out, STATUS_SCHEMA)
 
 
-def _write_months_with_retry(rows: DataFrame, demographics: DataFrame, geography: DataFrame, store: st.Store,
-                             year: int, to_write: list[int], mode: str, status: dict[int, str]) -> list[int]:
+def _write_months_with_retry(rows_for: Callable[[list[int]], DataFrame], demographics: DataFrame,
+                             geography: DataFrame, store: st.Store, year: int, to_write: list[int], mode: str,
+                             status: dict[int, str]) -> list[int]:
     """Write all months in one job; if it fails, write them one by one and mark the ones that fail.
     Overwrites (and first writes) use dynamic partition overwrite, so a retried month replaces whatever a
     failed attempt left instead of adding to it."""
@@ -136,7 +146,7 @@ def _write_months_with_retry(rows: DataFrame, demographics: DataFrame, geography
     write_mode = "append" if mode == "append" else "overwrite"
 
     def processed_for(ms: list[int]) -> DataFrame:
-        sel = rows.where((F.col("year") == int(year)) & F.col("month").isin(ms))
+        sel = rows_for(ms)
         return transform_credit(sel.select(*schemas.SNAPSHOT_COLUMNS, "year", "month"), demographics, geography)
 
     try:
@@ -159,18 +169,20 @@ def _write_months_with_retry(rows: DataFrame, demographics: DataFrame, geography
     return done
 
 
-def resume_rows(rows: DataFrame, demographics: DataFrame, geography: DataFrame, store: st.Store, year: int,
+def resume_rows(rows, demographics: DataFrame, geography: DataFrame, store: st.Store, year: int,
                 months: Sequence[int] = tuple(range(1, 13)), months_present: set[int] | None = None) -> DataFrame:
     """Finish an interrupted backfill.  Months recorded as complete in the store's log (and still holding the
     logged row count) are left alone; a month whose directory exists without a completion record was
     half written and is replaced whole; the other months are written once.  Returns one row per month:
-    status ``already_done``, ``written``, ``missing`` or ``failed`` and the rows stored afterwards."""
-    spark = rows.sparkSession
+    status ``already_done``, ``written``, ``missing`` or ``failed`` and the rows stored afterwards.
+    ``rows`` is as for :func:`backfill_rows`."""
+    rows_for = _rows_for(rows, year)
+    spark = demographics.sparkSession
     months = [int(m) for m in months]
     logged = {r["month"]: r["rows_written"]
               for r in st.read_log(spark, store).where(F.col("year") == int(year)).collect()}
     stored_before = _stored_counts(spark, store, year, months)
-    have_rows = months_present if months_present is not None else _months_with_rows(rows, year)
+    have_rows = months_present if months_present is not None else _months_with_rows(rows_for(months), year)
     status: dict[int, str] = {}
     to_write = []
     for m in months:
@@ -180,7 +192,7 @@ def resume_rows(rows: DataFrame, demographics: DataFrame, geography: DataFrame,
             status[m] = "missing"
         else:
             to_write.append(m)
-    written = _write_months_with_retry(rows, demographics, geography, store, year, to_write, "overwrite", status)
+    written = _write_months_with_retry(rows_for, demographics, geography, store, year, to_write, "overwrite", status)
     counts = _stored_counts(spark, store, year, written)
     write_reports(spark, store, [(year, m) for m in written])
     st.log_completed(spark, store, [(year, m, counts.get(m, 0)) for m in written], uuid.uuid4().hex)
@@ -364,3 +376,29 @@ TEST_RUN_MONTH_SQL = (q.packed(q.processed(
 
 LIST_PERIODS_SQL = f"""SELECT DISTINCT year, month, printf('%04d/%02d', year, month) AS label FROM {q.ALL_CURRENT}
 WHERE month IS NOT NULL"""
+
+
+def backfill_csv(spark: SparkSession, input_dir: str, demographics: DataFrame, geography: DataFrame,
+                 store_root: str, year: int, months: Sequence[int] = tuple(range(1, 13)),
+                 mode: str = "errorifexists", csv_mode: str = "FAILFAST") -> DataFrame:
+    """Load monthly credit CSV deliveries (``zip9_coded_YYYYMM_pv.csv`` under ``input_dir``) into a store.
+
+    The files of all requested months are read through one scan and loaded in one plan; a month without
+    a file is ``missing``.  With ``csv_mode="FAILFAST"`` a malformed file fails the combined plan, the
+    months are then retried one by one, and only the month with the bad file ends ``failed``.  A file's
+    rows are one delivery, received when the file landed.
+    """
+    from zipfolio.sources.csv_files import existing_paths, period_files, read_credit_csv
+
+    wanted = [int(m) for m in months]
+    paths = existing_paths(spark, [p for p in period_files(input_dir, year) if int(p[-9:-7]) in wanted])
+    present = {int(p[-9:-7]) for p in paths}
+    if not paths:
+        return spark.createDataFrame([(int(year), m, "missing", 0) for m in wanted], STATUS_SCHEMA)
+    by_month = {int(p[-9:-7]): p for p in paths}
+
+    def rows_for(ms: list[int]) -> DataFrame:
+        chosen = [by_month[m] for m in ms if m in by_month]
+        return dedup_snapshots(read_credit_csv(spark, chosen, csv_mode))
+
+    return backfill_rows(rows_for, demographics, geography, st.Store(store_root), year, wanted, mode, present)

@@ -18,7 +18,8 @@ from zipfolio.functions.periods import period_month, period_year, source_file_na
 
 def read_credit_csv(spark: SparkSession, paths: str | Sequence[str], mode: str = "PERMISSIVE") -> DataFrame:
     """Read monthly credit CSV files with the 53-column schema; adds ``source_file`` (the file name),
-    ``year`` and ``month`` from that name.  All files go through one scan."""
+    ``received_at`` (when the file landed) and ``year`` and ``month`` from the name.  All files go through
+    one scan."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = (spark.read.schema(schemas.SNAPSHOT_SCHEMA)
           .option("header", True).option("enforceSchema", False).option("mode", mode)
@@ -28,11 +29,28 @@ def read_credit_csv(spark: SparkSession, paths: str | Sequence[str], mode: str =
     path = F.col("_metadata.file_path")
     named = F.regexp_extract(path, r"(zip9_coded_[0-9]{6}_pv\.csv)(/[^/]*)?$", 1)
     name = F.when(named != "", named).otherwise(F.regexp_extract(path, r"([^/]*)$", 1))
-    return (df.select(*schemas.SNAPSHOT_COLUMNS, name.alias("source_file"))
+    # A file is one delivery; it was received when it landed, so its modification time is received_at.
+    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return (df.select(*schemas.SNAPSHOT_COLUMNS, name.alias("source_file"), landed.alias("received_at"))
             .withColumn("year", period_year("source_file"))
             .withColumn("month", period_month("source_file")))
 
 
+def existing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The paths that exist (each checked by asking Spark to resolve it; nothing is read)."""
+    from pyspark.errors import AnalysisException
+
+    found = []
+    for p in paths:
+        try:
+            spark.read.schema(schemas.SNAPSHOT_SCHEMA).csv(p)
+            found.append(p)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+                raise
+    return found
+
+
 def period_files(input_dir: str, year: int, month: int | None = None) -> list[str]:
     """File paths of one year's monthly deliveries, or of one month; a month outside 1-12 is an error."""
     if month is not None and not 1 <= month <= 12:
