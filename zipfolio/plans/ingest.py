@@ -57,9 +57,11 @@ def _stored_counts(spark: SparkSession, store: st.Store, year: int, months: Iter
     return {r["month"]: r["n"] for r in stored.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def write_reports(spark: SparkSession, store: st.Store, periods: Sequence[tuple[int, int]]) -> None:
+def write_reports(spark: SparkSession, store: st.Store, periods: Sequence[tuple[int, int]],
+                  stored_rows: dict[tuple[int, int], int] | None = None) -> None:
     """Rebuild the report CSVs of the given (year, month) periods from what is stored, one CSV per month,
-    in one job.  Each month's earlier report is replaced; other months' reports stay."""
+    in one job.  Each month's earlier report is replaced; other months' reports stay.  ``stored_rows``
+    (rows stored per period, when the caller already counted them) saves a count job."""
     periods = sorted({(int(y), int(m)) for y, m in periods})
     if not periods:
         return
@@ -67,15 +69,18 @@ def write_reports(spark: SparkSession, store: st.Store, periods: Sequence[tuple[
     for y, m in periods:
         c = (F.col("year") == y) & (F.col("month") == m)
         cond = c if cond is None else cond | c
-    report = zip_report(st.read_processed(spark, store).where(cond), ["year", "month"])
+    stored = st.read_processed(spark, store).where(cond)
+    if stored_rows is None:
+        stored_rows = {(r["year"], r["month"]): r["n"] for r in
+                       stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()}
+    report = zip_report(stored, ["year", "month"])
     (report.repartition("year", "month")
      .sortWithinPartitions("year", "month", F.col("zip5").asc_nulls_first(), F.col("state").asc_nulls_first())
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**st.CSV_OPTIONS)
      .partitionBy("year", "month").csv(store.reports))
     # A month whose rows all failed the demographic join stores no rows; still give it an empty report.
-    have = {(r["year"], r["month"]) for r in report.select("year", "month").distinct().collect()}
     for y, m in periods:
-        if (y, m) not in have:
+        if not stored_rows.get((y, m)):
             st.write_report_csv(spark.createDataFrame([], schemas.REPORT_SCHEMA), store, y, m)
 
 
@@ -129,7 +134,7 @@ def backfill_rows(rows, demographics: DataFrame, geography: DataFrame, store: st
             to_write.append(m)
     written = _write_months_with_retry(rows_for, demographics, geography, store, year, to_write, mode, status)
     counts = _stored_counts(spark, store, year, written)
-    write_reports(spark, store, [(year, m) for m in written])
+    write_reports(spark, store, [(year, m) for m in written], {(int(year), m): counts.get(m, 0) for m in written})
     st.log_completed(spark, store, [(year, m, counts.get(m, 0)) for m in written], uuid.uuid4().hex)
     out = [(int(year), m, status[m], int(counts.get(m, 0)) if status[m] == "written" else 0) for m in months]
     return spark.createDataFrame(out, STATUS_SCHEMA)
@@ -194,7 +199,7 @@ def resume_rows(rows, demographics: DataFrame, geography: DataFrame, store: st.S
             to_write.append(m)
     written = _write_months_with_retry(rows_for, demographics, geography, store, year, to_write, "overwrite", status)
     counts = _stored_counts(spark, store, year, written)
-    write_reports(spark, store, [(year, m) for m in written])
+    write_reports(spark, store, [(year, m) for m in written], {(int(year), m): counts.get(m, 0) for m in written})
     st.log_completed(spark, store, [(year, m, counts.get(m, 0)) for m in written], uuid.uuid4().hex)
     after = _stored_counts(spark, store, year, months)
     out = [(int(year), m, status[m], int(after.get(m, 0))) for m in months]
