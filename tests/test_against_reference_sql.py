@@ -76,3 +76,16 @@ def test_job_matches_reference_sql(spark, data_root, name, dataset):
 def test_every_reference_statement_has_a_job():
     consts = {f"{n[:-4].lower()}" for m in MODULES.values() for n in dir(m) if n.endswith("_SQL")}
     assert consts == set(JOBS)
+
+
+@pytest.mark.parametrize("name", ["restatement_audit", "filter_date_range", "scan_periods", "dedup_snapshots"])
+def test_timestamps_do_not_depend_on_session_zone(spark, data_root, name):
+    tables = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of_spark(JOBS[name](spark, tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    module = JOBS[name].__module__.rsplit(".", 1)[-1]
+    assert_same_rows(got, duck(tables).sql(getattr(MODULES[module], f"{name.upper()}_SQL")).fetchall())

@@ -163,7 +163,8 @@ def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = F.broadcast(periods.select("year", "month", "first_at"))  # one row per period
     late = (rows.join(first, ["year", "month"]).where(F.col("received_at") > F.col("first_at"))
             .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_late_rows")))
-    lag = (F.unix_micros(F.col("last_at").cast("timestamp")) - F.unix_micros(F.col("first_at").cast("timestamp"))) / 86_400e6
+    # Wall-clock difference of the two timestamp_ntz values, independent of the session time zone.
+    lag = F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("last_at")) / 86_400e6
     return (periods.join(versions, ["year", "month"], "left").join(late, ["year", "month"], "left")
             .select("year", "month", "n_deliveries", "n_rows", F.coalesce("n_areas", F.lit(0)).alias("n_areas"),
                     F.coalesce("n_restated_areas", F.lit(0)).alias("n_restated_areas"),
