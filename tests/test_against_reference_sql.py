@@ -13,6 +13,7 @@ JOBS = {
     "multi_month_report": monthly.multi_month_report,
     "state_report": monthly.state_report,
     "reconcile_tables": monthly.reconcile_tables,
+    "restated_report_changes": monthly.restated_report_changes,
     "ingest_month": ingest.ingest_month,
     "scan_report": ingest.scan_report,
     "read_processed_month": ingest.read_processed_month,
@@ -70,7 +71,7 @@ def test_job_matches_reference_sql(spark, data_root, name, dataset):
     assert_same_rows(got, want, tol=1.01e-3 if "report" in name or name in (
         "ingest_month", "scan_report", "select_metric", "filter_numeric_range", "filter_categorical",
         "semi_join_region", "explore_report", "region_totals", "zero_weight_zips", "top_zips_by_metric",
-        "month_over_month_report", "reconcile_tables") else 1e-9, ordered=name in ORDERED)
+        "month_over_month_report", "reconcile_tables", "restated_report_changes") else 1e-9, ordered=name in ORDERED)
 
 
 def test_every_reference_statement_has_a_job():

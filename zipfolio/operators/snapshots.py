@@ -48,11 +48,12 @@ def validate_snapshots(df: DataFrame) -> DataFrame:
             .select(*schemas.SNAPSHOT_COLUMNS, "year", "month", "received_at", reject_reason().alias("reject_reason")))
 
 
-def dedup_snapshots(df: DataFrame) -> DataFrame:
+def dedup_snapshots(df: DataFrame, keep: str = "latest") -> DataFrame:
     """Reduce delivered rows to the current version of each (period, zip9_code).
 
-    Keeps, per key, only the rows of the latest ``received_at`` and keeps identical rows once; rows with a
-    null zip9_code are only de-duplicated.  Output: the 53 columns, ``year``, ``month``, ``received_at``.
+    Keeps, per key, only the rows of the latest ``received_at`` (with ``keep="earliest"``: of the first
+    delivery, the version before any restatement) and keeps identical rows once; rows with a null
+    zip9_code are only de-duplicated.  Output: the 53 columns, ``year``, ``month``, ``received_at``.
     Idempotent and independent of input order.
 
     Plan: the de-duplication is a hash aggregate whose partial step collapses repeated copies before the
@@ -69,8 +70,11 @@ def dedup_snapshots(df: DataFrame) -> DataFrame:
     rows = packed.select("zip5", "zip9_code", *[F.col("_m")[i].alias(c) for i, c in enumerate(schemas.MEASURES)],
                          "year", "month", "received_at")
     keyed = rows.where(F.col("zip9_code").isNotNull())
+    if keep not in ("latest", "earliest"):
+        raise ValueError("keep must be 'latest' or 'earliest'")
+    pick = F.max if keep == "latest" else F.min
     latest = (keyed.groupBy("year", "month", "zip9_code")
-              .agg(F.max("received_at").alias("latest_at")))
+              .agg(pick("received_at").alias("latest_at")))
     # An inner join with the one-row-per-key latest table (it cannot multiply rows).  Unlike a semi-join,
     # Catalyst does not push it below the de-duplication, so only de-duplicated rows are shuffled for it.
     current = keyed.alias("r").join(

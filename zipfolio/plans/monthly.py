@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zipfolio import schemas
 from zipfolio.operators import report as rep
 from zipfolio.operators.enrich import pack_measures
 from zipfolio.plans.inputs import processed_as_delivered, processed_current
@@ -59,6 +61,54 @@ def reconcile_tables(spark: SparkSession, tables_dir: str, year: int = 2019, lef
                      monthly_report(spark, tables_dir, year, right_month))
 
 
+
+def restated_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period and (zip5, state): the report figures built from each area's first delivery against
+    those of the current versions, for the groups where restatements moved a figure.  Columns: year,
+    month, zip5, state, then the first and current weighted bankcard limit and its change, and the first
+    and current person total, homebuyer total and area count.  A group present on one side only has nulls
+    on the other.  Whether a group moved is decided on exact figures (counts, integer totals, and the
+    limit-times-persons sum in decimal), so floating-point summation order never marks a group as moved.
+    Both sides are small (one row per ZIP and month); the work is in building them."""
+    from zipfolio.functions.numeric import weighted_average
+    from zipfolio.operators.enrich import transform_credit
+    from zipfolio.operators.snapshots import dedup_snapshots
+    from zipfolio.sources.tables import read_credit_snapshots, read_demographics, read_zip_geography
+
+    demo, geo = read_demographics(spark, tables_dir), read_zip_geography(spark, tables_dir)
+    credit = read_credit_snapshots(spark, tables_dir)
+    keys = ["year", "month", "zip5", "state"]
+    exact = ["limit_weighted", "person_count_total", "homebuyers_total", "zip9_code_count"]
+
+    def figures(keep: str, tag: str) -> DataFrame:
+        rows = dedup_snapshots(credit, keep).select(*schemas.SNAPSHOT_COLUMNS, "year", "month")
+        g = transform_credit(rows, demo, geo).groupBy(*keys).agg(
+            weighted_average("bankcard_limit", "person_count").alias("bankcard_limit_avg"),
+            F.sum(F.col("bankcard_limit").cast("decimal(38,6)") * F.col("person_count")).alias("limit_weighted"),
+            F.sum("person_count").cast("bigint").alias("person_count_total"),
+            F.sum("homebuyers").cast("bigint").alias("homebuyers_total"),
+            F.count(F.lit(1)).alias("zip9_code_count"))
+        return g.select(*[F.col(c).alias(f"{c}_{tag}") for c in g.columns])
+
+    first, now = figures("earliest", "first"), figures("latest", "current")
+    cond = None
+    for k in keys:
+        c = F.col(f"{k}_first").eqNullSafe(F.col(f"{k}_current"))
+        cond = c if cond is None else cond & c
+    j = first.join(now, cond, "full_outer")
+    moved = None
+    for c in exact:
+        d = ~F.col(f"{c}_first").eqNullSafe(F.col(f"{c}_current"))
+        moved = d if moved is None else moved | d
+    present_first = F.col("zip9_code_count_first").isNotNull()
+    return j.where(moved).select(
+        *[F.when(present_first, F.col(f"{k}_first")).otherwise(F.col(f"{k}_current")).alias(k) for k in keys],
+        "bankcard_limit_avg_first", "bankcard_limit_avg_current",
+        (F.col("bankcard_limit_avg_current") - F.col("bankcard_limit_avg_first")).alias("bankcard_limit_avg_change"),
+        "person_count_total_first", "person_count_total_current",
+        "homebuyers_total_first", "homebuyers_total_current",
+        "zip9_code_count_first", "zip9_code_count_current")
+
 # DuckDB SQL over the source tables stating what the jobs above return (used by the tests).
 TRANSFORM_MONTH_SQL = q.packed(q.APRIL)
 
@@ -78,3 +128,24 @@ b AS (SELECT {q.REPORT_COLS}, count(*) AS n FROM {q.report(q.processed(q.deliver
 u AS (SELECT *, n AS d FROM a UNION ALL SELECT *, -n AS d FROM b),
 s AS (SELECT {q.REPORT_COLS}, sum(d) AS d FROM u GROUP BY ALL HAVING sum(d) <> 0)
 SELECT CASE WHEN d > 0 THEN 'left_only' ELSE 'right_only' END AS side, CAST(abs(d) AS BIGINT) AS n, {q.REPORT_COLS} FROM s"""
+
+RESTATED_REPORT_CHANGES_SQL = f"""WITH f AS (SELECT year, month, zip5, state, {q.wavg('bankcard_limit')} AS bankcard_limit_avg,
+  sum(CAST(bankcard_limit AS DECIMAL(38,6)) * person_count) AS lw, CAST(sum(person_count) AS BIGINT) AS person_count_total,
+  CAST(sum(homebuyers) AS BIGINT) AS homebuyers_total, count(*) AS zip9_code_count
+  FROM {q.processed(q.current(pick="min"), "year, month")} GROUP BY year, month, zip5, state),
+c AS (SELECT year, month, zip5, state, {q.wavg('bankcard_limit')} AS bankcard_limit_avg,
+  sum(CAST(bankcard_limit AS DECIMAL(38,6)) * person_count) AS lw, CAST(sum(person_count) AS BIGINT) AS person_count_total,
+  CAST(sum(homebuyers) AS BIGINT) AS homebuyers_total, count(*) AS zip9_code_count
+  FROM {q.ALL_CURRENT} GROUP BY year, month, zip5, state)
+SELECT coalesce(f.year, c.year) AS year, coalesce(f.month, c.month) AS month,
+CASE WHEN f.zip9_code_count IS NOT NULL THEN f.zip5 ELSE c.zip5 END AS zip5,
+CASE WHEN f.zip9_code_count IS NOT NULL THEN f.state ELSE c.state END AS state,
+f.bankcard_limit_avg AS bankcard_limit_avg_first, c.bankcard_limit_avg AS bankcard_limit_avg_current,
+c.bankcard_limit_avg - f.bankcard_limit_avg AS bankcard_limit_avg_change,
+f.person_count_total AS person_count_total_first, c.person_count_total AS person_count_total_current,
+f.homebuyers_total AS homebuyers_total_first, c.homebuyers_total AS homebuyers_total_current,
+f.zip9_code_count AS zip9_code_count_first, c.zip9_code_count AS zip9_code_count_current
+FROM f FULL OUTER JOIN c ON f.year = c.year AND f.month = c.month AND f.zip5 IS NOT DISTINCT FROM c.zip5
+AND f.state IS NOT DISTINCT FROM c.state
+WHERE f.lw IS DISTINCT FROM c.lw OR f.person_count_total IS DISTINCT FROM c.person_count_total
+OR f.homebuyers_total IS DISTINCT FROM c.homebuyers_total OR f.zip9_code_count IS DISTINCT FROM c.zip9_code_count"""

@@ -50,11 +50,11 @@ def delivered(year: int, month: int) -> str:
     return f"(SELECT * FROM {CREDIT} WHERE year = {year} AND month = {month})"
 
 
-def current(where: str = "TRUE") -> str:
+def current(where: str = "TRUE", pick: str = "max") -> str:
     """Current versions: latest received_at per (period, zip9_code), identical rows once; null codes only
-    de-duplicated."""
+    de-duplicated.  ``pick="min"`` gives the first delivered versions instead."""
     return f"""(WITH d AS (SELECT DISTINCT {SNAP}, year, month, received_at FROM {CREDIT} WHERE {where}),
-     l AS (SELECT year, month, zip9_code, max(received_at) AS latest_at FROM d
+     l AS (SELECT year, month, zip9_code, {pick}(received_at) AS latest_at FROM d
            WHERE zip9_code IS NOT NULL GROUP BY year, month, zip9_code)
 SELECT d.* FROM d JOIN l ON d.year IS NOT DISTINCT FROM l.year AND d.month IS NOT DISTINCT FROM l.month
      AND d.zip9_code = l.zip9_code AND d.received_at = l.latest_at
