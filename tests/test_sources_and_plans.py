@@ -80,3 +80,21 @@ def test_loan_features_match_python(spark, slot_values):
         ok = all(len({_nonzero(row[c]) for c in schemas.slot_columns(f, i)}) == 1
                  for f in schemas.LOAN_FAMILIES for i in schemas.SLOTS)
         assert (got[n]["count_mtg_event"], got[n]["count_heq_event"], got[n]["mtg_heq_valid_flag"]) == (mtg, heq, ok)
+
+
+def test_dedup_aggregates_before_every_shuffle(spark, data_root):
+    from zipfolio.plans import snapshots
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plan as for tables too big to broadcast
+    try:
+        df = snapshots.dedup_snapshots(spark, f"{data_root}/sf0.001")
+        df.write.format("noop").mode("overwrite").save()
+        lines = _plan(df).split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges and any("SortMergeJoin" in line for line in lines)
+    for i in exchanges:
+        below = [line for line in lines[i + 1:] if "HashAggregate" in line or "Scan parquet" in line]
+        assert below and "HashAggregate" in below[0], lines[i]
