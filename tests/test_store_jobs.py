@@ -137,3 +137,9 @@ def test_strict_geography_rejects_unknown_zips(spark):
     assert join_geography(df, geo).count() == 2
     with pytest.raises(ValueError):
         join_geography(df, geo, strict=True)
+
+
+def test_scan_report_first_load_gives_the_columns(spark, tables, tmp_path):
+    got = ingest.scan_report(spark, tables, first_load=True, store_root=str(tmp_path))
+    assert got.schema.simpleString() == schemas.REPORT_SCHEMA.simpleString()
+    assert got.count() <= 1
