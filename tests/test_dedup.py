@@ -52,3 +52,13 @@ def test_validation_reasons(spark):
     got = [r["reject_reason"] for r in validate_snapshots(df).collect()]
     assert got == [None, "bad_period", "null_zip9_code", "bad_zip5", "bad_zip5", "bad_zip5", "bad_zip5",
                    "bad_zip5", "no_measures", None]
+
+
+def test_smallest_key_sample_puts_null_codes_last(spark):
+    from zipfolio.plans.ingest import sample_smallest_keys
+
+    df = rows.snapshots(spark, [dict(zip5="1", zip9_code=k, bankcard_limit=v)
+                                for k, v in [(None, 1), (7, 1), (3, 2), (3, 1), (9, 1)]])
+    got = [(r["zip9_code"], r["bankcard_limit"]) for r in sample_smallest_keys(df, 3).collect()]
+    assert got == [(3, 1.0), (3, 2.0), (7, 1.0)]
+    assert sample_smallest_keys(df, 10).collect()[-1]["zip9_code"] is None
