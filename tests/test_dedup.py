@@ -62,3 +62,20 @@ def test_smallest_key_sample_puts_null_codes_last(spark):
     got = [(r["zip9_code"], r["bankcard_limit"]) for r in sample_smallest_keys(df, 3).collect()]
     assert got == [(3, 1.0), (3, 2.0), (7, 1.0)]
     assert sample_smallest_keys(df, 10).collect()[-1]["zip9_code"] is None
+
+
+def test_lookup_key_must_be_unique_and_present(spark):
+    import pytest
+
+    from zipfolio.operators.keys import mark_key_status, require_unique_key
+
+    geo = rows.geography(spark, [("00001", "AA", "A"), ("00002", "BB", "B")])
+    assert require_unique_key(geo, "zip5").count() == 2
+    with pytest.raises(ValueError):
+        require_unique_key(geo.union(rows.geography(spark, [("00001", "CC", "C")])), "zip5")
+    with pytest.raises(ValueError):
+        require_unique_key(geo.union(rows.geography(spark, [(None, "CC", "C")])), "zip5")
+    demo = rows.demographics(spark, [("1", 1, 1, 1, 1, 1, 1), ("2", 1, 2, 2, 2, 2, 2), ("3", None, 3, 3, 3, 3, 3),
+                                     ("4", 4, 4, 4, 4, 4, 4)])
+    got = sorted((r["zip5"], r["key_status"]) for r in mark_key_status(demo).collect())
+    assert got == [("1", "repeated_key"), ("2", "repeated_key"), ("3", "null_key"), ("4", "ok")]
