@@ -79,3 +79,17 @@ def test_lookup_key_must_be_unique_and_present(spark):
                                      ("4", 4, 4, 4, 4, 4, 4)])
     got = sorted((r["zip5"], r["key_status"]) for r in mark_key_status(demo).collect())
     assert got == [("1", "repeated_key"), ("2", "repeated_key"), ("3", "null_key"), ("4", "ok")]
+
+
+def test_reconcile_counts_by_multiplicity(spark):
+    import pytest
+
+    from zipfolio.operators.reconcile import reconcile
+
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (2, None), (3, "y")], "k int, v string")
+    got = sorted((r["side"], r["n"], r["k"]) for r in reconcile(a, b).collect())
+    assert got == [("left_only", 1, 1), ("right_only", 1, 3)]
+    assert reconcile(a, a).count() == 0
+    with pytest.raises(ValueError):
+        reconcile(a, b.withColumnRenamed("v", "w"))
