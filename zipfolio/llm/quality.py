@@ -8,6 +8,9 @@ characters that way is rejected, as is one with too few words or too many repeat
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +20,12 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 MAX_LOST = 0.3
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
+NAVIGATION = "[|»•·›]"
+CODE = r"[#*$%&<>{}=~^\\]"
 BLANKS = r"[\x20\x09-\x0D]+"
-BOILERPLATE = (r"(?i)\b(cookie policy|uses cookies|privacy policy|terms of (use|service)|all rights reserved"
-               r"|enable javascript|lorem ipsum|subscribe to our newsletter|click here|skip to content)\b")
+BOILERPLATE = ("cookie policy", "uses cookies", "privacy policy", "terms of use", "terms of service", "all rights reserved",
+               "enable javascript", "lorem ipsum", "subscribe to our newsletter", "click here", "skip to content")
 CLOSED = r"[.!?…:;,\"'”’»)。！？]\s*$"
 
 
@@ -28,8 +33,8 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, BLANKS), "")
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+def _count_of(text: Column, part: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -46,12 +51,16 @@ def _repeated_words(windows: Column) -> Column:
 
 def _fails(line: Column) -> Column:
     """True for a line that is not running text."""
-    words = F.regexp_count(line, F.lit(BLANKS)) + 1
-    return ((_count_of(line, "|»•·›") * 4 > words) & (_count_of(line, "|»•·›") >= 2)
-            | (_count_of(line, "#*$%&<>{}=~^\\") * 3 > words) & (words > 1)
-            | (_count_of(line, "!") * 2 > words) & (words > 2)
-            | (words < 3) & ~F.regexp_like(line, F.lit(CLOSED))
-            | F.regexp_like(line, F.lit(BOILERPLATE)))
+    def judge(seen: Column) -> Column:
+        words, low = seen["words"], seen["low"]
+        return ((F.regexp_count(line, F.lit(NAVIGATION)) >= F.greatest(F.lit(2), words / 4))
+                | (F.regexp_count(line, F.lit(CODE)) * 3 > words) & (words > 1)
+                | (_count_of(line, "!") * 2 > words) & (words > 2)
+                | (words < 3) & ~F.regexp_like(line, F.lit(CLOSED))
+                | reduce(or_, [F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE]))
+
+    # The one-element array makes Spark work out both values once, not at every use.
+    return F.exists(F.array(F.struct((_count_of(line, " ") + 1).alias("words"), F.lower(line).alias("low"))), judge)
 
 
 def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT,
@@ -79,7 +88,7 @@ def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_perc
     measured = split.withColumn("quality", F.struct(
         n_words.cast("long").alias("n_words"),
         F.length(F.array_join(col["words"], "")).cast("long").alias("word_chars"),
-        _count_of(col["text"], SYMBOLS).cast("long").alias("n_symbols"),
+        F.regexp_count(col["text"], F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size(col["lines"]) - F.size(F.array_distinct(col["lines"]))).cast("long").alias("n_dup_lines"),
         repeated.cast("long").alias("n_repeat_words"),
         F.when(all_chars > 0, 1 - F.length(F.array_join(col["kept_lines"], "")) / all_chars).otherwise(0.0).alias("lost"),
