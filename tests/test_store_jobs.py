@@ -143,3 +143,27 @@ def test_scan_report_first_load_gives_the_columns(spark, tables, tmp_path):
     got = ingest.scan_report(spark, tables, first_load=True, store_root=str(tmp_path))
     assert got.schema.simpleString() == schemas.REPORT_SCHEMA.simpleString()
     assert got.count() <= 1
+
+
+def test_report_csv_keeps_every_text(spark, tmp_path):
+    store = st.Store(str(tmp_path / "texts"))
+    texts = ["", None, "12345\n", ' "quoted" ', "back\\slash", "a,b", "\\", '"', "É"]
+    report = spark.createDataFrame([(t, "NY") for t in texts], "zip5 string, state string")
+    for f in schemas.REPORT_SCHEMA.fields:
+        if f.name not in report.columns:
+            report = report.withColumn(f.name, F.lit("x\ny" if f.name == "covered_major_cities" else None).cast(f.dataType))
+    st.write_report_csv(report, store, 2019, 4)
+    got = st.read_report_csv(spark, store, 2019, 4).collect()
+    assert sorted((r.zip5 for r in got), key=str) == sorted(texts, key=str)
+    assert {r.covered_major_cities for r in got} == {"x\ny"}
+
+
+def test_sample_does_not_depend_on_file_splits(spark, data_root):
+    from zipfolio.plans.snapshots import sample_snapshots
+
+    samples = []
+    for size in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(str, sample_snapshots(spark, f"{data_root}/sf0.01", 0.05).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] and samples[0]

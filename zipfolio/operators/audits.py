@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from zipfolio.functions.periods import month_index
 from zipfolio.functions.zipcodes import zip5_form
-from zipfolio.operators.lookup import bounded_broadcast
 
 
 def zip5_forms(rows: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def zip5_forms(rows: DataFrame) -> DataFrame:
 def unknown_zips(processed: DataFrame, geography: DataFrame) -> DataFrame:
     """Per (year, month, zip5): processed rows whose zip5 has no exact match in the geography (null
     zip5 included as one value).  Known codes whose geography lacks a state are not listed."""
-    known = bounded_broadcast(geography.select("zip5").distinct())
+    known = geography.select("zip5").distinct()
     unknown = processed.join(known, "zip5", "left_anti")
     return unknown.groupBy("year", "month", "zip5").agg(F.count(F.lit(1)).alias("n_rows"))
 

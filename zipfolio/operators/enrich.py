@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from zipfolio import schemas
 from zipfolio.functions import loans
-from zipfolio.operators.lookup import bounded_broadcast
 
 
 def join_demographics(credit: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -50,8 +49,7 @@ def with_loan_features(df: DataFrame, imputed: bool = False) -> DataFrame:
     })
 
 
-def join_geography(df: DataFrame, geography: DataFrame, max_broadcast_rows: int | None = None,
-                   strict: bool = False) -> DataFrame:
+def join_geography(df: DataFrame, geography: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``state`` and ``major_city`` by exact ``zip5`` lookup (case, spaces and leading zeros matter);
     both null when the code is unknown or null.  The row count never changes: the geography key is unique.
     With ``strict`` an unknown or null ZIP code is an error instead (checked with one anti-join job).
@@ -61,7 +59,6 @@ def join_geography(df: DataFrame, geography: DataFrame, max_broadcast_rows: int
         unknown = df.select("zip5").join(geo.select("zip5"), "zip5", "left_anti").limit(5).collect()
         if unknown:
             raise ValueError(f"ZIP codes missing from the geography, e.g. {[r['zip5'] for r in unknown]}")
-    geo = bounded_broadcast(geo) if max_broadcast_rows is None else bounded_broadcast(geo, max_broadcast_rows)
     return df.join(geo, "zip5", "left").select(*df.columns, "state", "major_city")
 
 

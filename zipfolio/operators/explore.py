@@ -51,7 +51,7 @@ def filter_kinds(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def sketchable(c: Column, data_type: T.DataType) -> Column:
-    """A value the HyperLogLog sketch accepts (int, long or string) that is distinct exactly when the
+    """A value a sketch accepts (int, long or string) that is distinct exactly when the
     input value is: integers as long, text as is, everything else as its 64-bit hash (null stays null)."""
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c.cast("long")
@@ -60,29 +60,18 @@ def sketchable(c: Column, data_type: T.DataType) -> Column:
     return F.when(c.isNotNull(), F.xxhash64(c))
 
 
-def approx_distinct(c: Column, data_type: T.DataType, lg_k: int = 14) -> Column:
-    """HyperLogLog estimate of distinct non-null values (DataSketches HLL, about 1.04 / 2^(lg_k/2)
-    relative standard error; 0.8% at the default).  The sketch is a compact binary buffer, so dozens of
-    columns can be estimated in one aggregate."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(c, data_type), lg_k))
+def approx_distinct(c: Column, data_type: T.DataType, lg_entries: int = 14) -> Column:
+    """Theta-sketch estimate of distinct non-null values: exact up to 2^lg_entries values, about 1% off above.
+    The sketch is a compact binary buffer, so dozens of columns can be estimated in one aggregate."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(sketchable(c, data_type), lg_entries))
 
 
-def approx_filter_kinds(df: DataFrame, lg_k: int = 14, exact_below: int = 40) -> DataFrame:
-    """Filter kinds for a large table: one pass of HyperLogLog estimates over every column, then an exact
-    distinct count only for the columns whose estimate is small, where an exact count is cheap.  Kinds
-    are therefore exact; ``approx_distinct`` is exact for the small columns and an estimate otherwise."""
-    columns = df.columns
+def approx_filter_kinds(df: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Filter kinds for a large table in one aggregate over every column.  The kinds are exact, because the
+    counts that decide them lie far below the size up to which the sketches are exact."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    est = df.agg(*[approx_distinct(F.col(c), types[c], lg_k).alias(f"_{i}") for i, c in enumerate(columns)]).first()
-    small = [c for i, c in enumerate(columns) if est[f"_{i}"] < exact_below]
-    exact: dict[str, int] = {}
-    if small:
-        got = df.agg(*[F.count_distinct(F.col(c)).alias(f"_{i}") for i, c in enumerate(small)]).first()
-        exact = {c: int(got[f"_{i}"]) for i, c in enumerate(small)}
-    out = []
-    for i, c in enumerate(columns):
-        n = exact.get(c, int(est[f"_{i}"]))
-        out.append((c, kind_for(types[c], n), n))
+    counts = df.agg(*[approx_distinct(F.col(c), types[c], lg_entries).alias(f"_{i}") for i, c in enumerate(df.columns)]).first()
+    out = [(c, kind_for(types[c], int(n)), int(n)) for c, n in zip(df.columns, counts, strict=True)]
     return df.sparkSession.createDataFrame(out, "column_name string, kind string, approx_distinct bigint")
 
 

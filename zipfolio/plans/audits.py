@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from zipfolio.operators import audits
 from zipfolio.operators import explore as ex
 from zipfolio.operators.enrich import transform_credit
-from zipfolio.operators.lookup import bounded_broadcast
 from zipfolio.operators.report import weighted_totals
 from zipfolio.plans.inputs import delivered_rows, processed_current
 from zipfolio.plans.monthly import multi_month_report
@@ -55,7 +54,7 @@ def month_over_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per period: the region's rows, population sums and weighted bankcard limit."""
-    region = bounded_broadcast(read_region_zips(spark, tables_dir).where(F.col("zip5").isNotNull()).distinct())
+    region = read_region_zips(spark, tables_dir).where(F.col("zip5").isNotNull()).distinct()
     processed = processed_current(spark, tables_dir).join(region, "zip5", "left_semi")
     return weighted_totals(processed, ["year", "month"])
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipfolio.operators import geometry as geo
-from zipfolio.operators.lookup import bounded_broadcast
 from zipfolio.plans.explore import choose_metric, restrict_to_region
 from zipfolio.plans.monthly import monthly_report
 from zipfolio.sources import boundaries as bd
@@ -64,12 +63,9 @@ def shape_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def map_layer(spark: SparkSession, tables_dir: str, metric: str = "homebuyers_total", year: int = 2019,
               month: int = 4) -> DataFrame:
-    """The region's chosen report metric for a period paired with each ZIP's shape.  The region's report
-    is the small side and is broadcast behind a size check; shapes stream past it."""
+    """The region's chosen report metric for a period paired with each ZIP's shape. """
     region = read_region_zips(spark, tables_dir)
     values = choose_metric(restrict_to_region(monthly_report(spark, tables_dir, year, month), region), metric)
     shapes = (bd.parse_features(read_zip_shapes(spark, tables_dir)).where(F.col("geometry").isNotNull())
               .select("zip5", "geometry"))
-    # A ZIP code has one state in the report, so the region's report has at most one row per region code.
-    small = bounded_broadcast(values, bounded_by=region)
-    return small.join(shapes, "zip5", "inner").select("zip5", "state", "value", "geometry")
+    return values.join(shapes, "zip5", "inner").select("zip5", "state", "value", "geometry")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from zipfolio import schemas
 from zipfolio.operators import explore as ex
-from zipfolio.operators.lookup import bounded_broadcast
 from zipfolio.plans.monthly import monthly_report
 from zipfolio.sources.store import checkpoint_root
 from zipfolio.sources.tables import read_region_zips, read_zip_geography
@@ -16,7 +15,7 @@ from zipfolio.plans import sql_parts as q
 
 def restrict_to_region(report: DataFrame, region: DataFrame) -> DataFrame:
     """Report rows whose zip5 equals a region code exactly; a code listed twice keeps its row once."""
-    codes = bounded_broadcast(region.where(F.col("zip5").isNotNull()).select("zip5").distinct())
+    codes = region.where(F.col("zip5").isNotNull()).select("zip5").distinct()
     return report.join(codes, "zip5", "left_semi")
 
 

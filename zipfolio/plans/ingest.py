@@ -150,12 +150,23 @@ def _write_months_with_retry(rows_for: Callable[[list[int]], DataFrame], demogra
         return []
     write_mode = "append" if mode == "append" else "overwrite"
 
+    spark = demographics.sparkSession
+    stored_before = [m for m in to_write if st.month_exists(spark, store, year, m)]
+
     def processed_for(ms: list[int]) -> DataFrame:
         sel = rows_for(ms)
         return transform_credit(sel.select(*schemas.SNAPSHOT_COLUMNS, "year", "month"), demographics, geography)
 
+    def write(ms: list[int]) -> None:
+        processed = processed_for(ms)
+        st.write_months(processed, store, write_mode)
+        # Dynamic overwrite leaves a month alone for which no row survives, so clear it.
+        for m in set(ms) & set(stored_before) if write_mode == "overwrite" else ():
+            if processed.where(F.col("month") == m).isEmpty():
+                st.write_month(spark.createDataFrame([], schemas.PROCESSED_SCHEMA), store, year, m, "overwrite")
+
     try:
-        st.write_months(processed_for(to_write), store, write_mode)
+        write(to_write)
         for m in to_write:
             status[m] = "written"
         return list(to_write)
@@ -166,7 +177,7 @@ def _write_months_with_retry(rows_for: Callable[[list[int]], DataFrame], demogra
     done = []
     for m in to_write:
         try:
-            st.write_months(processed_for([m]), store, write_mode)
+            write([m])
             status[m] = "written"
             done.append(m)
         except Exception:
@@ -362,7 +373,9 @@ def merge_restatements(store: st.Store, year: int, month: int, deliveries: DataF
     st.checkpoint_root(spark)
     merged = kept.unionByName(fresh.select(*schemas.PROCESSED_COLUMNS)).checkpoint(eager=True)
     outcome = st.write_month(merged, store, year, month, "overwrite")
-    write_reports(spark, store, [(year, month)])
+    rows = merged.count()
+    write_reports(spark, store, [(year, month)], {(int(year), int(month)): rows})
+    st.log_completed(spark, store, [(year, month, rows)], uuid.uuid4().hex)
     return outcome
 
 

@@ -67,9 +67,10 @@ def filter_date_range(spark: SparkSession, tables_dir: str, start: str = "2019-0
 
 
 def sample_snapshots(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20190401) -> DataFrame:
-    """Each delivered row kept independently with probability ``fraction``; the same seed and input give
-    the same sample."""
-    return read_credit_snapshots(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each delivered row kept independently with probability ``fraction``.  A hash of the row's place in its file and
+    the seed decides, so the sample does not depend on how Spark splits the files."""
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1_000_000_000))
+    return read_credit_snapshots(spark, tables_dir).where(draw < F.lit(int(fraction * 1_000_000_000)))
 
 
 def zip5_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

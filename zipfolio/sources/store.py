@@ -27,7 +27,10 @@ from zipfolio import schemas
 
 # Report CSV options: a header line, and values kept exactly (the writer would otherwise trim spaces, which
 # would turn a padded ZIP code or a city spelled with a trailing space into another value).
-CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+# The reader takes a quoted empty value for null unless it gets another value to put there.
+EMPTY_VALUE = "\x01"
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "emptyValue": EMPTY_VALUE}
 
 SAVE_MODES = ("errorifexists", "overwrite", "append", "ignore")
 _MODE_ALIASES = {"error": "errorifexists", "default": "errorifexists"}
@@ -198,15 +201,22 @@ def write_report_csv(report: DataFrame, store: Store, year: int, month: int) ->
      .csv(store.report_dir(year, month)))
 
 
+def _restore_empty(report: DataFrame) -> DataFrame:
+    """Quoted empty values as '', and a missing city list as ''."""
+    texts = [f.name for f in schemas.REPORT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+    report = report.withColumns({c: F.when(F.col(c) == EMPTY_VALUE, "").otherwise(F.col(c)) for c in texts})
+    return report.withColumn("covered_major_cities", F.coalesce("covered_major_cities", F.lit("")))
+
+
 def read_report_csv(spark: SparkSession, store: Store, year: int, month: int | None = None,
                     first_load: bool = False) -> DataFrame:
     """Read stored report CSVs back with the report schema.  ``zip5`` stays text, so leading zeros survive;
     an empty city list comes back as ''.  With ``month`` given only that month is read; ``first_load``
     returns at most one row, for learning the columns."""
     reader = spark.read.schema(T.StructType(schemas.REPORT_SCHEMA.fields + schemas.PERIOD_FIELDS))
-    reader = reader.options(**CSV_OPTIONS).option("basePath", store.reports)
+    reader = reader.options(**CSV_READ_OPTIONS).option("basePath", store.reports)
     path = store.report_dir(year, month) if month is not None else f"{store.reports}/year={int(year)}"
-    df = reader.csv(path).withColumn("covered_major_cities", F.coalesce("covered_major_cities", F.lit("")))
+    df = _restore_empty(reader.csv(path))
     if first_load:
         df = df.limit(1)
     return df
@@ -217,5 +227,4 @@ def read_report_csv_all(spark: SparkSession, store: Store) -> DataFrame:
     sch = T.StructType(schemas.REPORT_SCHEMA.fields + schemas.PERIOD_FIELDS)
     if not _path_exists(spark, store.reports, sch, "csv"):
         return spark.createDataFrame([], sch)
-    df = spark.read.schema(sch).options(**CSV_OPTIONS).csv(store.reports)
-    return df.withColumn("covered_major_cities", F.coalesce("covered_major_cities", F.lit("")))
+    return _restore_empty(spark.read.schema(sch).options(**CSV_READ_OPTIONS).csv(store.reports))
