@@ -159,6 +159,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     guessed = materialise(docs.select("doc_id", "held_out", "lang", identify(F.col("text"), model).alias("guess")))
     limits = (guessed.where("not held_out and lang = guess.lang").groupBy(F.col("lang").alias("of_lang"))
               .agg(F.percentile_approx("guess.bits", ACCEPTED).alias("most_bits")))
-    return (guessed.join(limits, F.col("guess.lang") == F.col("of_lang"), "left")
+    # One row for each language of the model, so the limits go to the documents and a common language stays spread.
+    return (guessed.join(F.broadcast(limits), F.col("guess.lang") == F.col("of_lang"), "left")
             .select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score",
                     F.coalesce(F.col("guess.bits") > F.col("most_bits"), F.lit(True)).alias("rejected")))
