@@ -38,6 +38,7 @@ JOBS = {
     "zip9_churn": snapshots.zip9_churn,
     "unmatched_demographics_audit": snapshots.unmatched_demographics_audit,
     "quarantine_summary": snapshots.quarantine_summary,
+    "quarantine_snapshots": snapshots.quarantine_snapshots,
     "restatement_audit": snapshots.restatement_audit,
     "filter_text": explore.filter_text,
     "filter_numeric_range": explore.filter_numeric_range,

@@ -88,15 +88,25 @@ def test_simplify_keeps_every_vertex_close(spark, tables, features, tmp_path):
 def test_simplify_ring_small_shapes():
     import numpy as np
 
-    square = np.array([[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]], dtype=float)
+    metre = 1 / (math.radians(1) * 6371008.8)  # in degrees, at the equator
+    square = np.array([[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]], dtype=float) * metre
     assert list(geo.simplify_ring(square, 100.0)) == [0, 1, 2, 4]
     assert list(geo.simplify_ring(square, 1.0)) == [0, 1, 2, 3, 4]
-    bumpy = np.array([[0, 0], [5, 0.1], [10, 0], [10, 10], [5, 10.1], [0, 10], [0, 0]], dtype=float)
+    bumpy = np.array([[0, 0], [5, 0.1], [10, 0], [10, 10], [5, 10.1], [0, 10], [0, 0]], dtype=float) * metre
     assert len(geo.simplify_ring(bumpy, 1.0)) == 5
     same = np.zeros((6, 2))
     assert len(geo.simplify_ring(same, 1.0)) == 4
 
 
+def test_simplify_measures_tall_shapes_at_each_latitude():
+    # A made-up strip 3 degrees tall in the far north, with a ragged western side.
+    side = [[-150 + 0.0088 * (k % 2) * (k / 600), 64.5 + k * 0.005] for k in range(601)]
+    ring = [*side, [-149.5, 67.5], [-149.5, 64.5], side[0]]
+    (((kept,),), n_in, n_out) = geo.simplify_geometry([[ring]], 200.0)
+    assert n_in == len(ring) and 4 <= n_out < n_in
+    assert max(min(_dist_m(p, a, b) for a, b in zip(kept, kept[1:])) for p in ring) <= 200.01
+
+
 def test_map_layer_and_coverage(spark, tables, features):
     report = monthly.monthly_report(spark, tables)
     region = {r[0] for r in spark.read.parquet(f"{tables}/region_zips.parquet").collect()}

@@ -126,6 +126,13 @@ def test_csv_backfill_isolates_a_corrupt_month(spark, tables, tmp_path):
     store = st.Store(str(tmp_path / "store"))
     assert st.read_processed_month(spark, store, 2019, 4).count() == status[4][1] > 0
     assert not st.month_exists(spark, store, 2019, 6)
+    (failure,) = st.read_failures(spark, store).collect()
+    assert (failure.year, failure.month) == (2019, 6) and failure.reason
+    # A test run loads a few rows of each month into a store of its own.
+    sampled = ingest.backfill_csv(spark, str(inbox), read_demographics(spark, tables), read_zip_geography(spark, tables),
+                                  str(tmp_path / "sample"), 2019, (4, 5), test_rows=20).collect()
+    assert [r.status for r in sampled] == ["written"] * 2 and all(0 < r.rows_written <= 25 for r in sampled)
+    assert st.read_processed_month(spark, store, 2019, 4).count() == status[4][1]
 
 
 def test_strict_geography_rejects_unknown_zips(spark):

@@ -143,27 +143,29 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Per column: ``n_rows``, ``n_null``, ``n_zero`` (numeric columns only), ``n_distinct`` (distinct non-null
     values) and ``min_value`` / ``max_value`` as doubles (numeric columns only; NaN counts as the largest).
 
-    The table is turned into (column, value) pairs and grouped twice: first by (column, value), with a
-    partial aggregate that collapses repeated values before the shuffle, then by column.  All columns are
-    profiled in one pass instead of one distinct count per column.
+    The table is turned into (column position, value) pairs and grouped twice: first by both, with a
+    partial aggregate that collapses repeated values before the shuffle, then by position.  All columns are
+    profiled in one pass instead of one distinct count per column; names are attached to the finished rows.
     """
+    fields = df.schema.fields
     entries = []
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         numeric = isinstance(f.dataType, T.NumericType)
         c = F.col(f"`{f.name}`")
         entries.append(F.struct(
-            F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"), F.lit(numeric).alias("numeric"),
-            (c.cast("double") if numeric else F.lit(None).cast("double")).alias("dval"),
+            F.lit(i).alias("pos"), (c.cast("double") if numeric else F.lit(None).cast("double")).alias("dval"),
             (F.lit(None).cast("string") if numeric else c.cast("string")).alias("sval")))
     long = df.select(F.inline(F.array(*entries)))
-    values = long.groupBy("pos", "column_name", "numeric", "dval", "sval").agg(F.count(F.lit(1)).alias("cnt"))
+    values = long.groupBy("pos", "dval", "sval").agg(F.count(F.lit(1)).alias("cnt"))
     present = F.col("dval").isNotNull() | F.col("sval").isNotNull()
-    prof = values.groupBy("pos", "column_name", "numeric").agg(
+    names = F.array(*[F.lit(f.name) for f in fields])
+    numeric_at = F.array(*[F.lit(isinstance(f.dataType, T.NumericType)) for f in fields])
+    prof = values.groupBy("pos").agg(
         F.sum("cnt").cast("bigint").alias("n_rows"),
         F.sum(F.when(~present, F.col("cnt")).otherwise(0)).cast("bigint").alias("n_null"),
         F.sum(F.when(F.col("dval") == 0, F.col("cnt")).otherwise(0)).cast("bigint").alias("n_zero"),
         F.count_if(present).alias("n_distinct"),
         F.min("dval").alias("min_value"), F.max("dval").alias("max_value"))
     return prof.orderBy("pos").select(
-        "column_name", "n_rows", "n_null",
-        F.when(F.col("numeric"), F.col("n_zero")).alias("n_zero"), "n_distinct", "min_value", "max_value")
+        names[F.col("pos")].alias("column_name"), "n_rows", "n_null",
+        F.when(numeric_at[F.col("pos")], F.col("n_zero")).alias("n_zero"), "n_distinct", "min_value", "max_value")

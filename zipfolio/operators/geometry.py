@@ -40,14 +40,13 @@ def extent(df: DataFrame) -> DataFrame:
 
 
 def _segment_distances(pts: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Distance of each point to segment a-b (all in the same metric plane)."""
-    ab = b - a
-    denom = float(ab @ ab)
-    if denom == 0.0:
-        return np.hypot(*(pts - a).T)
-    t = np.clip(((pts - a) @ ab) / denom, 0.0, 1.0)
-    proj = a + t[:, None] * ab
-    return np.hypot(*(pts - proj).T)
+    """Metres from each point to segment a-b (longitude, latitude), in a plane centred on that point, so that shapes
+    of any height are measured right."""
+    scale = np.radians(1.0) * EARTH_RADIUS_M * np.column_stack([np.cos(np.radians(pts[:, 1])), np.ones(len(pts))])
+    to_a, ab = (a - pts) * scale, (b - a) * scale
+    length = (ab * ab).sum(1)
+    t = np.clip(-(to_a * ab).sum(1) / np.where(length > 0, length, 1.0), 0.0, 1.0)
+    return np.hypot(*(to_a + t[:, None] * ab).T)
 
 
 def _douglas_peucker(xy: np.ndarray, tol: float) -> np.ndarray:
@@ -71,12 +70,12 @@ def _douglas_peucker(xy: np.ndarray, tol: float) -> np.ndarray:
 
 
 def simplify_ring(xy: np.ndarray, tol: float) -> np.ndarray:
-    """Indices of the vertices a closed ring keeps: a subset in order, closed, at least 4 points, and every
-    dropped vertex within ``tol`` of the kept outline."""
+    """Indices of the vertices a closed ring (longitude, latitude) keeps: a subset in order, closed, at least 4
+    points, and every dropped vertex within ``tol`` metres of the kept outline."""
     n = len(xy)
     if n <= 4:
         return np.arange(n)
-    d0 = np.hypot(*(xy - xy[0]).T)
+    d0 = _segment_distances(xy, xy[0], xy[0])
     far = int(np.argmax(d0[:-1]))
     if far == 0:  # every vertex sits on the first one
         return np.array([0, 1, 2, n - 1])
@@ -90,29 +89,15 @@ def simplify_ring(xy: np.ndarray, tol: float) -> np.ndarray:
     return kept
 
 
-def _local_plane(lonlat: np.ndarray, lon0: float, lat0: float) -> np.ndarray:
-    """Equirectangular projection in metres around (lon0, lat0); accurate for shapes a few km across."""
-    rad = np.radians(lonlat - np.array([lon0, lat0]))
-    return np.column_stack([EARTH_RADIUS_M * np.cos(np.radians(lat0)) * rad[:, 0], EARTH_RADIUS_M * rad[:, 1]])
-
-
 def simplify_geometry(geometry, tol_m: float) -> tuple[list, int, int]:
-    """Simplify every ring of a MultiPolygon (nested sequences) in one local metric plane centred on the
-    shape.  Returns (geometry, points in, points out); polygons and rings keep their number and order."""
-    rings = [np.asarray([np.asarray(p, dtype=float) for p in ring], dtype=float).reshape(-1, 2)
-             for poly in geometry for ring in poly]
-    allpts = np.vstack(rings) if rings else np.zeros((0, 2))
-    if len(allpts) == 0:
-        return [[list(map(list, ring)) for ring in poly] for poly in geometry], 0, 0
-    lon0 = (allpts[:, 0].min() + allpts[:, 0].max()) / 2
-    lat0 = (allpts[:, 1].min() + allpts[:, 1].max()) / 2
+    """Simplify every ring of a MultiPolygon (nested sequences).  Returns (geometry, points in, points out);
+    polygons and rings keep their number and order."""
     out, n_in, n_out = [], 0, 0
-    it = iter(rings)
     for poly in geometry:
         new_poly = []
-        for _ in poly:
-            lonlat = next(it)
-            idx = simplify_ring(_local_plane(lonlat, lon0, lat0), tol_m)
+        for ring in poly:
+            lonlat = np.asarray([np.asarray(p, dtype=float) for p in ring], dtype=float).reshape(-1, 2)
+            idx = simplify_ring(lonlat, tol_m)
             n_in += len(lonlat)
             n_out += len(idx)
             new_poly.append(lonlat[idx].tolist())

@@ -3,8 +3,9 @@
 A report groups processed rows and computes, per group: three bankcard averages weighted by
 ``person_count`` (rounded half up to 3 decimals, null when the weights sum to zero), the number of rows,
 the sorted distinct cities joined with ', ', and four population sums.  Rows flagged as inconsistent still
-count.  All measures go into one aggregate, which Spark runs as a partial aggregate before the shuffle and
-a final one after it, so a ZIP code holding a large share of the rows costs no more than any other.
+count.  Rows are first summed per group and city with plain hash aggregates, which combine before the shuffle, so
+a ZIP code holding a large share of the rows costs no more than any other.  City names are collected from
+that small result only.
 """
 
 from __future__ import annotations
@@ -21,10 +22,18 @@ AVERAGED = ("bankcard_limit", "bankcard_balance", "bankcard_trades")
 TOTALLED = ("household_count", "person_count", "homebuyers", "first_homebuyers")
 
 
+def _city_sums(processed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Plain sums for each group and city."""
+    return processed.groupBy(*keys, "major_city").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.sum(F.col(c) * F.col(WEIGHT)).alias(c) for c in AVERAGED],
+        *[F.sum(c).alias(c) for c in TOTALLED])
+
+
 def _report_measures(extra: Sequence[Column] = ()) -> list[Column]:
-    avgs = [weighted_average(c, WEIGHT).alias(f"{c}_avg") for c in AVERAGED]
+    """The measures of a report, from the sums for each city."""
+    avgs = [F.round(F.try_divide(F.sum(c), F.sum(WEIGHT)), 3).alias(f"{c}_avg") for c in AVERAGED]
     totals = [F.sum(c).cast("bigint").alias(f"{c}_total") for c in TOTALLED]
-    return [*avgs, *extra, F.count(F.lit(1)).alias("zip9_code_count"),
+    return [*avgs, *extra, F.sum("n_rows").alias("zip9_code_count"),
             sorted_distinct_join("major_city").alias("covered_major_cities"), *totals]
 
 
@@ -32,7 +41,7 @@ def zip_report(processed: DataFrame, period_keys: Sequence[str] = ()) -> DataFra
     """One row per (zip5, state), or per (period keys..., zip5, state); nulls form their own group.
     Columns: the period keys, then zip5, state and the 9 report measures."""
     keys = [*period_keys, "zip5", "state"]
-    return processed.groupBy(*keys).agg(*_report_measures())
+    return _city_sums(processed, keys).groupBy(*keys).agg(*_report_measures())
 
 
 def state_report(processed: DataFrame, period_keys: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +49,7 @@ def state_report(processed: DataFrame, period_keys: Sequence[str] = ()) -> DataF
     distinct non-null ZIP codes.  Cities keep their exact spelling, so variants of a name all appear."""
     keys = [*period_keys, "state"]
     cols = _report_measures([F.count_distinct("zip5").alias("zip5_count")])
-    return processed.groupBy(*keys).agg(*cols)
+    return _city_sums(processed, [*keys, "zip5"]).groupBy(*keys).agg(*cols)
 
 
 def weighted_totals(processed: DataFrame, keys: Sequence[str]) -> DataFrame:

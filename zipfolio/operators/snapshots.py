@@ -48,11 +48,36 @@ def validate_snapshots(df: DataFrame) -> DataFrame:
             .select(*schemas.SNAPSHOT_COLUMNS, "year", "month", "received_at", reject_reason().alias("reject_reason")))
 
 
-def dedup_snapshots(df: DataFrame, keep: str = "latest") -> DataFrame:
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    """Identical rows once: the 53 columns, ``year``, ``month``, ``received_at``."""
+    if "year" not in df.columns or "month" not in df.columns:
+        df = with_period(df)
+    # Whole-row equality over 56 columns, with the 51 measures packed into one array key: a 56-column
+    # grouping key makes generated code too large for the JIT, an array key keeps it compact.
+    packed = df.select("zip5", "zip9_code", "year", "month", "received_at",
+                       F.array(*[F.col(c) for c in schemas.MEASURES]).alias("_m")).dropDuplicates()
+    return packed.select("zip5", "zip9_code", *[F.col("_m")[i].alias(c) for i, c in enumerate(schemas.MEASURES)],
+                         "year", "month", "received_at")
+
+
+def first_and_current_versions(df: DataFrame) -> DataFrame:
+    """The rows of the first and of the latest delivery of each (period, zip9_code), identical rows once, with
+    booleans ``is_first`` and ``is_current``; an area delivered once has both.  Rows without a code are left out."""
+    rows = _distinct_rows(df).where(F.col("zip9_code").isNotNull())
+    span = rows.groupBy("year", "month", "zip9_code").agg(F.min("received_at").alias("first_at"),
+                                                          F.max("received_at").alias("latest_at"))
+    same_key = (F.col("r.year").eqNullSafe(F.col("s.year")) & F.col("r.month").eqNullSafe(F.col("s.month"))
+                & (F.col("r.zip9_code") == F.col("s.zip9_code")))
+    return (rows.alias("r").join(span.alias("s"), same_key)
+            .select("r.*", (F.col("r.received_at") == F.col("s.first_at")).alias("is_first"),
+                    (F.col("r.received_at") == F.col("s.latest_at")).alias("is_current"))
+            .where(F.col("is_first") | F.col("is_current")))
+
+
+def dedup_snapshots(df: DataFrame) -> DataFrame:
     """Reduce delivered rows to the current version of each (period, zip9_code).
 
-    Keeps, per key, only the rows of the latest ``received_at`` (with ``keep="earliest"``: of the first
-    delivery, the version before any restatement) and keeps identical rows once; rows with a null
+    Keeps, per key, only the rows of the latest ``received_at`` and keeps identical rows once; rows with a null
     zip9_code are only de-duplicated.  Output: the 53 columns, ``year``, ``month``, ``received_at``.
     Idempotent and independent of input order.
 
@@ -61,20 +86,10 @@ def dedup_snapshots(df: DataFrame, keep: str = "latest") -> DataFrame:
     second partial/final aggregate, and the join back to it is an equi-join whose skewed keys AQE splits.
     No window over the key is used, since a window would put a hot key on a single task.
     """
-    if "year" not in df.columns or "month" not in df.columns:
-        df = with_period(df)
-    # Whole-row equality over 56 columns, with the 51 measures packed into one array key: a 56-column
-    # grouping key makes generated code too large for the JIT, an array key keeps it compact.
-    packed = df.select("zip5", "zip9_code", "year", "month", "received_at",
-                       F.array(*[F.col(c) for c in schemas.MEASURES]).alias("_m")).dropDuplicates()
-    rows = packed.select("zip5", "zip9_code", *[F.col("_m")[i].alias(c) for i, c in enumerate(schemas.MEASURES)],
-                         "year", "month", "received_at")
+    rows = _distinct_rows(df)
     keyed = rows.where(F.col("zip9_code").isNotNull())
-    if keep not in ("latest", "earliest"):
-        raise ValueError("keep must be 'latest' or 'earliest'")
-    pick = F.max if keep == "latest" else F.min
     latest = (keyed.groupBy("year", "month", "zip9_code")
-              .agg(pick("received_at").alias("latest_at")))
+              .agg(F.max("received_at").alias("latest_at")))
     # An inner join with the one-row-per-key latest table (it cannot multiply rows).  Unlike a semi-join,
     # Catalyst does not push it below the de-duplication, so only de-duplicated rows are shuffled for it.
     current = keyed.alias("r").join(

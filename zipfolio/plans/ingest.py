@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +75,8 @@ def write_reports(spark: SparkSession, store: st.Store, periods: Sequence[tuple[
         stored_rows = {(r["year"], r["month"]): r["n"] for r in
                        stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()}
     report = zip_report(stored, ["year", "month"])
-    (report.repartition("year", "month")
-     .sortWithinPartitions("year", "month", F.col("zip5").asc_nulls_first(), F.col("state").asc_nulls_first())
+    order = [F.col("year"), F.col("month"), F.col("zip5").asc_nulls_first(), F.col("state").asc_nulls_first()]
+    (report.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**st.CSV_OPTIONS)
      .partitionBy("year", "month").csv(store.reports))
     # A month whose rows all failed the demographic join stores no rows; still give it an empty report.
@@ -143,7 +144,7 @@ def backfill_rows(rows, demographics: DataFrame, geography: DataFrame, store: st
 def _write_months_with_retry(rows_for: Callable[[list[int]], DataFrame], demographics: DataFrame,
                              geography: DataFrame, store: st.Store, year: int, to_write: list[int], mode: str,
                              status: dict[int, str]) -> list[int]:
-    """Write all months in one job; if it fails, write them one by one and mark the ones that fail.
+    """Write all months in one job; if it fails, write them one by one, mark the ones that fail and store the reason.
     Overwrites (and first writes) use dynamic partition overwrite, so a retried month replaces whatever a
     failed attempt left instead of adding to it."""
     if not to_write:
@@ -170,9 +171,10 @@ def _write_months_with_retry(rows_for: Callable[[list[int]], DataFrame], demogra
         for m in to_write:
             status[m] = "written"
         return list(to_write)
-    except Exception:
+    except Exception as e:
         if len(to_write) == 1:
             status[to_write[0]] = "failed"
+            st.log_failed(spark, store, year, to_write[0], str(e))
             return []
     done = []
     for m in to_write:
@@ -180,8 +182,9 @@ def _write_months_with_retry(rows_for: Callable[[list[int]], DataFrame], demogra
             write([m])
             status[m] = "written"
             done.append(m)
-        except Exception:
+        except Exception as e:
             status[m] = "failed"
+            st.log_failed(spark, store, year, m, str(e))
     return done
 
 
@@ -398,13 +401,16 @@ WHERE month IS NOT NULL"""
 
 def backfill_csv(spark: SparkSession, input_dir: str, demographics: DataFrame, geography: DataFrame,
                  store_root: str, year: int, months: Sequence[int] = tuple(range(1, 13)),
-                 mode: str = "errorifexists", csv_mode: str = "FAILFAST") -> DataFrame:
+                 mode: str = "errorifexists", csv_mode: str = "FAILFAST", test_rows: int | None = None) -> DataFrame:
     """Load monthly credit CSV deliveries (``zip9_coded_YYYYMM_pv.csv`` under ``input_dir``) into a store.
 
     The files of all requested months are read through one scan and loaded in one plan; a month without
     a file is ``missing``.  With ``csv_mode="FAILFAST"`` a malformed file fails the combined plan, the
     months are then retried one by one, and only the month with the bad file ends ``failed``.  A file's
-    rows are one delivery, received when the file landed.
+    rows are one delivery, so all of them are current and only identical rows are merged.
+
+    ``test_rows`` makes it a test run: only that many rows of each month, with the smallest zip9 codes, are
+    loaded.  Give it a ``store_root`` of its own.
     """
     from zipfolio.sources.csv_files import existing_paths, period_files, read_credit_csv
 
@@ -417,6 +423,12 @@ def backfill_csv(spark: SparkSession, input_dir: str, demographics: DataFrame, g
 
     def rows_for(ms: list[int]) -> DataFrame:
         chosen = [by_month[m] for m in ms if m in by_month]
-        return dedup_snapshots(read_credit_csv(spark, chosen, csv_mode))
+        # A delivery in several part files has several landing times; they say nothing about versions.
+        one_delivery = read_credit_csv(spark, chosen, csv_mode).withColumn("received_at", F.expr("timestamp_ntz'1970-01-01'"))
+        current = dedup_snapshots(one_delivery)
+        if test_rows is None:
+            return current
+        return reduce(DataFrame.unionByName, [sample_smallest_keys(current.where(F.col("month") == m), test_rows)
+                                              for m in ms if m in by_month])
 
     return backfill_rows(rows_for, demographics, geography, st.Store(store_root), year, wanted, mode, present)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zipfolio import schemas
 from zipfolio.operators import report as rep
-from zipfolio.operators.enrich import pack_measures
+from zipfolio.operators.enrich import pack_measures, transform_credit
+from zipfolio.operators.snapshots import first_and_current_versions, with_period
 from zipfolio.plans.inputs import processed_as_delivered, processed_current
+from zipfolio.sources.tables import read_credit_snapshots, read_demographics, read_zip_geography
 from zipfolio.plans import sql_parts as q
 
 
@@ -66,49 +70,37 @@ def restated_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per period and (zip5, state): the report figures built from each area's first delivery against
     those of the current versions, for the groups where restatements moved a figure.  Columns: year,
     month, zip5, state, then the first and current weighted bankcard limit and its change, and the first
-    and current person total, homebuyer total and area count.  A group present on one side only has nulls
-    on the other.  Whether a group moved is decided on exact figures (counts, integer totals, and the
+    and current person total, homebuyer total and area count.  A group without rows on one side has nulls
+    there.  Whether a group moved is decided on exact figures (counts, integer totals, and the
     limit-times-persons sum in decimal), so floating-point summation order never marks a group as moved.
-    Both sides are small (one row per ZIP and month); the work is in building them."""
-    from zipfolio.functions.numeric import weighted_average
-    from zipfolio.operators.enrich import transform_credit
-    from zipfolio.operators.snapshots import dedup_snapshots
-    from zipfolio.sources.tables import read_credit_snapshots, read_demographics, read_zip_geography
-
-    demo, geo = read_demographics(spark, tables_dir), read_zip_geography(spark, tables_dir)
-    credit = read_credit_snapshots(spark, tables_dir)
+    Both versions go through the transformation together and are summed apart by their marks."""
+    credit = with_period(read_credit_snapshots(spark, tables_dir)).where(F.col("month").isNotNull())
+    versions = first_and_current_versions(credit).drop("received_at")
+    rows = transform_credit(versions, read_demographics(spark, tables_dir), read_zip_geography(spark, tables_dir))
+
+    def figures(mark: str, tag: str) -> list[Column]:
+        def total(value: Column) -> Column:
+            return F.sum(F.when(F.col(mark), value))
+
+        limit, persons = F.col("bankcard_limit"), F.col("person_count")
+        return [F.round(F.try_divide(total(limit * persons), total(persons)), 3).alias(f"bankcard_limit_avg_{tag}"),
+                total(limit.cast("decimal(38,6)") * persons).alias(f"limit_weighted_{tag}"),
+                total(persons).cast("bigint").alias(f"person_count_total_{tag}"),
+                total(F.col("homebuyers")).cast("bigint").alias(f"homebuyers_total_{tag}"),
+                total(F.lit(1)).cast("bigint").alias(f"zip9_code_count_{tag}")]
+
     keys = ["year", "month", "zip5", "state"]
-    exact = ["limit_weighted", "person_count_total", "homebuyers_total", "zip9_code_count"]
-
-    def figures(keep: str, tag: str) -> DataFrame:
-        rows = dedup_snapshots(credit, keep).select(*schemas.SNAPSHOT_COLUMNS, "year", "month")
-        g = transform_credit(rows, demo, geo).groupBy(*keys).agg(
-            weighted_average("bankcard_limit", "person_count").alias("bankcard_limit_avg"),
-            F.sum(F.col("bankcard_limit").cast("decimal(38,6)") * F.col("person_count")).alias("limit_weighted"),
-            F.sum("person_count").cast("bigint").alias("person_count_total"),
-            F.sum("homebuyers").cast("bigint").alias("homebuyers_total"),
-            F.count(F.lit(1)).alias("zip9_code_count"))
-        return g.select(*[F.col(c).alias(f"{c}_{tag}") for c in g.columns])
-
-    first, now = figures("earliest", "first"), figures("latest", "current")
-    cond = None
-    for k in keys:
-        c = F.col(f"{k}_first").eqNullSafe(F.col(f"{k}_current"))
-        cond = c if cond is None else cond & c
-    j = first.join(now, cond, "full_outer")
-    moved = None
-    for c in exact:
-        d = ~F.col(f"{c}_first").eqNullSafe(F.col(f"{c}_current"))
-        moved = d if moved is None else moved | d
-    present_first = F.col("zip9_code_count_first").isNotNull()
-    return j.where(moved).select(
-        *[F.when(present_first, F.col(f"{k}_first")).otherwise(F.col(f"{k}_current")).alias(k) for k in keys],
-        "bankcard_limit_avg_first", "bankcard_limit_avg_current",
+    sums = rows.groupBy(*keys).agg(*figures("is_first", "first"), *figures("is_current", "current"))
+    exact = ("limit_weighted", "person_count_total", "homebuyers_total", "zip9_code_count")
+    moved = reduce(or_, [~F.col(f"{c}_first").eqNullSafe(F.col(f"{c}_current")) for c in exact])
+    return sums.where(moved).select(
+        *keys, "bankcard_limit_avg_first", "bankcard_limit_avg_current",
         (F.col("bankcard_limit_avg_current") - F.col("bankcard_limit_avg_first")).alias("bankcard_limit_avg_change"),
         "person_count_total_first", "person_count_total_current",
         "homebuyers_total_first", "homebuyers_total_current",
         "zip9_code_count_first", "zip9_code_count_current")
 
+
 # DuckDB SQL over the source tables stating what the jobs above return (used by the tests).
 TRANSFORM_MONTH_SQL = q.packed(q.APRIL)
 
@@ -132,7 +124,7 @@ SELECT CASE WHEN d > 0 THEN 'left_only' ELSE 'right_only' END AS side, CAST(abs(
 RESTATED_REPORT_CHANGES_SQL = f"""WITH f AS (SELECT year, month, zip5, state, {q.wavg('bankcard_limit')} AS bankcard_limit_avg,
   sum(CAST(bankcard_limit AS DECIMAL(38,6)) * person_count) AS lw, CAST(sum(person_count) AS BIGINT) AS person_count_total,
   CAST(sum(homebuyers) AS BIGINT) AS homebuyers_total, count(*) AS zip9_code_count
-  FROM {q.processed(q.current(pick="min"), "year, month")} GROUP BY year, month, zip5, state),
+  FROM {q.processed(q.current("month IS NOT NULL", "min"), "year, month")} GROUP BY year, month, zip5, state),
 c AS (SELECT year, month, zip5, state, {q.wavg('bankcard_limit')} AS bankcard_limit_avg,
   sum(CAST(bankcard_limit AS DECIMAL(38,6)) * person_count) AS lw, CAST(sum(person_count) AS BIGINT) AS person_count_total,
   CAST(sum(homebuyers) AS BIGINT) AS homebuyers_total, count(*) AS zip9_code_count

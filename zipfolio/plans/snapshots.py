@@ -12,6 +12,7 @@ from zipfolio.operators import audits, enrich, explore, keys
 from zipfolio.operators.snapshots import dedup_snapshots as dedup
 from zipfolio.operators.snapshots import for_period, scan_periods as periods_of, validate_snapshots, with_period
 from zipfolio.plans.inputs import current_rows, delivered_rows
+from zipfolio.sources.store import shared_work_dir
 from zipfolio.sources.tables import (read_credit_snapshots, read_demographics, read_zip_geography)
 from zipfolio.plans import sql_parts as q
 
@@ -21,9 +22,13 @@ def scan_credit_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_snapshots(read_credit_snapshots(spark, tables_dir))
 
 
-def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rejected rows only, with their reasons."""
-    return scan_credit_snapshots(spark, tables_dir).where(F.col("reject_reason").isNotNull())
+def quarantine_snapshots(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the rejected rows with their period and reason, one folder for each reason, and return what is stored.
+    ``folder`` must not exist yet; by default it is a new one in the session's checkpoint folder."""
+    folder = folder or shared_work_dir(spark, "quarantine")
+    rejected = scan_credit_snapshots(spark, tables_dir).where(F.col("reject_reason").isNotNull())
+    rejected.write.partitionBy("reject_reason").parquet(folder)
+    return spark.read.schema(rejected.schema).parquet(folder)
 
 
 def dedup_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,27 +154,26 @@ def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per period: deliveries, rows, areas, areas restated by a later delivery, rows delivered after the
     period's first delivery, and the days between its first and last delivery.
 
-    Per-area versions come from a grouped distinct over (period, zip9_code, received_at); rows after the
-    first delivery are counted against the period's first delivery time, a one-row-per-period table joined
-    back by broadcast.  No window runs over a whole period.
+    Rows are counted per delivery first; everything but the areas follows from these few counts.  Per-area versions
+    come from a grouped distinct over (period, zip9_code, received_at).
     """
     rows = with_period(read_credit_snapshots(spark, tables_dir)).where(F.col("month").isNotNull())
-    periods = rows.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("received_at").alias("n_deliveries"),
-        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+    deliveries = rows.groupBy("year", "month", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    dated = F.sum(F.when(F.col("received_at").isNotNull(), F.col("n")))
+    periods = deliveries.groupBy("year", "month").agg(
+        F.sum("n").alias("n_rows"), F.count("received_at").alias("n_deliveries"),
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"),
+        F.coalesce(dated - F.min_by("n", "received_at"), F.lit(0)).alias("n_late_rows"))
     versions = (rows.where(F.col("zip9_code").isNotNull()).select("year", "month", "zip9_code", "received_at")
                 .distinct().groupBy("year", "month", "zip9_code").agg(F.count(F.lit(1)).alias("n_versions"))
                 .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_areas"),
                                               F.count_if(F.col("n_versions") > 1).alias("n_restated_areas")))
-    first = F.broadcast(periods.select("year", "month", "first_at"))  # one row per period
-    late = (rows.join(first, ["year", "month"]).where(F.col("received_at") > F.col("first_at"))
-            .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_late_rows")))
     # Wall-clock difference of the two timestamp_ntz values, independent of the session time zone.
     lag = F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("last_at")) / 86_400e6
-    return (periods.join(versions, ["year", "month"], "left").join(late, ["year", "month"], "left")
+    return (periods.join(versions, ["year", "month"], "left")
             .select("year", "month", "n_deliveries", "n_rows", F.coalesce("n_areas", F.lit(0)).alias("n_areas"),
                     F.coalesce("n_restated_areas", F.lit(0)).alias("n_restated_areas"),
-                    F.coalesce("n_late_rows", F.lit(0)).alias("n_late_rows"), lag.alias("max_lag_days")))
+                    "n_late_rows", lag.alias("max_lag_days")))
 
 
 # DuckDB SQL over the source tables stating what the jobs above return (used by the tests).
@@ -244,6 +248,8 @@ count(*) FILTER (WHERE zip9_code IS NULL OR zip9_code NOT IN (SELECT zip9_code F
    (SELECT zip9_code FROM r r2 WHERE r2.year = r.year AND r2.month = r.month AND r2.zip9_code IS NOT NULL)) AS n_unused_listings
 FROM r GROUP BY year, month"""
 
+QUARANTINE_SNAPSHOTS_SQL = f"SELECT * FROM ({SCAN_CREDIT_SNAPSHOTS_SQL}) WHERE reject_reason IS NOT NULL"
+
 QUARANTINE_SUMMARY_SQL = f"""SELECT year, month, reject_reason, count(*) AS n_rows FROM ({SCAN_CREDIT_SNAPSHOTS_SQL})
 WHERE reject_reason IS NOT NULL GROUP BY ALL"""
 

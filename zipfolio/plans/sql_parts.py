@@ -114,7 +114,7 @@ def report(src: str, keys: str = "zip5, state") -> str:
 REPORT_COLS = ", ".join(schemas.REPORT_COLUMNS)
 APRIL = processed(delivered(2019, 4))
 APRIL_REPORT = report(APRIL)
-ALL_CURRENT = processed(current(), "year, month")
+ALL_CURRENT = processed(current("month IS NOT NULL"), "year, month")
 MULTI_REPORT = report(ALL_CURRENT, "year, month, zip5, state")
 REGION = "(SELECT DISTINCT zip5 FROM region_zips WHERE zip5 IS NOT NULL)"
 

@@ -6,6 +6,7 @@ Layout under one root::
     processed/year=2019/month=4/part-*.parquet   63 processed columns, in order
     reports/year=2019/month=4/part-*.csv         the month's report, header line, sorted by zip5
     ingest_log/part-*.parquet                    one row per completed month write
+    ingest_failures/part-*.parquet               one row per month that failed to load, with the reason
 
 Save modes act on one month: the writer targets the month's own directory, so ``overwrite`` replaces that
 month only and ``errorifexists`` / ``ignore`` look at that month only.  Multi-month writes use dynamic
@@ -42,6 +43,12 @@ LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("finished_at", T.TimestampNTZType()),
 ])
+FAILURE_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("failed_at", T.TimestampNTZType()),
+])
 
 
 def normalise_mode(mode: str) -> str:
@@ -92,6 +99,10 @@ class Store:
     def log(self) -> str:
         return f"{self.root.rstrip('/')}/ingest_log"
 
+    @property
+    def failures(self) -> str:
+        return f"{self.root.rstrip('/')}/ingest_failures"
+
     def month_dir(self, year: int, month: int) -> str:
         return f"{self.processed}/year={int(year)}/month={int(month)}"
 
@@ -178,6 +189,19 @@ def log_completed(spark: SparkSession, store: Store, rows: list[tuple[int, int,
     df.withColumn("finished_at", F.localtimestamp()).write.mode("append").parquet(store.log)
 
 
+def log_failed(spark: SparkSession, store: Store, year: int, month: int, reason: str) -> None:
+    """Record why a month could not be loaded."""
+    df = spark.createDataFrame([(int(year), int(month), reason)], "year int, month int, reason string")
+    df.withColumn("failed_at", F.localtimestamp()).write.mode("append").parquet(store.failures)
+
+
+def read_failures(spark: SparkSession, store: Store) -> DataFrame:
+    """Every failed load: year, month, reason and when it failed."""
+    if not _path_exists(spark, store.failures, FAILURE_SCHEMA):
+        return spark.createDataFrame([], FAILURE_SCHEMA)
+    return spark.read.schema(FAILURE_SCHEMA).parquet(store.failures)
+
+
 def read_log(spark: SparkSession, store: Store) -> DataFrame:
     """Latest completion record per month."""
     if not _path_exists(spark, store.log, LOG_SCHEMA):
@@ -191,12 +215,12 @@ def read_log(spark: SparkSession, store: Store) -> DataFrame:
 # ----------------------------------------------------------------------------------------------- reports
 
 def write_report_csv(report: DataFrame, store: Store, year: int, month: int) -> None:
-    """Write a month's report as one CSV file with a header, sorted by zip5 (then state), replacing any
-    earlier report of that month.  A report holds one row per ZIP code and state, so it is small enough
-    for one file whatever the size of the credit data."""
+    """Write a month's report as CSV with a header, sorted by zip5 (then state), replacing any earlier report of that
+    month.  A report of usual size is one file; adaptive execution keeps a very large one in several, each with
+    the ZIP codes that follow those of the file before."""
+    order = [F.col("zip5").asc_nulls_first(), F.col("state").asc_nulls_first()]
     (report.select(*schemas.REPORT_COLUMNS)
-     .repartition(1)
-     .sortWithinPartitions(F.col("zip5").asc_nulls_first(), F.col("state").asc_nulls_first())
+     .repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").options(**CSV_OPTIONS)
      .csv(store.report_dir(year, month)))
 
