@@ -105,7 +105,9 @@ def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_perc
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their failing lines, in the columns of ``docs``; n_chars follows the text."""
     had = docs.columns
-    kept = judge_documents(docs.withColumnRenamed("quality", "_quality_before")).where("quality.kept")
+    judged = judge_documents(docs.withColumnRenamed("quality", "_quality_before"))
+    # Spark would move a plain filter below the judgement and judge every text twice; it leaves one on exploded rows.
+    kept = judged.withColumn("quality", F.explode(F.array("quality"))).where("quality.kept")
     kept = kept.withColumn("text", F.col("quality.clean_text")).drop("quality")
     kept = kept.withColumnRenamed("_quality_before", "quality")
     return (kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in had
