@@ -152,10 +152,11 @@ def identify(text: Column, model: LanguageModel) -> Column:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document.  A quarter of the documents is held out from training, by a checksum
-    of the id.  ``rejected`` marks texts that cost more bits than nearly all training texts of that language."""
+    of the id; documents without an id are not.  ``rejected`` marks texts that cost more bits than nearly all
+    training texts of that language."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
-    model = train_model(docs.where(~F.coalesce("held_out", F.lit(False))))
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False)))
+    model = train_model(docs.where("not held_out"))
     guessed = materialise(docs.select("doc_id", "held_out", "lang", identify(F.col("text"), model).alias("guess")))
     limits = (guessed.where("not held_out and lang = guess.lang").groupBy(F.col("lang").alias("of_lang"))
               .agg(F.percentile_approx("guess.bits", ACCEPTED).alias("most_bits")))
