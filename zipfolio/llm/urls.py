@@ -89,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     last = F.concat(F.expr("left(key, length(key) - 1)"), F.lit("/"))
     spread = starts.withColumn("part", F.explode(F.sequence(range_of("key"), range_of(last))))
     events = dealt.withColumn("is_page", F.lit(True)).unionByName(spread.withColumn("is_page", F.lit(False)), True)
-    return (events.repartition(n, "part").sortWithinPartitions("part", "key", "is_page")
+    return (events.repartitionById(n, "part").sortWithinPartitions("part", "key", "is_page")
             .select("part", "key", "is_page", F.col("page_id").cast("long"), "host", "path", "rule", "verdict")
             .mapInArrow(lambda batches: _sweep(batches, default),
                         "page_id bigint, host string, path string, rule string, verdict string"))
