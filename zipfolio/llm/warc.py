@@ -8,6 +8,7 @@ read through Spark, on whatever storage the session's checkpoint folder uses.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime
@@ -59,8 +60,8 @@ def _record(page: Column, first: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write one record for every row of ``pages`` (page_id, url, html, and captured_at where known) to archives of
-    about ``ARCHIVE_BYTES`` in ``folder``.
+    """Write one record for every row of ``pages`` (page_id, url, html, and captured_at where known) to gzipped
+    archives of about ``ARCHIVE_BYTES`` (unpacked) in ``folder``.
 
     Of equal payloads of at least ``LEAST_SHARED_BYTES``, the capture with the smallest page_id holds the payload
     and the others refer to it.  A null html is an empty payload, a null url an empty one.
@@ -70,14 +71,16 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     page = pages.select("page_id", "url", payload.alias("payload"), F.octet_length(payload).cast("long").alias("bytes"),
                         F.sha2(payload, 256).alias("digest"), F.coalesce(when, F.lit(EPOCH)).alias("captured"),
                         url_key(F.col("url")).alias("url_key"))
-    sizes = materialise(page.groupBy("digest", "bytes").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")))
-    total = sizes.agg(F.sum(F.col("bytes") * F.col("n"))).first()[0] or 0
-    shared = sizes.where(f"n > 1 and bytes >= {LEAST_SHARED_BYTES}").select("digest", "first_id")
-    linked = page.join(shared, "digest", "left")
-    first = F.when(F.col("page_id") != F.col("first_id"), F.col("first_id"))
-    (linked.select("url_key", "captured", "page_id", _record({c: F.col(c) for c in page.columns}, first).alias("value"))
-     .repartition(int(total // ARCHIVE_BYTES) + 1, "page_id").sortWithinPartitions("url_key", "captured", "page_id")
-     .select("value").write.option("lineSep", "\n").text(folder))
+    marks = materialise(page.select("page_id", "digest", "bytes"))
+    archives = int((marks.agg(F.sum("bytes")).first()[0] or 0) // ARCHIVE_BYTES) + 1
+    stored = (marks.where(f"bytes >= {LEAST_SHARED_BYTES}").groupBy("digest")
+              .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    revisits = marks.join(stored, "digest").where("page_id <> first_id").select("page_id", "digest", "first_id").distinct()
+    # Payloads are shuffled once: the join finds them dealt to their archives already.
+    linked = page.repartition(archives, "page_id", "digest").join(revisits, ["page_id", "digest"], "left")
+    (linked.select("url_key", "captured", "page_id", _record({c: F.col(c) for c in page.columns}, F.col("first_id")).alias("value"))
+     .sortWithinPartitions("url_key", "captured", "page_id")
+     .select("value").write.option("lineSep", "\n").option("compression", "gzip").text(folder))
 
 
 def _records(archive: str, content: bytes) -> Iterator[tuple]:
@@ -105,11 +108,11 @@ def _index_batch(rows: list[tuple]) -> pa.RecordBatch:
 def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
-            yield _index_batch(list(_records(path.as_py(), content.as_py())))
+            yield _index_batch(list(_records(path.as_py(), gzip.decompress(content.as_py()))))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One index row for each record of the archives in ``folder``, archive by archive."""
+    """One index row for each record of the archives in ``folder``, archive by archive.  Offsets count unpacked bytes."""
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     return files.mapInArrow(_read_archives, INDEX_DDL)
 
