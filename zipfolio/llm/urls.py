@@ -20,7 +20,7 @@ from zipfolio.llm.texts import read_table
 # (host, path, verdict): a rule holds for its host and all subdomains, for paths that start with its path.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 DEFAULT_VERDICT = "allow"
-# Keys sampled to place the range borders.  Borders only spread the work; results do not depend on them.
+# About how many keys are sampled to place the range borders.  Borders only spread the work; results do not depend on them.
 BORDER_SAMPLE = 10_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -76,7 +76,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     keyed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                          F.xxhash64("page_id", "url").alias("draw"))
     keyed = keyed.withColumn("key", host_key(F.col("host"))).withColumn("place", F.concat("key", F.lit("\0"), F.hex("draw")))
-    sample = sorted(r[0] for r in keyed.orderBy("draw").limit(BORDER_SAMPLE).select("place").collect())
+    # The choice must not depend on the order of ``draw``, or it would miss most of a frequent host's places.
+    chosen = F.pmod(F.xxhash64("draw", F.lit("border")), F.lit(max(pages.count(), 1))) < BORDER_SAMPLE
+    sample = sorted(r[0] for r in keyed.where(chosen).select("place").collect())
     borders = np.array([sample[len(sample) * k // n] for k in range(1, n)] if sample else [], dtype=object)
 
     @F.arrow_udf("int")
