@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck, rows_of_spark
 from zipfolio import schemas
+from zipfolio.operators.enrich import pack_measures
+from zipfolio.operators.snapshots import dedup_snapshots, for_period
 from zipfolio.plans import ingest, monthly
+from zipfolio.plans.inputs import current_rows
 from zipfolio.plans.sql_parts import ALL_CURRENT
 from zipfolio.sources import store as st
+from zipfolio.sources.tables import read_credit_snapshots, read_demographics, read_zip_geography
 
 
 @pytest.fixture(scope="module")
@@ -174,3 +178,33 @@ def test_sample_does_not_depend_on_file_splits(spark, data_root):
         samples.append(sorted(map(str, sample_snapshots(spark, f"{data_root}/sf0.01", 0.05).collect())))
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert samples[0] == samples[1] and samples[0]
+
+
+def test_merging_restatements_twice_changes_one_month_once(spark, data_root, tmp_path):
+    tables, store = f"{data_root}/sf0.001", st.Store(str(tmp_path / "store"))
+    demo, geo = read_demographics(spark, tables), read_zip_geography(spark, tables)
+    april = for_period(read_credit_snapshots(spark, tables), 2019, 4)
+    first_at = april.select(F.min("received_at").cast("string")).first()[0]
+    is_first = F.col("received_at") == F.lit(first_at).cast("timestamp_ntz")
+    ingest.ingest_month_rows(dedup_snapshots(april.where(is_first)), demo, geo, store, 2019, 4)
+    ingest.ingest_month(spark, tables, 2019, 5, "errorifexists", store.root)
+    may = {f.name for f in (tmp_path / "store/processed/year=2019/month=5").iterdir()}
+    for _ in range(2):
+        ingest.merge_restatements(store, 2019, 4, april.where(~is_first), demo, geo)
+        stored = pack_measures(st.read_processed_month(spark, store, 2019, 4))
+        assert_same_rows(rows_of_spark(stored), duck(tables).sql(ingest.READ_PROCESSED_MONTH_SQL).fetchall())
+        report = st.read_report_csv(spark, store, 2019, 4).select(*schemas.REPORT_COLUMNS)
+        assert_same_rows(rows_of_spark(report), duck(tables).sql(ingest.INGEST_MONTH_SQL).fetchall())
+    assert {f.name for f in (tmp_path / "store/processed/year=2019/month=5").iterdir()} == may
+    # The merge recorded the month as complete, so a resumed backfill leaves it alone.
+    resumed = ingest.resume_rows(current_rows(spark, tables, 2019), demo, geo, store, 2019, (4, 5)).collect()
+    assert {(r["month"], r["status"]) for r in resumed} == {(4, "already_done"), (5, "already_done")}
+
+
+def test_a_month_is_written_in_the_files_asked_for(spark, data_root, tmp_path):
+    tables, root = f"{data_root}/sf0.001", tmp_path / "store"
+    rows = current_rows(spark, tables, 2019).where("month = 4")
+    ingest.ingest_month_rows(rows, read_demographics(spark, tables), read_zip_geography(spark, tables), st.Store(str(root)), 2019, 4,
+                             num_files=3)
+    assert len(list((root / "processed").glob("year=2019/month=4/*.parquet"))) == 3
+    assert [p.name for p in (root / "processed").glob("*/month=*")] == ["month=4"]
