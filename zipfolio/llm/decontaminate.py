@@ -226,4 +226,5 @@ def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row for every benchmark passage found in a document."""
     marked = mark_leaks(read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
-    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    # A plain explode would make Spark filter out empty arrays first and search every text a second time for that.
+    return marked.select("doc_id", F.explode_outer("leaks").alias("leak")).where("leak is not null").select("doc_id", "leak.*")
