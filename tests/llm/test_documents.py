@@ -144,6 +144,30 @@ def test_leaks_are_found_up_to_the_edit_budget():
         assert not found[0] or found[0][0][3] == edits
 
 
+def test_quoted_parts_of_items_are_found():
+    rng = random.Random(11)
+    size = decontaminate.PASSAGE
+    for _ in range(150):
+        item = "".join(rng.choices("abcdefghij", k=rng.randint(60, 400)))
+        bench = decontaminate.index_items([(7, item)], passage=size)
+        start = rng.randint(0, len(item) - size)
+        quote = item[start:start + rng.choice([size - 12, size, rng.randint(size, len(item))])]
+        before, after = "".join(rng.choices("uvwxy", k=30)), "".join(rng.choices("uvwxy", k=rng.randint(0, 30)))
+        found = decontaminate._search([before + quote + after], bench)[0]
+        assert found == ([(7, 30, 30 + len(quote), 0)] if len(quote) >= size else [])
+        # One edit in 16 characters leaves every passage within its budget.
+        changed = "".join("z" if k % 16 == 8 else c for k, c in enumerate(quote))
+        assert bool(decontaminate._search([before + changed + after], bench)[0]) == (len(quote) >= size)
+
+
+def test_documents_that_quote_a_part_of_an_item_are_dropped(spark):
+    # The question and its answers are made up for the test.
+    question = "Which of the two rivers that meet below the old mill carries more water in a dry summer?"
+    benchmark = spark.createDataFrame([(1, question + "\nA) The northern one\nB) The southern one\nC) Both the same\nD) Neither")], "item_id bigint, text string")
+    docs = documents(spark, ["Quiz night. " + question + " Answers on Monday.", "Which of the two rivers is it?", None])
+    assert [r.doc_id for r in decontaminate.drop_leaking_documents(docs, benchmark).collect()] == [1, None]
+
+
 def test_strict_formats_match_plain_expressions():
     rng = random.Random(10)
     parts = ["1", "255", "256.1", ".", "@", "a", "b.c", "-", " ", "+", "(", "x@y.z", "é", "4111 1111 1111 1111", "+1 (222) 333-4444"]

@@ -1,9 +1,10 @@
-"""Benchmark decontamination: documents that hold a benchmark passage, up to a few edits.
+"""Benchmark decontamination: documents that hold a benchmark item or a passage of one, up to a few edits.
 
-Letters and digits count, in lower case; blanks and punctuation do not.  By the q-gram lemma, a passage of m
-characters with at most e edits shares at least m + 1 - q (e + 1) of its q-grams with the benchmark item, all within
-e diagonals of one another.  Shared q-grams are counted in overlapping bands of diagonals; bands that reach
-the bound are verified by an alignment that stays within the band.
+Letters and digits count, in lower case; blanks and punctuation do not.  A passage is any run of ``PASSAGE`` such
+characters of an item, so a quoted part is found wherever it begins and whatever is left out around it.  By the q-gram
+lemma, m characters with at most e edits share at least m + 1 - q (e + 1) of their q-grams with the benchmark
+item, all within e diagonals of one another.  Shared q-grams are counted in overlapping bands of diagonals; bands that
+reach the bound are verified by an alignment that stays within the band.  Overlapping passages count as one find.
 """
 
 from __future__ import annotations
@@ -21,12 +22,18 @@ from zipfolio.llm.texts import read_table
 
 GRAM = 10
 EDIT_SHARE = 0.08
+# Characters of an item that are enough for a leak, about ten words.  One more would allow a fourth edit, and then a single
+# shared q-gram could no longer be told from chance.
+PASSAGE = 49
 # Benchmark characters searched for at once.  A larger benchmark is searched block by block over all documents.
 BLOCK_CHARS = 2_000_000
 TABLE_BITS = 22
 LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 FAR = 1 << 30
 ALIGNED_TOGETHER = 200
+PASSAGES_TOGETHER = 5000
+# Scores of a matching character and of an edit; their ratio is the edit share.
+GAIN, LOSS = 2, 25
 
 
 @lru_cache(maxsize=1)
@@ -73,15 +80,27 @@ class Benchmark:
     gram_at: np.ndarray
     present: np.ndarray
     q: int
+    passage: int | None
+    passage_edits: int
+    passage_bound: int
 
 
-def index_items(rows: list[tuple[int, str | None]], q: int = GRAM, edit_share: float = EDIT_SHARE) -> Benchmark:
-    """An item's edit budget is a share of its length, and no more than leaves one shared q-gram certain.  Items with
-    fewer than q characters that count hold nothing to search for."""
+def _budget(sizes: np.ndarray, q: int, edit_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Allowed edits, and the q-grams shared within them at least."""
+    edits = np.minimum((sizes * edit_share).astype(np.int64), sizes // q - 1)
+    return edits, sizes + 1 - q * (edits + 1)
+
+
+def index_items(rows: list[tuple[int, str | None]], q: int = GRAM, edit_share: float = EDIT_SHARE,
+                passage: int | None = None) -> Benchmark:
+    """The edit budget is a share of the length, and no more than leaves one shared q-gram certain.  Items with
+    fewer than q characters that count hold nothing to search for.  ``passage``: so many characters of a longer item are
+    searched for too; without it, whole items only."""
     folded = [(i, _fold(t or "")[0]) for i, t in rows]
     folded = [(i, t) for i, t in folded if len(t) >= q]
     sizes = np.array([len(t) for _, t in folded], np.int64)
-    edits = np.minimum((sizes * edit_share).astype(np.int64), sizes // q - 1)
+    edits, bounds = _budget(sizes, q, edit_share)
+    passage_edits, passage_bound = _budget(np.array([passage or q]), q, edit_share)
     hashes = [_gram_hashes(t, q) for _, t in folded]
     grams = np.concatenate([*hashes, np.zeros(0, np.uint32)])
     item = np.repeat(np.arange(len(folded)), [len(h) for h in hashes])
@@ -89,8 +108,8 @@ def index_items(rows: list[tuple[int, str | None]], q: int = GRAM, edit_share: f
     order = np.argsort(grams, kind="stable")
     present = np.zeros(2 ** TABLE_BITS, bool)
     present[grams >> (32 - TABLE_BITS)] = True
-    return Benchmark([i for i, _ in folded], [t for _, t in folded], sizes, edits, sizes + 1 - q * (edits + 1),
-                     grams[order], item[order], at[order], present, q)
+    return Benchmark([i for i, _ in folded], [t for _, t in folded], sizes, edits, bounds, grams[order], item[order],
+                     at[order], present, q, passage, int(passage_edits[0]), int(passage_bound[0]))
 
 
 def _shared(chars: np.ndarray, bench: Benchmark) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,23 +124,34 @@ def _shared(chars: np.ndarray, bench: Benchmark) -> tuple[np.ndarray, np.ndarray
     return np.repeat(at, n), bench.gram_item[entry], bench.gram_at[entry]
 
 
-def _candidates(chars: np.ndarray, bench: Benchmark) -> Iterator[tuple[int, int, int]]:
-    """(item, first diagonal, number of diagonals) of the bands with enough shared q-grams."""
-    at, item, place = _shared(chars, bench)
-    near = (np.bincount(item, minlength=len(bench.ids)) >= bench.bounds)[item]
-    at, item, place = at[near], item[near], place[near]
+def _bands(shared: tuple[np.ndarray, np.ndarray, np.ndarray], edits: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """(item, first diagonal, number of diagonals, item positions in order) of the bands with enough shared q-grams."""
+    near = (np.bincount(shared[1], minlength=len(bounds)) >= bounds)[shared[1]]
+    at, item, place = (x[near] for x in shared)
     if not at.size:
         return
     # A band covers 2 (e + 1) diagonals and starts every e + 1, so any e + 1 neighbouring diagonals lie in one.
-    band = (at - place + FAR) // (bench.edits[item] + 1)  # shifted: a passage may begin before the text does
+    band = (at - place + FAR) // (edits[item] + 1)  # shifted: a passage may begin before the text does
     found, which, n = np.unique(np.concatenate([item << 40 | band, item << 40 | (band - 1)]), return_inverse=True, return_counts=True)
     item, band = found >> 40, found & ((1 << 40) - 1)
-    full = (n >= bench.bounds[item])[which]
+    full = (n >= bounds[item])[which]
     # An item position counts once for each band, however often its q-gram is there.
-    n = np.bincount(np.unique(np.stack([which[full], np.tile(place, 2)[full]]), axis=1)[0], minlength=len(found))
-    for i, b in zip(item[n >= bench.bounds[item]].tolist(), band[n >= bench.bounds[item]].tolist(), strict=True):
-        width = int(bench.edits[i]) + 1
-        yield i, b * width - FAR, 2 * width
+    places = np.unique(which[full] << 32 | np.tile(place, 2)[full])
+    n = np.bincount(places >> 32, minlength=len(found))
+    end = np.cumsum(n)
+    for k in np.flatnonzero(n >= bounds[item]).tolist():
+        width = int(edits[item[k]]) + 1
+        yield int(item[k]), int(band[k]) * width - FAR, 2 * width, places[end[k] - n[k]:end[k]] & 0xFFFFFFFF
+
+
+def _passage_starts(places: np.ndarray, size: int, bench: Benchmark) -> np.ndarray:
+    """Where the passages begin that hold enough of the shared q-grams at ``places`` of an item."""
+    first, last = places[:len(places) - bench.passage_bound + 1], places[bench.passage_bound - 1:]
+    low, high = np.maximum(last - (bench.passage - bench.q), 0), np.minimum(first, size - bench.passage)
+    begun = np.zeros(size + 1, np.int64)
+    np.add.at(begun, low[low <= high], 1)
+    np.add.at(begun, high[low <= high] + 1, -1)
+    return np.flatnonzero(np.cumsum(begun))
 
 
 def _window(chars: np.ndarray, start: int, length: int) -> np.ndarray:
@@ -132,57 +162,124 @@ def _window(chars: np.ndarray, start: int, length: int) -> np.ndarray:
     return out
 
 
-def _align(windows: list[np.ndarray], item: np.ndarray, width: np.ndarray, bench: Benchmark) -> np.ndarray:
-    """(fewest edits, start, end) of the item within each window, on the diagonals of its band only.  All candidates
-    advance together, one item character at a time; cell d of a row stands for diagonal d of the window."""
-    sizes = bench.sizes[item]
+def _align(windows: list[np.ndarray], parts: list[np.ndarray], width: np.ndarray) -> np.ndarray:
+    """(fewest edits, start, end) of each part of an item within its window, on the diagonals of its band only.  All
+    candidates advance together, one item character at a time; cell d of a row stands for diagonal d of the window."""
+    sizes = np.array([len(p) for p in parts])
     rows, cells = int(sizes.max()), int(width.max())
-    items, text = np.zeros((len(item), rows), np.uint32), np.zeros((len(item), rows + cells), np.uint32)
-    for k, (i, w) in enumerate(zip(item.tolist(), windows, strict=True)):
-        items[k, :sizes[k]] = bench.items[i]
+    items, text = np.zeros((len(parts), rows), np.uint32), np.zeros((len(parts), rows + cells), np.uint32)
+    for k, (p, w) in enumerate(zip(parts, windows, strict=True)):
+        items[k, :len(p)] = p
         text[k, :len(w)] = w
     d = np.arange(cells)
     # A cell holds edits * unit + the diagonal on which the passage began.
     unit = FAR
     outside = np.where(d < width[:, None], 0, FAR * unit)
     slope = d * unit
-    cost, result = d + outside, np.zeros((len(item), 3), np.int64)
+    cost, result = d + outside, np.zeros((len(parts), 3), np.int64)
     for r in range(rows):
         skipped = np.full_like(cost, FAR * unit)
         skipped[:, :-1] = cost[:, 1:] + unit
         cost = np.minimum(cost + (text[:, r:r + cells] != items[:, r:r + 1]) * unit, skipped) + outside
         cost = np.minimum.accumulate(cost - slope, axis=1) + slope  # further characters of the text
-        for k in np.flatnonzero(sizes == r + 1):
-            best = int(cost[k].argmin())
-            result[k] = cost[k, best] // unit, cost[k, best] % unit, best + r + 1
+        ended = np.flatnonzero(sizes == r + 1)
+        if ended.size:
+            best = cost[ended].argmin(1)
+            least = cost[ended, best]
+            result[ended] = np.stack([least // unit, least % unit, best + r + 1], axis=1)
     return result
 
 
+def _quote(window: np.ndarray, part: np.ndarray, width: int) -> tuple[int, int, int]:
+    """(edits, start, end) of the stretch of the window that quotes most of a part of an item, on ``width`` diagonals.
+    A matching character earns GAIN and an edit costs LOSS, so the quote goes on over an edit only for enough text behind it."""
+    unit, cells = 1 << 40, np.arange(width)
+    # A cell holds the score * unit + where the quote began, as row * width + diagonal.
+    slope = cells * LOSS * unit
+    best, end, score = 0, (0, 0), np.zeros(width, np.int64)
+    for r in range(len(part)):
+        score = np.maximum(score, r * width + cells)
+        skipped = np.append(score[1:], 0) - LOSS * unit
+        score = np.maximum(score - (window[r:r + width] != part[r]) * LOSS * unit, skipped) + GAIN * unit
+        score = np.maximum.accumulate(score + slope) - slope
+        d = int(score.argmax())
+        if score[d] // unit > best // unit:
+            best, end = int(score[d]), (r + 1, d)
+    row, d = divmod(best % unit, width)
+    return (GAIN * (end[0] - row) - best // unit) // LOSS, row + d, sum(end)
+
+
+def _quoted_parts(chars: np.ndarray, item: np.ndarray, bands: list[tuple[int, int, np.ndarray]], bench: Benchmark) -> list[tuple[int, int, int]]:
+    """(edits, start, end) in ``chars`` of the parts of an item that its passages in these bands make up."""
+    passages = []
+    for first, width, places in bands:
+        starts = _passage_starts(places, len(item), bench)
+        for k in range(0, len(starts), PASSAGES_TOGETHER):
+            some = starts[k:k + PASSAGES_TOGETHER].tolist()
+            aligned = _align([_window(chars, first + p, bench.passage + width) for p in some],
+                             [item[p:p + bench.passage] for p in some], np.full(len(some), width))
+            passages += [(p, max(first + p + a, 0), min(first + p + b, len(chars)))
+                         for p, (edits, a, b) in zip(some, aligned.tolist(), strict=True) if edits <= bench.passage_edits]
+    # Each part: its passages' first and last place in the item and in the text, and their lowest and highest diagonal.
+    parts: list[list[int]] = []
+    for p, a, b in sorted(passages):
+        part = next((x for x in reversed(parts) if p <= x[1] and x[2] <= a < x[3]), None)
+        if part is None:
+            parts.append([p, p + bench.passage, a, b, a - p, a - p])
+        else:
+            part[1:] = p + bench.passage, part[2], max(part[3], b), min(part[4], a - p), max(part[5], a - p)
+    found = []
+    for p, end, _, _, low, high in parts:
+        first, width = low - bench.passage_edits, high - low + 1 + 2 * bench.passage_edits
+        edits, a, b = _quote(_window(chars, first + p, end - p + width), item[p:end], width)
+        found.append((edits, max(first + p + a, 0), min(first + p + b, len(chars))))
+    return found
+
+
 def _search(texts: Iterator[str | None], bench: Benchmark) -> list[list[tuple[int, int, int, int]]]:
     """(item_id, start, end, edits) of the benchmark passages in each text, in code points; of overlapping finds of an
-    item the one with the fewest edits."""
+    item a whole item comes first, then the longest."""
     found: list[list[tuple[int, int, int, int]]] = []
     waiting: list[tuple] = []
+    partial: list[tuple] = []
+
+    def add(t: int, places: np.ndarray, i: int, a: int, b: int, edits: int) -> None:
+        a, b = int(places[a]), int(places[b - 1]) + 1
+        if not any(x[0] == bench.ids[i] and a < x[2] and x[1] < b for x in found[t]):
+            found[t].append((bench.ids[i], a, b, edits))
 
     def verify() -> None:
         if waiting:
             of, at, first, item, width, windows = zip(*waiting, strict=True)
-            aligned = _align(windows, np.array(item), np.array(width), bench).tolist()
+            aligned = _align(windows, [bench.items[i] for i in item], np.array(width)).tolist()
             for (edits, a, b), i, _, t, places, start in sorted(zip(aligned, item, width, of, at, first, strict=True), key=lambda x: x[:2]):
                 a, b = max(a + start, 0), min(b + start, len(places))
                 if edits <= bench.edits[i] and a < b:
-                    a, b = int(places[a]), int(places[b - 1]) + 1
-                    if not any(x[0] == bench.ids[i] and a < x[2] and x[1] < b for x in found[t]):
-                        found[t].append((bench.ids[i], a, b, edits))
+                    add(t, places, i, a, b, edits)
             waiting.clear()
+        for t, chars, places, i, bands in partial:
+            whole = [np.searchsorted(places, x[1:3]) for x in found[t] if x[0] == bench.ids[i]]
+            # Bands whose shared q-grams all lie in a whole item say nothing new.
+            bands = [b for b in bands if not any(a <= b[2][0] + b[0] + b[1] and b[2][-1] + b[0] < e for a, e in whole)]
+            for edits, a, b in sorted(_quoted_parts(chars, bench.items[i], bands, bench), key=lambda x: (x[1] - x[2], x)):
+                add(t, places, i, a, b, edits)
+        partial.clear()
 
     for t, text in enumerate(texts):
         found.append([])
         chars, at = _fold(text or "")
         if bench.ids and len(chars) >= bench.q:
+            shared = _shared(chars, bench)
             waiting += [(t, at, start, i, width, _window(chars, start, int(bench.sizes[i]) + width))
-                        for i, start, width in _candidates(chars, bench)]
-        if len(waiting) >= ALIGNED_TOGETHER:
+                        for i, start, width, _ in _bands(shared, bench.edits, bench.bounds)]
+            if bench.passage:
+                longer = bench.sizes > bench.passage
+                quoted: dict[int, list] = {}
+                for i, start, width, places in _bands(shared, np.full(len(longer), bench.passage_edits),
+                                                      np.where(longer, bench.passage_bound, FAR)):
+                    quoted.setdefault(i, []).append((start, width, places))
+                partial += [(t, chars, at, i, bands) for i, bands in quoted.items()]
+        if len(waiting) + len(partial) >= ALIGNED_TOGETHER:
             verify()
     verify()
     return [sorted(x) for x in found]
@@ -204,11 +301,11 @@ def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
     rows, size = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         if rows and size + len(text or "") > BLOCK_CHARS:
-            yield index_items(rows)
+            yield index_items(rows, passage=PASSAGE)
             rows, size = [], 0
         rows.append((item_id, text))
         size += len(text or "")
-    yield index_items(rows)
+    yield index_items(rows, passage=PASSAGE)
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
