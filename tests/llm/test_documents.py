@@ -187,6 +187,16 @@ def test_redaction_hides_personal_data_and_secrets(spark):
     assert rows[0] == "Write to [EMAIL], please." and rows[1] == texts[1] and rows[2] is None and key not in rows[3]
 
 
+def test_rare_keys_are_redacted_beside_frequent_numbers(spark):
+    # The keys and numbers are made up for the test.
+    rng = random.Random(12)
+    numbers = [" ".join(f"No {rng.randint(10 ** 15, 10 ** 16 - 1)}," for _ in range(2000)) for _ in range(20)]
+    keys = ["AKIA" + "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZ", k=11)) + str(rng.randint(10000, 99999)) for _ in range(4)]
+    docs = documents(spark, numbers + [f"access_key = {k} for the test" for k in keys] + [f"It began with {keys[0]} alone."] + [None])
+    text = " ".join(r.text or "" for r in privacy.redact_documents(docs).collect())
+    assert text.count("[SECRET]") == 5 and not any(k in text for k in keys)
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     rows = language.document_languages(spark, f"{data_root}/sf0.01").collect()
     known = {r.doc_id: r.lang for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang").collect()}

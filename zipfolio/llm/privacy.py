@@ -3,8 +3,8 @@
 Spans in the four strict formats (e-mail, IP address, payment card, international phone number) always count.
 Looser candidates are judged: a pattern labeler, a gazetteer labeler and a context labeler each vote yes, no or
 abstain.  Spark counts the vote patterns of all documents; expectation-maximisation on these counts estimates
-how reliable each labeler is, and a logistic span classifier is fitted to the resulting probabilities.  The
-number of patterns is bounded by the votes and shapes that exist, not by the corpus.
+how reliable each labeler is, and for each kind a logistic span classifier is fitted to the resulting
+probabilities.  The number of patterns is bounded by the votes and shapes that exist, not by the corpus.
 """
 
 from __future__ import annotations
@@ -49,6 +49,7 @@ CONTEXT = {
 }
 OTHER_MEANING = re.compile(r"(?i)\b(isbn|issn|version|order|invoice|part|serial|sha-?(1|256)|md5|commit|checksum|digest)\b")
 CONTEXT_CHARS = 32
+PENALTY = 0.01
 
 
 def _luhn(digits: str) -> bool:
@@ -102,7 +103,7 @@ def _judge(kind: str, found: str, before: str) -> int:
     digits = sum(c.isdigit() for c in found)
     if kind == "secret":
         mixed = digits >= 4 and len(found) - digits >= 4
-        pattern, gazetteer = _vote(mixed and len(set(found)) >= 10, digits < 3), _vote(found.startswith(KEY_PREFIXES), False)
+        pattern, gazetteer = _vote(mixed and len(set(found)) >= 10, digits < 3 and not found.isupper()), _vote(found.startswith(KEY_PREFIXES), False)
     elif kind == "card":
         plain = re.sub(r"\D", "", found)
         pattern, gazetteer = _vote(_luhn(plain), True), _vote(False, not plain.startswith(CARD_PREFIXES))
@@ -165,32 +166,38 @@ def _votes(patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _estimate(votes: np.ndarray, n: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over vote counts of one kind: the probability of each row to be personal data, and
-    each labeler's share of right votes.  One pseudo-count for each labeler says that votes are right more
-    often than not, which settles which of the two classes is which."""
-    truth = 1 / (1 + np.exp(-((votes == 2).sum(1) - (votes == 1).sum(1) - 0.5)))
+    each labeler's share of right votes.  Abstaining says nothing, and no labeler is taken to be worse than chance, so a
+    yes never counts against a candidate; nor does it help one that most others of its kind are personal data."""
+    sign = (votes == 2).astype(float) - (votes == 1)
+    truth = 1 / (1 + np.exp(0.5 - sign.sum(1)))
     for _ in range(rounds):
-        # chance[class, labeler, vote]
-        chance = np.stack([[[(n * w * (votes[:, k] == v)).sum() + (2.0 if v == right else 0.5) for v in range(3)]
-                            for k in range(LABELERS)] for w, right in ((1 - truth, 1), (truth, 2))])
-        chance /= chance.sum(2, keepdims=True)
+        agreed = (n[:, None] * np.where(sign > 0, truth[:, None], 1 - truth[:, None]) * (sign != 0)).sum(0)
+        right = np.maximum((agreed + 2) / ((n[:, None] * (sign != 0)).sum(0) + 2.5), 0.5)
         prior = ((n * truth).sum() + 1) / (n.sum() + 2)
-        logs = np.log(chance[:, np.arange(LABELERS), votes]).sum(2) + np.log([[1 - prior], [prior]])
-        truth = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
-    voted = np.maximum((n[:, None] * (votes > 0)).sum(0), 1e-9)
-    return truth, (n[:, None] * ((votes == 2) * truth[:, None] + (votes == 1) * (1 - truth[:, None]))).sum(0) / voted
+        logit = np.minimum(np.log(prior / (1 - prior)), 0) + sign @ np.log(right / (1 - right))
+        truth = 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
+    return truth, right
 
 
-def _classify(kind: np.ndarray, votes: np.ndarray, shape: np.ndarray, truth: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Logistic regression on kind, votes and shape, fitted to the estimated probabilities by Newton steps."""
-    x = np.concatenate([np.eye(len(KINDS))[kind], *[np.eye(3)[votes[:, k]][:, 1:] for k in range(LABELERS)],
-                        np.eye(SHAPES)[shape][:, 1:]], axis=1)
+def _classify(votes: np.ndarray, shape: np.ndarray, truth: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Logistic regression on votes and shape for the candidates of one kind, fitted to the estimated probabilities by
+    Newton steps.  The penalty is worth a fixed part of one candidate, so frequent patterns do not outweigh rare ones."""
+    x = np.concatenate([np.ones((len(n), 1)), *[np.eye(3)[votes[:, k]][:, 1:] for k in range(LABELERS)], np.eye(SHAPES)[shape][:, 1:]], axis=1)
+
+    def loss(w: np.ndarray) -> float:
+        return float((n * (np.logaddexp(0, x @ w) - truth * (x @ w))).sum() + PENALTY / 2 * w @ w)
+
     w = np.zeros(x.shape[1])
-    weight = n / n.sum()
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (p - truth)) + 1e-3 * w
-        w -= np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(w)), slope)
-    return 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
+        slope = x.T @ (n * (p - truth)) + PENALTY * w
+        step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + PENALTY * np.eye(len(w)), slope)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
+        w -= step
+        if np.abs(step).max() < 1e-6:
+            break
+    return 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
 
 
 def train_span_model(docs: DataFrame) -> SpanModel:
@@ -201,11 +208,14 @@ def train_span_model(docs: DataFrame) -> SpanModel:
         return SpanModel(frozenset(), {})
     patterns, n = counts["pattern"].to_numpy(), counts["count"].to_numpy(float)
     kind, votes, shape = _votes(patterns)
-    truth, reliability = np.zeros(len(n)), {}
-    for k in np.unique(kind):
-        truth[kind == k], right = _estimate(votes[kind == k], n[kind == k])
+    voted = votes.any(1)  # nothing speaks for the other candidates
+    accepted, reliability = [], {}
+    for k in np.unique(kind[voted]):
+        own = voted & (kind == k)
+        truth, right = _estimate(votes[own], n[own])
+        accepted += patterns[own][_classify(votes[own], shape[own], truth, n[own]) > 0.5].tolist()
         reliability.update({(KINDS[k], i): float(r) for i, r in enumerate(right)})
-    return SpanModel(frozenset(patterns[_classify(kind, votes, shape, truth, n) > 0.5].tolist()), reliability)
+    return SpanModel(frozenset(accepted), reliability)
 
 
 def _spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
