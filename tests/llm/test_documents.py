@@ -38,9 +38,12 @@ def test_repeated_passages_match_brute_force(spark):
     shared = [sentence(rng, 40) for _ in range(3)]
     texts = [sentence(rng, 20) + rng.choice(shared)[rng.randint(0, 60):] + sentence(rng, 10) for _ in range(25)]
     texts += [None, "", "Ab " * 200, texts[0], texts[1][:150], "é" * 150, "x"]
-    got = repeats.remove_repeats(documents(spark, texts)).select("doc_id", "remaining.*").collect()
+    docs = documents(spark, texts)
+    got = repeats.remove_repeats(docs).select("doc_id", "remaining.*").collect()
     want = removed_bytes(sorted(((i if i < len(texts) - 1 else 10 ** 9), t) for i, t in enumerate(texts)))
     assert {(10 ** 9 if r.doc_id is None else r.doc_id): (r.n_removed, r.kept_sha256) for r in got} == want
+    doubled = repeats.remove_repeats(docs.unionByName(docs)).select("doc_id", "remaining.*").collect()
+    assert sorted(map(str, doubled)) == sorted(map(str, got + got))
 
 
 def test_backward_extension_parts_suffixes_that_differ():

@@ -172,7 +172,13 @@ def equal_starts(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray
 
 
 def _repeated_strings(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """Ranges of strings in first segments that start earlier in another segment."""
+    """Ranges of strings in first segments that start earlier in another segment.  A segment that comes several times, from
+    repeated rows, counts once."""
+    places = np.stack([rows["doc_key"].to_numpy(), rows["start"].to_numpy()])
+    order = np.lexsort(places)
+    again = (places[:, order[1:]] == places[:, order[:-1]]).all(0)
+    if again.any():
+        rows = rows.take(np.sort(order[np.append(True, ~again)]))
     parts = rows["data"].to_pylist()
     text = np.frombuffer(b"".join(p + b"\xff" for p in parts), np.uint8)
     order = suffix_order(text)
