@@ -171,6 +171,19 @@ def test_documents_that_quote_a_part_of_an_item_are_dropped(spark):
     assert [r.doc_id for r in decontaminate.drop_leaking_documents(docs, benchmark).collect()] == [1, None]
 
 
+def test_benchmark_is_searched_one_block_at_a_time(spark, monkeypatch):
+    rng = random.Random(13)
+    items = [sentence(rng, 20) for _ in range(6)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    docs = documents(spark, [items[0] + " " + items[5], sentence(rng, 30), None, "", items[3][:90], items[2]])
+    docs = docs.unionByName(docs)
+    want = decontaminate.mark_leaks(docs, benchmark)
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 250)
+    got = decontaminate.mark_leaks(docs, benchmark)
+    assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert "Python" not in got._jdf.queryExecution().executedPlan().toString()  # no index is left in the plan
+
+
 def test_strict_formats_match_plain_expressions():
     rng = random.Random(10)
     parts = ["1", "255", "256.1", ".", "@", "a", "b.c", "-", " ", "+", "(", "x@y.z", "é", "4111 1111 1111 1111", "+1 (222) 333-4444"]

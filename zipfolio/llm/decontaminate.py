@@ -9,9 +9,10 @@ reach the bound are verified by an alignment that stays within the band.  Overla
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipfolio.llm.texts import read_table
+from zipfolio.sources.store import shared_work_dir
 
 GRAM = 10
 EDIT_SHARE = 0.08
@@ -28,7 +30,8 @@ PASSAGE = 49
 # Benchmark characters searched for at once.  A larger benchmark is searched block by block over all documents.
 BLOCK_CHARS = 2_000_000
 TABLE_BITS = 22
-LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
+LEAK = "struct<item_id: bigint, start: int, end: int, edits: int>"
+LEAKS = f"array<{LEAK}>"
 FAR = 1 << 30
 ALIGNED_TOGETHER = 200
 PASSAGES_TOGETHER = 5000
@@ -296,22 +299,47 @@ def find_leaks(text: Column, bench: Benchmark) -> Column:
     return of(text)
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
     """The benchmark in blocks of bounded size, fetched one partition at a time."""
     rows, size = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         if rows and size + len(text or "") > BLOCK_CHARS:
-            yield index_items(rows, passage=PASSAGE)
+            yield rows
             rows, size = [], 0
         rows.append((item_id, text))
         size += len(text or "")
-    yield index_items(rows, passage=PASSAGE)
+    yield rows
+
+
+def _leaks_by_block(docs: DataFrame, blocks: Iterable[list[tuple[int, str | None]]]) -> DataFrame:
+    """(text_key, found): the finds in each text that has any.  Those of a block are written to the shared checkpoint folder
+    before the next block is indexed, so only one index exists at a time."""
+    folder = shared_work_dir(docs.sparkSession, "leaks")
+    paths = []
+    for number, rows in enumerate(blocks):
+        found = docs.select(F.sha2("text", 256).alias("text_key"), find_leaks(F.col("text"), index_items(rows, passage=PASSAGE)).alias("leaks"))
+        paths.append(f"{folder}/{number}")
+        _each_leak(found, "text_key").write.parquet(paths[-1])
+    # Equal texts have equal finds, which count once.
+    return (docs.sparkSession.read.schema(f"text_key string, leak {LEAK}").parquet(*paths)
+            .groupBy("text_key").agg(F.array_sort(F.collect_set("leak")).alias("found")))
+
+
+def _each_leak(marked: DataFrame, key: str) -> DataFrame:
+    """(key, leak) for every find."""
+    # A plain explode would make Spark filter out empty arrays first and search every text a second time for that.
+    return marked.select(key, F.explode_outer("leaks").alias("leak")).where("leak is not null")
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with an array column ``leaks`` of all benchmark passages (one of that name is replaced)."""
-    blocks = [find_leaks(F.col("text"), b) for b in _blocks(benchmark)]
-    return docs.withColumn("leaks", F.concat(*blocks) if len(blocks) > 1 else blocks[0])
+    blocks = _blocks(benchmark)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return docs.withColumn("leaks", find_leaks(F.col("text"), index_items(first, passage=PASSAGE)))
+    found = _leaks_by_block(docs, chain((first, second), blocks))
+    return (docs.join(found, F.sha2(docs["text"], 256) == found["text_key"], "left")
+            .withColumn("leaks", F.coalesce("found", F.array().cast(LEAKS))).drop("text_key", "found"))
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -323,5 +351,4 @@ def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row for every benchmark passage found in a document."""
     marked = mark_leaks(read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
-    # A plain explode would make Spark filter out empty arrays first and search every text a second time for that.
-    return marked.select("doc_id", F.explode_outer("leaks").alias("leak")).where("leak is not null").select("doc_id", "leak.*")
+    return _each_leak(marked, "doc_id").select("doc_id", "leak.*")
