@@ -60,8 +60,8 @@ def region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_zip9_by_state(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
-    """Per (period, state): rows and a HyperLogLog estimate of distinct zip9 areas (about 0.8% relative
-    error; exact-size sketches for small groups).  Sketches merge across tasks, so a state holding a
+    """Per (period, state): rows and a theta-sketch estimate of distinct zip9 areas (about 0.8% relative
+    error; exact for small groups).  Sketches merge across tasks, so a state holding a
     third of the rows costs one sketch, not a set of its codes."""
     est = ex.approx_distinct(F.col("zip9_code"), T.LongType(), lg_k)
     return (processed_current(spark, tables_dir).groupBy("year", "month", "state")
