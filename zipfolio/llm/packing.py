@@ -28,8 +28,8 @@ CAPACITY = 2048
 END_ID = 0
 # Pieces packed together in one task.
 GROUP_ROWS = 50_000
-# Words whose ids a Python worker remembers.
-KNOWN_WORDS = 700_000
+# Words whose ids a Python worker remembers from task to task, in about 300 MB.
+KNOWN_WORDS = 1_500_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
 _PLACE_SCHEMA = "row long, length long, sequence_id long, offset long, exchanged boolean"
