@@ -77,7 +77,8 @@ def test_pieces_fill_sequences_without_gaps(spark, group_rows):
 def test_sequences_give_back_the_token_ids(spark, tokenizer_file):
     docs = odd_documents(spark)
     rng = random.Random(3)
-    special = ["<|endoftext|> don't", "a b ́c d", "İstanbul ΟΔΟΣ", "3.14 <|startoftext|>x", sentence(rng, 3000)]
+    special = ["<|endoftext|> don't", "a b ́c d", "İstanbul ΟΔΟΣ", "3.14 <|startoftext|>x",
+               "so). dogs'. a.b... it's!? ... #x# 'm. ü, »., <|endoftext|>. 50%", sentence(rng, 3000)]
     docs = docs.unionByName(documents(spark, special))
     tokenizer = Tokenizer.from_file(tokenizer_file)
     want = Counter()
@@ -96,11 +97,18 @@ def test_sequences_give_back_the_token_ids(spark, tokenizer_file):
 
 def test_words_are_forgotten_when_too_many_are_known(tokenizer_file, monkeypatch):
     monkeypatch.setattr(packing, "KNOWN_WORDS", 3)
-    monkeypatch.setattr(packing, "SLICE_BYTES", 10)
     with open(tokenizer_file, encoding="utf-8") as file:
-        words = packing._WordTokenizer(file.read())
-    text = "one two three four five one two six seven"
-    assert np.frombuffer(words.ids(text.encode()), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+        words = packing._WordIds(file.read())
+    for text in ("one two three, four", "five. one two six seven?"):
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.of([text.encode()])[0], "<u4").tolist() == ids
+
+
+def test_long_texts_are_tokenised_in_stretches(monkeypatch):
+    monkeypatch.setattr(packing, "SLICE_BYTES", 10)
+    text = b"one two  three four\nfivefivefivefive six"
+    parts = list(packing._stretches(text))
+    assert len(parts) == 3 and b"".join(parts) == text and all(p[-1:].isspace() for p in parts[:-1])
 
 
 def test_no_documents_make_no_sequences(spark, tokenizer_file):

@@ -13,6 +13,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -33,29 +34,34 @@ KNOWN_WORDS = 1_500_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
 _PLACE_SCHEMA = "row long, length long, sequence_id long, offset long, exchanged boolean"
+# Punctuation that often ends a word; no special token of a tokenizer ends in it.
+CLOSING = b"!#$%*,.:;?"
 _BLANK = re.compile(rb"[\x20\x09-\x0D]")
 
 
-class _WordTokenizer:
-    """Token ids of texts, each distinct word being tokenised once.  Ids are little-endian unsigned 32-bit numbers."""
+class _WordIds:
+    """Token ids by word, each word being tokenised once.  Ids are unsigned 32-bit numbers."""
 
     def __init__(self, settings: str):
         self.tokenizer = Tokenizer.from_str(settings)
         self.known: dict[bytes, bytes] = {}
 
-    def ids(self, text: bytes) -> bytes:
-        return b"".join(map(self._words, _stretches(text)))
+    def of(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of whole texts.  Bytes split at the six ASCII blanks only."""
+        words = [text.split() for text in texts]
+        self._learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
-    def _words(self, text: bytes) -> bytes:
-        words = text.split()  # bytes split at the six ASCII blanks only
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, new = {}, set(words)
-            new = list(new)
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+    def _learn(self, words: set[bytes]) -> None:
+        known, new = self.known, words.difference(self.known)
+        if len(known) + len(new) > KNOWN_WORDS:
+            known.clear()
+            new = words
+        stems = {w: s for w in new if len(s := w.rstrip(CLOSING)) < len(w) and s[-1:].isalnum()}
+        whole = list(new.difference(stems).union(stems.values(), (w[len(s):] for w, s in stems.items())).difference(known))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(whole, found, strict=True))
+        known.update((w, known[s] + known[w[len(s):]]) for w, s in stems.items())
 
 
 def _stretches(text: bytes) -> Iterator[bytes]:
@@ -69,8 +75,8 @@ def _stretches(text: bytes) -> Iterator[bytes]:
 
 
 @functools.lru_cache(maxsize=1)
-def _word_tokenizer(settings: str) -> _WordTokenizer:
-    return _WordTokenizer(settings)
+def _word_ids(settings: str) -> _WordIds:
+    return _WordIds(settings)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -80,21 +86,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     little-endian) and ids_crc32.  ``end_id`` closes each document, so a null or empty text is one piece of one token.
     Every row is a document of its own, repeated or without an id.
 
-    The tokenizer must be one that drops white space and never joins what it separates, because words are
-    tokenised one by one.
+    Words are tokenised one by one, without their closing punctuation.  So the tokenizer must be one that drops white space
+    and joins neither what white space separates nor a letter or digit to punctuation after it.
     """
     settings = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task for each core
-        tokenizer = _word_tokenizer(settings.value)
+        word_ids = _word_ids(settings.value)
         for batch in batches:
             at = 0
             for part in slices(batch["text"]):
-                rows = []
-                for doc_id, text in zip(batch["doc_id"].slice(at, len(part)).to_pylist(), part, strict=True):
-                    ids = tokenizer.ids(text.as_buffer().to_pybytes() if text.is_valid else b"") + end
+                rows, texts = [], [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in part]
+                # A slice is many texts, or one that can be longer than a slice.
+                found = word_ids.of(texts) if len(texts) > 1 else [b"".join(word_ids.of([s])[0] for s in _stretches(texts[0]))]
+                for doc_id, ids in zip(batch["doc_id"].slice(at, len(part)).to_pylist(), found, strict=True):
+                    ids += end
                     rows += [(doc_id, i, s // 4, len(ids[s:s + step]) // 4, ids[s:s + step], zlib.crc32(ids[s:s + step]))
                              for i, s in enumerate(range(0, len(ids), step))]
                 at += len(part)
