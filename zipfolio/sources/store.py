@@ -110,7 +110,8 @@ class Store:
         return f"{self.reports}/year={int(year)}/month={int(month)}"
 
 
-def _path_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> bool:
+def path_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> bool:
+    """True when Spark can resolve the path; nothing is read."""
     try:
         spark.read.schema(schema).format(fmt).load(path)
         return True
@@ -122,13 +123,13 @@ def _path_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 def month_exists(spark: SparkSession, store: Store, year: int, month: int) -> bool:
     """True when the month's directory exists (even if it holds no rows)."""
-    return _path_exists(spark, store.month_dir(year, month), schemas.PROCESSED_SCHEMA)
+    return path_exists(spark, store.month_dir(year, month), schemas.PROCESSED_SCHEMA)
 
 
 def read_processed(spark: SparkSession, store: Store) -> DataFrame:
     """The whole store: 63 processed columns, then ``year`` and ``month``.  Filter on year and month to
     prune partitions."""
-    if not _path_exists(spark, store.processed, schemas.STORED_SCHEMA):
+    if not path_exists(spark, store.processed, schemas.STORED_SCHEMA):
         return spark.createDataFrame([], schemas.STORED_SCHEMA)
     return spark.read.schema(schemas.STORED_SCHEMA).parquet(store.processed)
 
@@ -197,14 +198,14 @@ def log_failed(spark: SparkSession, store: Store, year: int, month: int, reason:
 
 def read_failures(spark: SparkSession, store: Store) -> DataFrame:
     """Every failed load: year, month, reason and when it failed."""
-    if not _path_exists(spark, store.failures, FAILURE_SCHEMA):
+    if not path_exists(spark, store.failures, FAILURE_SCHEMA):
         return spark.createDataFrame([], FAILURE_SCHEMA)
     return spark.read.schema(FAILURE_SCHEMA).parquet(store.failures)
 
 
 def read_log(spark: SparkSession, store: Store) -> DataFrame:
     """Latest completion record per month."""
-    if not _path_exists(spark, store.log, LOG_SCHEMA):
+    if not path_exists(spark, store.log, LOG_SCHEMA):
         return spark.createDataFrame([], LOG_SCHEMA)
     log = spark.read.schema(LOG_SCHEMA).parquet(store.log)
     latest = log.groupBy("year", "month").agg(F.max_by(F.struct("rows_written", "run_id", "finished_at"),
@@ -225,11 +226,15 @@ def write_report_csv(report: DataFrame, store: Store, year: int, month: int) ->
      .csv(store.report_dir(year, month)))
 
 
-def _restore_empty(report: DataFrame) -> DataFrame:
-    """Quoted empty values as '', and a missing city list as ''."""
-    texts = [f.name for f in schemas.REPORT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-    report = report.withColumns({c: F.when(F.col(c) == EMPTY_VALUE, "").otherwise(F.col(c)) for c in texts})
-    return report.withColumn("covered_major_cities", F.coalesce("covered_major_cities", F.lit("")))
+def restore_empty(rows: DataFrame) -> DataFrame:
+    """Text columns read with ``CSV_READ_OPTIONS``, with quoted empty values as ''."""
+    return rows.select(*[F.when(F.col(f.name) == EMPTY_VALUE, "").otherwise(F.col(f.name)).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else f.name for f in rows.schema.fields])
+
+
+def restore_report(report: DataFrame) -> DataFrame:
+    """Report rows as they were written; a missing city list is ''."""
+    return restore_empty(report).withColumn("covered_major_cities", F.coalesce("covered_major_cities", F.lit("")))
 
 
 def read_report_csv(spark: SparkSession, store: Store, year: int, month: int | None = None,
@@ -240,7 +245,7 @@ def read_report_csv(spark: SparkSession, store: Store, year: int, month: int | N
     reader = spark.read.schema(T.StructType(schemas.REPORT_SCHEMA.fields + schemas.PERIOD_FIELDS))
     reader = reader.options(**CSV_READ_OPTIONS).option("basePath", store.reports)
     path = store.report_dir(year, month) if month is not None else f"{store.reports}/year={int(year)}"
-    df = _restore_empty(reader.csv(path))
+    df = restore_report(reader.csv(path))
     if first_load:
         df = df.limit(1)
     return df
@@ -249,6 +254,6 @@ def read_report_csv(spark: SparkSession, store: Store, year: int, month: int | N
 def read_report_csv_all(spark: SparkSession, store: Store) -> DataFrame:
     """Every stored report, with ``year`` and ``month``."""
     sch = T.StructType(schemas.REPORT_SCHEMA.fields + schemas.PERIOD_FIELDS)
-    if not _path_exists(spark, store.reports, sch, "csv"):
+    if not path_exists(spark, store.reports, sch, "csv"):
         return spark.createDataFrame([], sch)
-    return _restore_empty(spark.read.schema(sch).options(**CSV_READ_OPTIONS).csv(store.reports))
+    return restore_report(spark.read.schema(sch).options(**CSV_READ_OPTIONS).csv(store.reports))
