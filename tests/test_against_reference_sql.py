@@ -40,6 +40,9 @@ JOBS = {
     "quarantine_summary": snapshots.quarantine_summary,
     "quarantine_snapshots": snapshots.quarantine_snapshots,
     "restatement_audit": snapshots.restatement_audit,
+    "repair_quarantine": snapshots.repair_quarantine,
+    "measure_drift": snapshots.measure_drift,
+    "zip9_presence_history": snapshots.zip9_presence_history,
     "filter_text": explore.filter_text,
     "filter_numeric_range": explore.filter_numeric_range,
     "filter_categorical": explore.filter_categorical,
@@ -68,8 +71,8 @@ def test_job_matches_reference_sql(spark, data_root, name, dataset):
     module = JOBS[name].__module__.rsplit(".", 1)[-1]
     sql = getattr(MODULES[module], f"{name.upper()}_SQL")
     want = duck(tables).sql(sql).fetchall()
-    # Averages are rounded to 3 decimals; summation order may move an exact half by one unit.
-    assert_same_rows(got, want, tol=1.01e-3 if "report" in name or name in (
+    # Averages are rounded to 3 decimals; summation order may move an exact half by one unit.  Distances are estimates.
+    assert_same_rows(got, want, tol=0.01 if name == "measure_drift" else 1.01e-3 if "report" in name or name in (
         "ingest_month", "scan_report", "select_metric", "filter_numeric_range", "filter_categorical",
         "semi_join_region", "explore_report", "region_totals", "zero_weight_zips", "top_zips_by_metric",
         "month_over_month_report", "reconcile_tables", "restated_report_changes") else 1e-9, ordered=name in ORDERED)

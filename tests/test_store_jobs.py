@@ -10,6 +10,7 @@ from zipfolio.operators.snapshots import dedup_snapshots, for_period
 from zipfolio.plans import ingest, monthly
 from zipfolio.plans.inputs import current_rows
 from zipfolio.plans.sql_parts import ALL_CURRENT
+from zipfolio.sources import csv_files
 from zipfolio.sources import store as st
 from zipfolio.sources.tables import read_credit_snapshots, read_demographics, read_zip_geography
 
@@ -139,6 +140,27 @@ def test_csv_backfill_isolates_a_corrupt_month(spark, tables, tmp_path):
     assert st.read_processed_month(spark, store, 2019, 4).count() == status[4][1]
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_csv_files_keep_every_text(spark, tmp_path, parts):
+    from tests import rows
+
+    texts = ["", None, "00501", " 501 ", "a\nb", "a\r\nb\r", 'say "hi"', '"', "\\", 'back\\"slash', "a,b", "É\t"]
+    credit = rows.snapshots(spark, [dict(zip5=t, zip9_code=i, bankcard_limit=0.1 + i) for i, t in enumerate(texts)])
+    path = str(tmp_path / "zip9_coded_201904_pv.csv")
+    csv_files.write_csv(credit.repartition(parts), path)
+    got = csv_files.read_credit_csv(spark, path, "FAILFAST").select(*credit.columns)
+    assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(credit), key=str)
+
+
+def test_overwriting_a_stored_month_without_rows_empties_it(spark, tables, tmp_path):
+    root, none = str(tmp_path / "store"), read_demographics(spark, tables).where("false")
+    ingest.backfill_year(spark, tables, months=(4, 5), store_root=root)
+    april = current_rows(spark, tables, 2019, 4)
+    (status,) = ingest.backfill_rows(april, none, read_zip_geography(spark, tables), st.Store(root), 2019, (4,)).collect()
+    assert (status.status, status.rows_written) == ("written", 0)
+    assert {r.month for r in st.stored_periods(spark, st.Store(root)).collect()} == {5}
+
+
 def test_strict_geography_rejects_unknown_zips(spark):
     from tests import rows
     from zipfolio.operators.enrich import join_geography

@@ -24,3 +24,11 @@ def zip5_form(name: str = "zip5") -> Column:
             .when(c.rlike(r"^\s*[0-9]{5}\s*\z"), F.lit("padded"))
             .when(c.rlike(r"^[0-9]{5}-[0-9]{4}\z"), F.lit("zip_plus4"))
             .otherwise(F.lit("other")))
+
+
+def repair_zip5(name: str = "zip5") -> Column:
+    """The five-digit code that a badly written ZIP code stands for: without white space around it, with lost leading zeros
+    put back, or the first part of NNNNN-NNNN.  Null for anything else; a clean code stays as it is."""
+    code = F.regexp_replace(F.col(name), r"^[\x09-\x0D\x20]+|[\x09-\x0D\x20]+\z", "")
+    return (F.when(code.rlike(r"^[0-9]{1,5}\z"), F.lpad(code, 5, "0"))
+            .when(code.rlike(r"^[0-9]{5}-[0-9]{4}\z"), F.left(code, F.lit(5))))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipfolio import schemas
-from zipfolio.functions.periods import is_period, period_month, period_year
-from zipfolio.functions.zipcodes import is_clean_zip5
+from zipfolio.functions.periods import is_period, month_index, period_label, period_month, period_year
+from zipfolio.functions.zipcodes import is_clean_zip5, repair_zip5
 
 
 def with_period(df: DataFrame) -> DataFrame:
@@ -41,6 +42,37 @@ def reject_reason() -> F.Column:
             .when(all_null, F.lit("no_measures")))
 
 
+def repair_rejected(df: DataFrame) -> DataFrame:
+    """The delivered rows that fail a check, whole, with ``reject_reason``, ``repaired_zip5`` and ``remaining_reason``: the first
+    check a row still fails with the repaired ZIP code, or null when it passes all of them."""
+    rejected = df.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())
+    repaired = rejected.withColumns({"repaired_zip5": repair_zip5(), "_delivered": F.col("zip5")})
+    checked = repaired.withColumn("zip5", F.col("repaired_zip5")).withColumn("remaining_reason", reject_reason())
+    return checked.withColumn("zip5", F.col("_delivered")).drop("_delivered")
+
+
+def presence_history(df: DataFrame) -> DataFrame:
+    """One row per non-null zip9_code: first_period and last_period (``YYYY/MM``) in which it was delivered, and n_missing, the
+    calendar months between them without it.
+
+    The months of an area are bits of a few numbers, merged by OR, so repeats and a code with very many rows combine
+    before the only shuffle.
+    """
+    months = with_period(df.select("zip9_code", "source_file")).where(F.col("month").isNotNull())
+    months = months.select("zip9_code", month_index().alias("_at"))
+    words = [r[0] for r in months.select(F.expr("_at div 62")).distinct().collect()]  # at most one for each file name
+    bit = F.expr("shiftleft(1L, _at % 62)")
+    present = [F.bit_count(F.coalesce(F.bit_or(F.when(F.expr("_at div 62") == w, bit)), F.lit(0).cast("long"))) for w in words]
+    seen = (months.where(F.col("zip9_code").isNotNull()).groupBy("zip9_code")
+            .agg(F.min("_at").alias("first"), F.max("_at").alias("last"), reduce(add, present, F.lit(0)).alias("n")))
+
+    def label(at: str) -> Column:
+        return period_label(F.expr(f"{at} div 12"), F.col(at) % 12 + 1)
+
+    return seen.select("zip9_code", label("first").alias("first_period"), label("last").alias("last_period"),
+                       (F.col("last") - F.col("first") + 1 - F.col("n")).cast("int").alias("n_missing"))
+
+
 def validate_snapshots(df: DataFrame) -> DataFrame:
     """Every delivered row with its 53 columns, ``year``, ``month``, ``received_at`` and ``reject_reason``.
     Valid rows have a null reason; filter on it to split valid rows from the quarantine."""

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zipfolio import schemas
@@ -159,11 +159,12 @@ def _write_months_with_retry(rows_for: Callable[[list[int]], DataFrame], demogra
         return transform_credit(sel.select(*schemas.SNAPSHOT_COLUMNS, "year", "month"), demographics, geography)
 
     def write(ms: list[int]) -> None:
-        processed = processed_for(ms)
+        rows = Observation()
+        processed = processed_for(ms).observe(rows, *[F.count_if(F.col("month") == m).alias(str(m)) for m in ms])
         st.write_months(processed, store, write_mode)
         # Dynamic overwrite leaves a month alone for which no row survives, so clear it.
         for m in set(ms) & set(stored_before) if write_mode == "overwrite" else ():
-            if processed.where(F.col("month") == m).isEmpty():
+            if not rows.get[str(m)]:
                 st.write_month(spark.createDataFrame([], schemas.PROCESSED_SCHEMA), store, year, m, "overwrite")
 
     try:
@@ -399,10 +400,12 @@ LIST_PERIODS_SQL = f"""SELECT DISTINCT year, month, printf('%04d/%02d', year, mo
 WHERE month IS NOT NULL"""
 
 
-def backfill_csv(spark: SparkSession, input_dir: str, demographics: DataFrame, geography: DataFrame,
-                 store_root: str, year: int, months: Sequence[int] = tuple(range(1, 13)),
-                 mode: str = "errorifexists", csv_mode: str = "FAILFAST", test_rows: int | None = None) -> DataFrame:
-    """Load monthly credit CSV deliveries (``zip9_coded_YYYYMM_pv.csv`` under ``input_dir``) into a store.
+def backfill_csv(spark: SparkSession, input_dir: str, demographics: DataFrame, geography: DataFrame, store_root: str,
+                 year: int, months: Sequence[int] = tuple(range(1, 13)), mode: str = "errorifexists",
+                 csv_mode: str = "FAILFAST", test_rows: int | None = None) -> DataFrame:
+    """Load monthly credit CSV deliveries (``zip9_coded_YYYYMM_pv.csv`` under ``input_dir``) into a store, with each
+    month's report.  Returns one status row per month, as :func:`backfill_rows` does; the store keeps
+    these rows in ``load_status``, and why a month failed among its failures.
 
     The files of all requested months are read through one scan and loaded in one plan; a month without
     a file is ``missing``.  With ``csv_mode="FAILFAST"`` a malformed file fails the combined plan, the
@@ -410,16 +413,14 @@ def backfill_csv(spark: SparkSession, input_dir: str, demographics: DataFrame, g
     rows are one delivery, so all of them are current and only identical rows are merged.
 
     ``test_rows`` makes it a test run: only that many rows of each month, with the smallest zip9 codes, are
-    loaded.  Give it a ``store_root`` of its own.
+    loaded, into ``store_root``/test-run, so the real store stays as it is.
     """
     from zipfolio.sources.csv_files import existing_paths, period_files, read_credit_csv
 
     wanted = [int(m) for m in months]
-    paths = existing_paths(spark, [p for p in period_files(input_dir, year) if int(p[-9:-7]) in wanted])
-    present = {int(p[-9:-7]) for p in paths}
-    if not paths:
-        return spark.createDataFrame([(int(year), m, "missing", 0) for m in wanted], STATUS_SCHEMA)
-    by_month = {int(p[-9:-7]): p for p in paths}
+    store = st.Store(store_root if test_rows is None else f"{store_root.rstrip('/')}/test-run")
+    by_month = {int(p[-9:-7]): p for p in existing_paths(spark, period_files(input_dir, year))}
+    by_month = {m: p for m, p in by_month.items() if m in wanted}
 
     def rows_for(ms: list[int]) -> DataFrame:
         chosen = [by_month[m] for m in ms if m in by_month]
@@ -431,4 +432,6 @@ def backfill_csv(spark: SparkSession, input_dir: str, demographics: DataFrame, g
         return reduce(DataFrame.unionByName, [sample_smallest_keys(current.where(F.col("month") == m), test_rows)
                                               for m in ms if m in by_month])
 
-    return backfill_rows(rows_for, demographics, geography, st.Store(store_root), year, wanted, mode, present)
+    status = backfill_rows(rows_for, demographics, geography, store, year, wanted, mode, set(by_month))
+    status.withColumn("finished_at", F.localtimestamp()).write.mode("append").parquet(f"{store.root}/load_status")
+    return status

@@ -10,7 +10,9 @@ from zipfolio import schemas
 from zipfolio.functions import loans
 from zipfolio.operators import audits, enrich, explore, keys
 from zipfolio.operators.snapshots import dedup_snapshots as dedup
-from zipfolio.operators.snapshots import for_period, scan_periods as periods_of, validate_snapshots, with_period
+from zipfolio.operators.drift import month_drift
+from zipfolio.operators.snapshots import (for_period, presence_history, repair_rejected, scan_periods as periods_of,
+                                          validate_snapshots, with_period)
 from zipfolio.plans.inputs import current_rows, delivered_rows
 from zipfolio.sources.store import shared_work_dir
 from zipfolio.sources.tables import (read_credit_snapshots, read_demographics, read_zip_geography)
@@ -31,6 +33,33 @@ def quarantine_snapshots(spark: SparkSession, tables_dir: str, folder: str | Non
     return spark.read.schema(rejected.schema).parquet(folder)
 
 
+def repair_quarantine(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the rejected rows whole, repair their ZIP codes, and release the rows that are then valid.
+
+    ``folder`` (by default a new one in the session's checkpoint folder) gets two tables: ``quarantine`` holds every rejected row
+    with its reasons before and after the repair, and ``released`` the 53 monthly columns of the valid ones, with the repaired
+    code, in a folder for each source_file and received_at.  Returns one row per rejected row.
+    """
+    folder = folder or shared_work_dir(spark, "repair")
+    repair_rejected(read_credit_snapshots(spark, tables_dir)).write.parquet(f"{folder}/quarantine")
+    stored = spark.read.parquet(f"{folder}/quarantine")
+    released = stored.where(F.col("remaining_reason").isNull()).withColumn("zip5", F.col("repaired_zip5"))
+    (released.select(*schemas.SNAPSHOT_COLUMNS, "source_file", "received_at")
+     .write.partitionBy("source_file", "received_at").parquet(f"{folder}/released"))
+    return stored.select("source_file", "received_at", "zip9_code", "zip5", "reject_reason", "repaired_zip5", "remaining_reason")
+
+
+def measure_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the distribution of every credit measure moved from the month before, over current versions."""
+    credit = with_period(read_credit_snapshots(spark, tables_dir)).where(F.col("month").isNotNull())
+    return month_drift(dedup(credit), schemas.MEASURES)
+
+
+def zip9_presence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last month of every zip9 area, and the months missing in between."""
+    return presence_history(read_credit_snapshots(spark, tables_dir))
+
+
 def dedup_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of every (period, zip9_code): latest delivery, identical rows once."""
     return dedup(read_credit_snapshots(spark, tables_dir))
@@ -265,3 +294,32 @@ SELECT p.year, p.month, n_deliveries, n_rows, coalesce(n_areas, 0) AS n_areas,
 coalesce(n_restated_areas, 0) AS n_restated_areas, coalesce(n_late_rows, 0) AS n_late_rows,
 epoch_us(last_at - first_at) / 86400e6 AS max_lag_days
 FROM p LEFT JOIN v USING (year, month) LEFT JOIN l USING (year, month)"""
+
+ZIP9_PRESENCE_HISTORY_SQL = f"""WITH p AS (SELECT DISTINCT zip9_code, year * 12 + month - 1 AS idx FROM {q.CREDIT}
+  WHERE month IS NOT NULL AND zip9_code IS NOT NULL)
+SELECT zip9_code, printf('%04d/%02d', min(idx) // 12, min(idx) % 12 + 1) AS first_period,
+printf('%04d/%02d', max(idx) // 12, max(idx) % 12 + 1) AS last_period,
+CAST(max(idx) - min(idx) + 1 - count(*) AS INTEGER) AS n_missing FROM p GROUP BY zip9_code"""
+
+_REPAIRED = """CASE WHEN regexp_full_match(t, '[0-9]{1,5}') THEN lpad(t, 5, '0')
+WHEN regexp_full_match(t, '[0-9]{5}-[0-9]{4}') THEN left(t, 5) END"""
+REPAIR_QUARANTINE_SQL = f"""WITH r AS (SELECT *, trim(zip5, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS t,
+  coalesce({", ".join(q.schemas.MEASURES)}) IS NULL AS empty FROM {q.CREDIT}),
+f AS (SELECT *, {_REPAIRED} AS repaired FROM r)
+SELECT source_file, received_at, zip9_code, zip5, CASE WHEN month IS NULL THEN 'bad_period' WHEN zip9_code IS NULL
+THEN 'null_zip9_code' WHEN zip5 IS NULL OR NOT regexp_full_match(zip5, '[0-9]{{5}}') THEN 'bad_zip5'
+WHEN empty THEN 'no_measures' END AS reject_reason, repaired, CASE WHEN month IS NULL THEN 'bad_period'
+WHEN zip9_code IS NULL THEN 'null_zip9_code' WHEN repaired IS NULL THEN 'bad_zip5' WHEN empty THEN 'no_measures' END AS remaining_reason
+FROM f WHERE reject_reason IS NOT NULL"""
+
+# Distances are exact here: cumulative shares at every value of either month.
+MEASURE_DRIFT_SQL = f"""WITH u AS (UNPIVOT (SELECT year * 12 + month AS idx, {", ".join(f"coalesce({c}, 'nan') AS {c}" for c in q.schemas.MEASURES)}
+  FROM {q.current("month IS NOT NULL")}) ON {", ".join(q.schemas.MEASURES)} INTO NAME measure VALUE v),
+m AS (SELECT idx, measure, count(*) AS n, count(*) FILTER (NOT isnan(v)) AS k FROM u GROUP BY ALL),
+p AS (SELECT b.idx, b.measure, a.n AS n1, a.k AS k1, b.n AS n2, b.k AS k2 FROM m a JOIN m b ON b.idx = a.idx + 1 AND a.measure = b.measure),
+e AS (SELECT p.idx, p.measure, u.v, CASE WHEN u.idx = p.idx THEN 1.0 / k2 ELSE -1.0 / k1 END AS step
+  FROM p JOIN u ON u.measure = p.measure AND u.idx IN (p.idx, p.idx - 1) WHERE NOT isnan(u.v) AND k1 > 0 AND k2 > 0),
+s AS (SELECT idx, measure, v, sum(sum(step)) OVER (PARTITION BY idx, measure ORDER BY v) AS gap FROM e GROUP BY idx, measure, v)
+SELECT CAST((p.idx - 1) // 12 AS INTEGER) AS year, CAST((p.idx - 1) % 12 + 1 AS INTEGER) AS month, p.measure,
+1 - k1 / n1 AS missing_prev, 1 - k2 / n2 AS missing, max(abs(gap)) AS distance
+FROM p LEFT JOIN s ON s.idx = p.idx AND s.measure = p.measure GROUP BY ALL"""
