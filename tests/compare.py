@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["credit_snapshots", "demographics", "zip_geography", "region_zips", "zip_shapes"]
+TABLES = ["credit_snapshots", "demographics", "zip_geography", "region_zips", "zip_shapes", "demographic_listings",
+          "zip_assignments"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

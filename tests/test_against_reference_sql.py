@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, duck, rows_of_spark
-from zipfolio.plans import audits, explore, ingest, monthly, snapshots
+from zipfolio.plans import audits, explore, history, ingest, monthly, snapshots
 
 JOBS = {
     "transform_month": monthly.transform_month,
@@ -43,6 +43,8 @@ JOBS = {
     "repair_quarantine": snapshots.repair_quarantine,
     "measure_drift": snapshots.measure_drift,
     "zip9_presence_history": snapshots.zip9_presence_history,
+    "report_as_of_month": history.report_as_of_month,
+    "zip_reassignments": history.zip_reassignments,
     "filter_text": explore.filter_text,
     "filter_numeric_range": explore.filter_numeric_range,
     "filter_categorical": explore.filter_categorical,
@@ -60,7 +62,7 @@ JOBS = {
     "month_over_month_report": audits.month_over_month_report,
 }
 ORDERED = {"sort_report", "preview_report"}
-MODULES = {"audits": audits, "explore": explore, "ingest": ingest, "monthly": monthly, "snapshots": snapshots}
+MODULES = {"audits": audits, "explore": explore, "history": history, "ingest": ingest, "monthly": monthly, "snapshots": snapshots}
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])

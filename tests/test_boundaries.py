@@ -3,6 +3,7 @@
 import json
 import math
 
+import numpy as np
 import pytest
 
 from zipfolio.operators import geometry as geo
@@ -127,3 +128,59 @@ def test_map_layer_and_coverage(spark, tables, features):
         if not (z in geo_zips and has and not null):
             expect[z] = (z in geo_zips, has, null)
     assert rows == expect
+
+
+def check_shared_borders(before, after, tolerance):
+    """Rings keep vertices in order, close, and have 4 points; junctions stay; a vertex stays in all its rings or in none."""
+    assert before.keys() == after.keys()
+    joined, kept_in = {}, {}
+    for shape in before.values():
+        for ring in (r for polygon in shape for r in polygon):
+            for a, b in zip(map(tuple, ring), map(tuple, ring[1:])):
+                if a != b:
+                    joined.setdefault(a, set()).add(b)
+                    joined.setdefault(b, set()).add(a)
+    for key, shape in before.items():
+        assert [len(p) for p in shape] == [len(p) for p in after[key]]
+        for ring, kept in zip((r for p in shape for r in p), (r for p in after[key] for r in p)):
+            ring, kept = [tuple(p) for p in ring], [tuple(p) for p in kept]
+            start = ring.index(kept[0])
+            turned = ring[start:-1] + ring[:start + 1]
+            rest = iter(turned)
+            assert kept[0] == kept[-1] and len(kept) >= 4 and all(p in rest for p in kept)
+            stops = [i for i, p in enumerate(turned) if p in set(kept)]
+            for i, j in zip(stops, stops[1:]):
+                if j - i > 1:
+                    line = np.array(turned[i:j + 1])
+                    assert geo._segment_distances(line[1:-1], line[0], line[-1]).max() <= tolerance
+            for p in set(ring):
+                kept_in.setdefault(p, set()).add(p in set(kept))
+    assert all(len(found) == 1 for found in kept_in.values())
+    assert all(kept_in[p] == {True} for p, others in joined.items() if len(others) > 2)
+
+
+def test_neighbours_still_meet_after_simplification(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/zip_outlines.parquet").collect()
+    features = [json.loads(r.feature_json) for r in lines]
+    before = {f["properties"]["ZCTA5CE20"]: f["geometry"]["coordinates"] if f["geometry"]["type"] == "MultiPolygon"
+              else [f["geometry"]["coordinates"]] for f in features if f["geometry"]}
+    rows = jobs.simplify_shared_borders(spark, f"{data_root}/sf0.001").collect()
+    check_shared_borders(before, {r.zip5: r.geometry for r in rows}, 200)
+    assert sum(r.n_points_out for r in rows) < sum(r.n_points_in for r in rows) / 4
+
+
+def test_small_and_enclosed_areas_keep_three_corners_alike(spark):
+    """Made-up areas of a few metres: two that share a border, and one that fills a hole of the second."""
+    def at(*points):
+        return [[x * 1e-5, y * 1e-5] for x, y in points]
+
+    left = at((0, 0), (5, 0), (6, 4), (5, 9), (0, 9), (0, 0))
+    right = at((5, 9), (6, 4), (5, 0), (20, 0), (20, 9), (5, 9))
+    island = at((10, 2), (12, 2), (13, 5), (12, 6), (10, 6), (10, 2))
+    hole = [island[i] for i in (3, 2, 1, 0, 4, 3)]
+    shapes = {"1": [[left]], "2": [[right, hole]], "3": [[island]], "4": [[at((50, 50), (50, 50), (50, 50), (50, 50))]]}
+    df = spark.createDataFrame(list(shapes.items()), "zip5 string, geometry array<array<array<array<double>>>>")
+    found = {r.zip5: r for r in geo.simplify_shared(df.unionByName(df)).collect()}
+    check_shared_borders({k: shapes[k] for k in "123"}, {k: found[k].geometry for k in "123"}, 200)
+    assert [found[k].n_points_out for k in "1234"] == [4, 8, 4, 4] and found["4"].geometry == shapes["4"]
+    assert geo.simplify_shared(df.where("false")).count() == 0

@@ -8,7 +8,7 @@ gathered on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -135,3 +135,108 @@ def simplify(df: DataFrame, tolerance_m: float = 200.0, partitions: int | None =
                                 "properties_json": pdf["properties_json"]})
 
     return src.mapInPandas(run, SIMPLIFIED_SCHEMA)
+
+
+# ------------------------------------------------------------------------------------------ shared borders
+
+def _ring_vertices(ring: Sequence) -> np.ndarray:
+    """The vertices of a closed ring without the closing one and without immediate repeats."""
+    points = np.array([np.asarray(p, dtype=float) for p in ring], dtype=float).reshape(-1, 2)
+    return points[(points != np.roll(points, 1, axis=0)).any(axis=1)]
+
+
+def _kept_of_borders(ring: np.ndarray, fixed: np.ndarray, tol: float) -> np.ndarray:
+    """Marks the vertices that Douglas-Peucker keeps of each line between two fixed ones.
+
+    A line is always simplified from the end that makes its coordinates smaller, and a ring without fixed vertices from
+    its smallest vertex, so every ring that has the line keeps the same vertices of it.
+    """
+    kept = fixed.copy()
+    stops = np.flatnonzero(fixed).tolist() or [min(range(len(ring)), key=lambda i: tuple(ring[i]))]
+    for start, end in zip(stops, [*stops[1:], stops[0] + len(ring)], strict=True):
+        line = np.arange(start, end + 1) % len(ring)
+        if ring[line[::-1]].tolist() < ring[line].tolist():
+            line = line[::-1]
+        kept[line[_douglas_peucker(ring[line], tol)]] = True
+    return kept
+
+
+def _wanted_vertices(ring: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Vertices that a ring needs on top of the kept ones to have three: each time the one farthest from the outline."""
+    before = kept.copy()
+    while kept.sum() < min(3, len(ring)):
+        corners = ring[kept]
+        away = np.min([_segment_distances(ring, a, b) for a, b in zip(corners, np.roll(corners, 1, axis=0), strict=True)], axis=0)
+        kept[max(np.flatnonzero(~kept), key=lambda i: (round(away[i], 6), *ring[i]))] = True
+    return ring[kept & ~before]
+
+
+def _marked(ring: np.ndarray, points: Sequence | None) -> np.ndarray:
+    chosen = {tuple(p) for p in points} if points is not None else set()
+    return np.array([tuple(p) in chosen for p in ring.tolist()], dtype=bool)
+
+
+def _mark_points(shapes: DataFrame, points: DataFrame, name: str) -> DataFrame:
+    """``shapes`` with those of their vertices that are among ``points`` (one column, ``point``)."""
+    vertices = shapes.select("shape_key", F.explode(F.array_distinct(F.flatten(F.flatten("geometry")))).alias("point"))
+    found = vertices.join(points, "point").groupBy("shape_key").agg(F.collect_set("point").alias(name))
+    return shapes.join(found, "shape_key", "left")
+
+
+def junctions(df: DataFrame) -> DataFrame:
+    """The vertices (column ``point``) that edges of any ring join to three or more other vertices."""
+    rings = df.select(F.explode(F.flatten("geometry")).alias("ring")).where(F.size("ring") > 1)
+    edges = rings.select(F.explode(F.arrays_zip(F.expr("slice(ring, 1, size(ring) - 1)").alias("a"),
+                                                F.expr("slice(ring, 2, size(ring) - 1)").alias("b"))).alias("e"))
+    both = edges.where("e.a <> e.b").select(F.inline(F.array(
+        F.struct(F.col("e.a").alias("point"), F.col("e.b").alias("other")),
+        F.struct(F.col("e.b").alias("point"), F.col("e.a").alias("other")))))
+    return both.distinct().groupBy("point").count().where("count >= 3").select("point")
+
+
+def simplify_shared(df: DataFrame, tolerance_m: float = 200.0) -> DataFrame:
+    """Simplify shapes that border on each other so that neighbours still meet exactly.
+
+    Input and output are those of :func:`simplify`; vertices are the same when their coordinates are equal.  Junctions stay,
+    and each border between two of them is simplified alike in all rings that have it.  A ring that would be left with
+    fewer than three corners keeps its farthest vertices, which then stay in its neighbours too.  Edges are matched by a
+    shuffle on their ends, so shapes meet wherever they are stored.
+    """
+    if "properties_json" not in df.columns:
+        df = df.withColumn("properties_json", F.lit(None).cast("string"))
+    shapes = (df.where(F.col("geometry").isNotNull()).select("zip5", "geometry", "properties_json")
+              .withColumn("shape_key", F.xxhash64("zip5", "geometry")))
+    shapes = _mark_points(shapes, junctions(shapes), "joined")
+    tol = float(tolerance_m)
+
+    def wanted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            points = []
+            for geometry, joined in zip(pdf["geometry"], pdf["joined"], strict=True):
+                for ring in map(_ring_vertices, (ring for polygon in geometry for ring in polygon)):
+                    fixed = _marked(ring, joined)
+                    if len(ring) and fixed.sum() < 3:  # other rings keep three corners anyway
+                        points += _wanted_vertices(ring, _kept_of_borders(ring, fixed, tol)).tolist()
+            yield pd.DataFrame({"point": pd.Series(points, dtype=object)})
+
+    def simplified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for row in pdf.itertuples(index=False):
+                n_in, geometry = 0, []
+                for polygon in row.geometry:
+                    geometry.append([])
+                    for whole in polygon:
+                        n_in += len(whole)
+                        ring = _ring_vertices(whole)
+                        if len(ring):
+                            ring = ring[_kept_of_borders(ring, _marked(ring, row.joined), tol) | _marked(ring, row.wanted)]
+                            geometry[-1].append([*ring.tolist(), ring[0].tolist()])
+                        else:  # all vertices are one
+                            geometry[-1].append([list(map(float, p)) for p in whole])
+                n_out = sum(len(ring) for polygon in geometry for ring in polygon)
+                rows.append((row.zip5, n_in, n_out, geometry, row.properties_json))
+            yield pd.DataFrame(rows, columns=["zip5", "n_points_in", "n_points_out", "geometry", "properties_json"])
+
+    more = shapes.select("geometry", "joined").mapInPandas(wanted, "point array<double>").distinct()
+    return _mark_points(shapes, more, "wanted").drop("shape_key").mapInPandas(simplified, SIMPLIFIED_SCHEMA)

@@ -40,12 +40,23 @@ def simplify_boundaries(spark: SparkSession, tables_dir: str, tolerance_m: float
                         out_dir: str | None = None) -> DataFrame:
     """Simplify every shape at ``tolerance_m`` metres, write the result as GeoJSON lines with each feature's
     own properties, and return zip5, point counts and the simplified geometry as written."""
-    out = out_dir or shared_work_dir(spark, "simplified")
     parsed = bd.parse_features(read_zip_shapes(spark, tables_dir))
-    bd.write_geojson_lines(geo.simplify(parsed, tolerance_m), out)
+    return _write_simplified(parsed, geo.simplify(parsed, tolerance_m), out_dir or shared_work_dir(spark, "simplified"))
+
+
+def simplify_shared_borders(spark: SparkSession, tables_dir: str, tolerance_m: float = 200.0,
+                            out_dir: str | None = None) -> DataFrame:
+    """The same for areas that border on each other: neighbours still meet exactly, without gaps or overlaps."""
+    parsed = bd.parse_features(read_zip_shapes(spark, tables_dir, "zip_outlines"))
+    return _write_simplified(parsed, geo.simplify_shared(parsed, tolerance_m), out_dir or shared_work_dir(spark, "outlines"))
+
+
+def _write_simplified(parsed: DataFrame, simplified: DataFrame, out: str) -> DataFrame:
+    """Write simplified shapes as GeoJSON lines and read them back with the points before and after."""
+    bd.write_geojson_lines(simplified, out)
     n_points = F.size(F.flatten(F.flatten(F.col("geometry")))).cast("int")
     before = parsed.where(F.col("geometry").isNotNull()).select("zip5", n_points.alias("n_points_in"))
-    written = bd.read_geojson_lines(spark, out).select("zip5", n_points.alias("n_points_out"), "geometry")
+    written = bd.read_geojson_lines(parsed.sparkSession, out).select("zip5", n_points.alias("n_points_out"), "geometry")
     return before.join(written, "zip5", "inner").select("zip5", "n_points_in", "n_points_out", "geometry")
 
 

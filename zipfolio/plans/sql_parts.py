@@ -26,12 +26,12 @@ INT_FILLED = ["household_count", "person_count", "homebuyers", "first_homebuyers
 CREDIT = f"(SELECT *, {_YEAR} AS year, {_MONTH} AS month FROM credit_snapshots)"
 
 
-def _num(c: str) -> str:
+def number(c: str) -> str:
     return f"(CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END)"
 
 
 def count_slots(family: str) -> str:
-    return " + ".join(f"(CASE WHEN {_num(c)} <> 0 THEN 1 ELSE 0 END)" for c in schemas.slot_limits(family))
+    return " + ".join(f"(CASE WHEN {number(c)} <> 0 THEN 1 ELSE 0 END)" for c in schemas.slot_limits(family))
 
 
 def flag() -> str:
@@ -39,8 +39,8 @@ def flag() -> str:
     for fam in schemas.LOAN_FAMILIES:
         for i in schemas.SLOTS:
             cols = schemas.slot_columns(fam, i)
-            on = " AND ".join(f"{_num(c)} <> 0" for c in cols)
-            off = " AND ".join(f"{_num(c)} = 0" for c in cols)
+            on = " AND ".join(f"{number(c)} <> 0" for c in cols)
+            off = " AND ".join(f"{number(c)} = 0" for c in cols)
             parts.append(f"(({on}) OR ({off}))")
     return " AND ".join(parts)
 
@@ -71,8 +71,8 @@ def processed(src: str, extra: str = "") -> str:
     """The 63 processed columns (measures spread), plus ``extra`` columns of the source."""
     filled = []
     for c in schemas.MEASURES:
-        filled.append(f"{_num('j.' + c)} AS {c}" if c in DOUBLE_FILLED else f"j.{c}")
-    filled.append(f"{_num('j.age')} AS age")
+        filled.append(f"{number('j.' + c)} AS {c}" if c in DOUBLE_FILLED else f"j.{c}")
+    filled.append(f"{number('j.age')} AS age")
     filled += [f"CAST(coalesce(j.{c}, 0) AS INTEGER) AS {c}" for c in INT_FILLED]
     derived = [f"CAST({count_slots('mortgage')} AS INTEGER) AS count_mtg_event",
                f"CAST({count_slots('homeequity')} AS INTEGER) AS count_heq_event",

@@ -47,6 +47,19 @@ def read_region_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "region_zips")).select(F.col("zip5").cast("string"))
 
 
-def read_zip_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ZIP boundary features, one GeoJSON Feature text per row in ``feature_json``."""
-    return spark.read.parquet(table_path(tables_dir, "zip_shapes")).select(F.col("feature_json").cast("string"))
+def read_zip_shapes(spark: SparkSession, tables_dir: str, name: str = "zip_shapes") -> DataFrame:
+    """ZIP boundary features, one GeoJSON Feature text per row in ``feature_json``.  The table ``zip_outlines`` holds areas
+    that border on each other."""
+    return spark.read.parquet(table_path(tables_dir, name)).select(F.col("feature_json").cast("string"))
+
+
+def read_demographic_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demographic listings with the day they were listed: the 7 columns of the listing, then ``listed_on``."""
+    schema = T.StructType([*schemas.DEMOGRAPHIC_SCHEMA.fields, T.StructField("listed_on", T.DateType())])
+    return _bind(spark.read.parquet(table_path(tables_dir, "demographic_listings")), schema)
+
+
+def read_zip_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State and major city of every ZIP code from ``valid_from`` until the code's next row."""
+    schema = T.StructType([*schemas.GEOGRAPHY_SCHEMA.fields, T.StructField("valid_from", T.DateType())])
+    return _bind(spark.read.parquet(table_path(tables_dir, "zip_assignments")), schema)
