@@ -233,16 +233,19 @@ def _extract(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_key, strings): for each document with repeats, ranges (start, n) of byte positions where a string starts
-    that also starts earlier.  ``docs`` has doc_id, doc_key and text; documents without an id come last."""
-    by_id = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-    segments = by_id.select("doc_id", "doc_key", "text").mapInArrow(lambda b: _cut_texts(b, length), SEGMENTS)
+    that also starts earlier.  ``docs`` has doc_id, doc_key and text; documents without an id come last.
+
+    The texts are dealt by doc_key for the second look at them.  A caller that joins the result to ``docs`` dealt in the
+    same way, and with these columns only, makes Spark use one shuffle of the texts for both.
+    """
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
+    segments = docs.select(order, "doc_key", "text").mapInArrow(lambda b: _cut_texts(b, length), SEGMENTS)
     marks = (segments.repartition("anchor").sortWithinPartitions("anchor", "bytes_hash", "doc_id", "doc_key", "start")
              .select("anchor", "bytes_hash", "doc_key", "start", "n").mapInArrow(_mark_segments, MARKS))
     marks = materialise(marks.groupBy("doc_key").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("marks")))
     open_marks = (marks.select("doc_key", F.filter("marks", lambda m: m["anchor"].isNotNull()).alias("marks"))
                   .where(F.size("marks") > 0))
-    compared = (by_id.select("doc_id", "doc_key", "text").join(open_marks, "doc_key")
-                .select("doc_id", "doc_key", "text", "marks")
+    compared = (docs.repartition("doc_key").join(open_marks, "doc_key").select(order, "doc_key", "text", "marks")
                 .mapInArrow(lambda b: _extract(b, length), "anchor bigint, doc_id bigint, doc_key bigint, start int, data binary")
                 .repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(lambda b: _compare_segments(b, length), "doc_key bigint, start int, n int"))
@@ -296,8 +299,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     one another in id and text count as one document and get the same result.
     """
     keyed = docs.withColumn("_doc_key", F.xxhash64("doc_id", "text"))
-    found = repeated_strings(keyed.select("doc_id", F.col("_doc_key").alias("doc_key"), "text"), length)
-    joined = keyed.join(found.select(F.col("doc_key").alias("_doc_key"), F.col("strings").alias("_strings")), "_doc_key", "left")
+    found = repeated_strings(keyed.select("doc_id", "text", F.col("_doc_key").alias("doc_key")), length)
+    joined = keyed.repartition("_doc_key").join(found.select(F.col("doc_key").alias("_doc_key"), F.col("strings").alias("_strings")), "_doc_key", "left")
     return joined.withColumn("remaining", remaining_text(F.col("text"), F.col("_strings"), length)).drop("_doc_key", "_strings")
 
 
