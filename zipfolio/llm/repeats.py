@@ -68,10 +68,29 @@ def _cut_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
                 found.append((anchor.view(np.int64), bytes_hash.view(np.int64), np.full(len(n), doc_id.as_py()),
                               np.full(len(n), doc_key.as_py()), start.astype(np.int32), n.astype(np.int32)))
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
+            columns = _settle_copies(*[np.concatenate(c) for c in zip(*found, strict=True)])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
                                              ["anchor", "bytes_hash", "doc_id", "doc_key", "start", "n"])
 
 
+def _settle_copies(anchor: np.ndarray, bytes_hash: np.ndarray, doc_id: np.ndarray, doc_key: np.ndarray, start: np.ndarray,
+                   n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Segments before they are dealt by anchor.  Of equal segments within one batch only the first has to be compared with the
+    rest of the corpus.  The others are copies for certain: a negative n says so, and their own place deals them, so that a
+    passage that comes very often does not gather in one task.  Segments of a repeated row are left out."""
+    order = np.lexsort((start, doc_key, doc_id, bytes_hash, anchor))
+    here, before = order[1:], order[:-1]
+    copy = (anchor[here] == anchor[before]) & (bytes_hash[here] == bytes_hash[before])
+    repeated = copy & (doc_key[here] == doc_key[before]) & (start[here] == start[before])
+    kept = np.ones(len(order), bool)
+    kept[here[repeated]] = False
+    copies = here[copy]
+    anchor[copies] = doc_key[copies] + start[copies]
+    bytes_hash[copies] = 0
+    n[copies] *= -1
+    return tuple(c[kept] for c in (anchor, bytes_hash, doc_id, doc_key, start, n))  # in document order, which compresses well
+
+
 def _mark_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by anchor, bytes, document and start.  Yields later copies of a segment, without an anchor, and
     the first of equal segments where an anchor has several different ones.  Holds one row between batches."""
@@ -84,6 +103,9 @@ def _mark_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     first, shared = last, False  # the newest first segment, and whether its anchor had one before
     for batch in batches:
         rows = np.stack([batch[c].to_numpy() for c in ("anchor", "bytes_hash", "doc_key", "start", "n")]).astype(np.int64)
+        copies, rows = rows[:, rows[4] < 0], rows[:, rows[4] > 0]
+        copies[4] *= -1
+        yield rows_of(copies, False)
         if not rows.shape[1]:
             continue
         both = np.concatenate([last, rows], axis=1)
