@@ -42,3 +42,22 @@ def test_restart_and_replay_reach_the_same_store(spark, data_root, tmp_path):
     assert_same_rows(rows_of_spark(pack_measures(st.read_processed(spark, store))), want)
     reports = st.read_report_csv_all(spark, store)
     assert reports.count() == duck(tables).sql(f"SELECT count(*) FROM {q.MULTI_REPORT}").fetchall()[0][0]
+
+
+def test_restating_one_area_rewrites_one_bucket(spark, data_root, tmp_path):
+    tables, store = f"{data_root}/sf0.001", st.Store(str(tmp_path))
+    demo, geo = read_demographics(spark, tables), read_zip_geography(spark, tables)
+    credit = read_credit_snapshots(spark, tables)
+    upsert = dl.upsert_batch(store, demo, geo)
+    upsert(credit, 0)
+    before = {p: p.read_bytes() for p in (tmp_path / "processed").rglob("*.parquet")}
+    area = st.read_processed(spark, store).where("month = 6").first().zip9_code
+    late = credit.where((F.col("zip9_code") == area) & (F.col("source_file") == "zip9_coded_201906_pv.csv")).limit(1)
+    upsert(late.withColumns({"bankcard_limit": F.lit(7.0), "received_at": F.expr("timestamp_ntz'2030-01-01'")}), 1)
+    after = {p: p.read_bytes() for p in (tmp_path / "processed").rglob("*.parquet")}
+    assert len({p.parent for p in before.keys() ^ after.keys()}) == 1 and all(after[p] == before[p] for p in before.keys() & after.keys())
+    stored = st.read_processed(spark, store).where((F.col("month") == 6) & (F.col("zip9_code") == area)).collect()
+    assert {r.bankcard_limit for r in stored} == {7.0}
+    # Only the bucket's folders of the log are read.
+    raw = dl.read_raw_log(spark, store).where("year = 2019 and month = 6 and bucket = 1")
+    assert "PartitionFilters: [isnotnull(year" in raw._jdf.queryExecution().toString()

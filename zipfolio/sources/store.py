@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -131,7 +132,7 @@ def read_processed(spark: SparkSession, store: Store) -> DataFrame:
     prune partitions."""
     if not path_exists(spark, store.processed, schemas.STORED_SCHEMA):
         return spark.createDataFrame([], schemas.STORED_SCHEMA)
-    return spark.read.schema(schemas.STORED_SCHEMA).parquet(store.processed)
+    return spark.read.schema(schemas.STORED_SCHEMA).parquet(store.processed).select(*schemas.STORED_SCHEMA.names)
 
 
 def read_processed_month(spark: SparkSession, store: Store, year: int, month: int) -> DataFrame:
@@ -140,7 +141,7 @@ def read_processed_month(spark: SparkSession, store: Store, year: int, month: in
     df = (spark.read.schema(schemas.STORED_SCHEMA)
           .option("basePath", store.processed)
           .parquet(store.month_dir(year, month)))
-    return df.where((F.col("year") == int(year)) & (F.col("month") == int(month)))
+    return df.where((F.col("year") == int(year)) & (F.col("month") == int(month))).select(*schemas.STORED_SCHEMA.names)
 
 
 def stored_periods(spark: SparkSession, store: Store) -> DataFrame:
@@ -170,15 +171,16 @@ def write_month(df: DataFrame, store: Store, year: int, month: int, mode: str =
     return {"overwrite": "replaced", "append": "appended"}[mode]
 
 
-def write_months(df: DataFrame, store: Store, mode: str = "overwrite") -> None:
+def write_months(df: DataFrame, store: Store, mode: str = "overwrite", parts: Sequence[str] = ("year", "month")) -> None:
     """Write several months in one job.  ``overwrite`` replaces exactly the months present in ``df``
-    (dynamic partition overwrite), ``append`` adds files to them; other months are never touched."""
+    (dynamic partition overwrite), ``append`` adds files to them; other months are never touched.  With more columns
+    in ``parts``, exactly the parts of months present in ``df`` are replaced."""
     mode = normalise_mode(mode)
     if mode not in ("overwrite", "append"):
         raise ValueError("multi-month writes take overwrite or append; settle other modes per month first")
-    (df.select(*schemas.PROCESSED_COLUMNS, "year", "month")
+    (df.select(*schemas.PROCESSED_COLUMNS, *parts)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(store.processed))
+     .partitionBy(*parts).parquet(store.processed))
 
 
 def log_completed(spark: SparkSession, store: Store, rows: list[tuple[int, int, int]], run_id: str) -> None:

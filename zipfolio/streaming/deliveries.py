@@ -3,24 +3,25 @@
 Deliveries arrive as files of delivered rows (the 53 monthly columns, ``source_file``, ``received_at``).
 Each micro-batch is handled by ``foreachBatch`` in three idempotent steps:
 
-1. the batch's rows are appended to a raw log under ``batch=<id>/year=/month=`` with overwrite of that
+1. the batch's rows are appended to a raw log under ``batch=<id>/year=/month=/bucket=`` with overwrite of that
    batch's own folder, so a batch replayed after a restart replaces its earlier attempt instead of
-   duplicating it;
-2. the periods the batch touches are recomputed from the raw log: current version per (period, zip9_code)
+   duplicating it.  The bucket is a hash of the zip9 code;
+2. the buckets the batch touches are recomputed from the raw log: current version per (period, zip9_code)
    (latest delivery, repeats once), then the monthly transformation, written with dynamic partition
    overwrite, so restatements replace earlier versions and late rows of old periods are applied however
    late they arrive;
-3. the reports of those periods are rebuilt from what was stored.
+3. the reports of the periods touched are rebuilt from what was stored.
 
 The streaming query's checkpoint records which files were consumed, so a stopped stream resumes where it
-stopped.  Work per batch is proportional to the periods it touches, never to the whole history.
+stopped.  A batch that restates one area reads and rewrites one bucket of one month, however large the month is.
+A stream's store is its own: its months are cut into buckets, those of the batch jobs are not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +32,8 @@ from zipfolio.operators.snapshots import dedup_snapshots, with_period
 from zipfolio.plans.ingest import write_reports
 from zipfolio.sources import store as st
 
+# Parts of a month that are rewritten on their own.  A stream keeps the number it started with; give large months more.
+BUCKETS = 8
 RAW_COLUMNS = schemas.SNAPSHOT_COLUMNS + ["source_file", "received_at"]
 
 
@@ -47,39 +50,42 @@ def raw_log_dir(store: st.Store) -> str:
 
 
 def read_raw_log(spark: SparkSession, store: st.Store) -> DataFrame:
-    """Every delivered row the stream has logged, with ``year`` and ``month``."""
+    """Every delivered row the stream has logged, with ``year``, ``month`` and ``bucket``."""
     sch = T.StructType(schemas.DELIVERY_SCHEMA.fields + [T.StructField("batch", T.LongType())]
-                       + schemas.PERIOD_FIELDS)
+                       + schemas.PERIOD_FIELDS + [T.StructField("bucket", T.IntegerType())])
     return spark.read.schema(sch).parquet(raw_log_dir(store))
 
 
-def refresh_periods(spark: SparkSession, store: st.Store, periods: list[tuple[int, int]],
-                    demographics: DataFrame, geography: DataFrame) -> None:
-    """Recompute the processed rows and reports of ``periods`` from the raw log."""
-    if not periods:
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("zip9_code"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def refresh_buckets(spark: SparkSession, store: st.Store, touched: list[tuple[int, int, int]], demographics: DataFrame,
+                    geography: DataFrame, buckets: int = BUCKETS) -> None:
+    """Recompute the processed rows of the ``touched`` (year, month, bucket) from the raw log, and the reports of their months.
+    Only the folders of these buckets are read."""
+    if not touched:
         return
-    cond = None
-    for y, m in periods:
-        c = (F.col("year") == y) & (F.col("month") == m)
-        cond = c if cond is None else cond | c
-    raw = read_raw_log(spark, store).where(cond).drop("batch")
-    current = dedup_snapshots(raw).select(*schemas.SNAPSHOT_COLUMNS, "year", "month")
-    processed = transform_credit(current, demographics, geography)
-    st.write_months(processed, store, "overwrite")
-    write_reports(spark, store, periods)
+    folder = (F.col("year") * 100 + F.col("month")).cast("long") * 1_000_000 + F.col("bucket")
+    raw = read_raw_log(spark, store).where(folder.isin([(y * 100 + m) * 1_000_000 + b for y, m, b in touched])).drop("batch", "bucket")
+    current = dedup_snapshots(raw).select(*schemas.SNAPSHOT_COLUMNS, "year", "month", _bucket(buckets))
+    st.write_months(transform_credit(current, demographics, geography), store, "overwrite", ("year", "month", "bucket"))
+    write_reports(spark, store, sorted({(y, m) for y, m, _ in touched}))
 
 
-def upsert_batch(store: st.Store, demographics: DataFrame, geography: DataFrame) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: log the batch, then refresh the periods it touches."""
+def upsert_batch(store: st.Store, demographics: DataFrame, geography: DataFrame,
+                 buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function: log the batch, then refresh the buckets it touches."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = with_period(batch.select(*RAW_COLUMNS)).where(F.col("month").isNotNull())
-        (rows.write.mode("overwrite").partitionBy("year", "month")
+        rows = with_period(batch.select(*RAW_COLUMNS)).where(F.col("month").isNotNull()).select("*", _bucket(buckets))
+        parts = ["year", "month", "bucket"]
+        (rows.repartition(*parts).write.mode("overwrite").partitionBy(*parts)
          .parquet(f"{raw_log_dir(store)}/batch={int(batch_id)}"))
         logged = read_raw_log(spark, store).where(F.col("batch") == int(batch_id))
-        periods = [(r["year"], r["month"]) for r in logged.select("year", "month").distinct().collect()]
-        refresh_periods(spark, store, periods, demographics, geography)
+        touched = [tuple(r) for r in logged.select(*parts).distinct().collect()]  # at most ``buckets`` for each month
+        refresh_buckets(spark, store, touched, demographics, geography, buckets)
 
     return run
 
