@@ -1,9 +1,10 @@
 """Language identification with interpolated Kneser-Ney character models, one for each language.
 
-Letters fall into 63 classes and everything between words is one boundary, so a trigram of classes is a number
-below 2^18: a model has at most that many entries for each language, whatever the corpus holds.  The counts
-cover all training texts and are summed by Spark.  Tasks look trigrams up in one sorted array that has the cost
-in bits under every language beside it, and take the language with the lowest cost for each character.
+A model is made of real characters: letters in lower case, with everything between words as one boundary.  Three
+characters of 21 bits make one 64-bit number, so every trigram has a number of its own in any alphabet, and the model
+grows with what the corpus holds.  Spark counts the trigrams of all training texts.  Tasks look trigrams up in sorted
+arrays that have the cost in bits under every language beside them, and take the language with the lowest cost for
+each character.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zipfolio.llm.texts import materialise, read_table
+from zipfolio.llm.texts import materialise, read_table, slices
 
-CLASS_BITS = 6
-CLASSES = 2 ** CLASS_BITS
+CHARACTER_BITS = 21
+ORDER = 3
 DISCOUNT = 0.75
 UNKNOWN = "und"
 # Share of a language's own training texts that its rejection limit lets through.
@@ -31,103 +32,125 @@ SHARPNESS = 8.0
 
 
 @lru_cache(maxsize=1)
-def _letter_classes() -> np.ndarray:
-    """Class of every code point: 0 for no letter, 1 to 26 for a to z of either case, 27 to 63 for other letters."""
-    table = np.zeros(0x110000, np.uint8)
-    for point in range(0x110000):
-        letter = chr(point)
-        if letter.isalpha():
-            low = ord(letter.lower()[0])
-            table[point] = low - 96 if 97 <= low <= 122 else 27 + low % 37
-    return table
+def _lower_letters() -> np.ndarray:
+    """The lower-case letter of every code point that is a letter, 0 for the others."""
+    letters = (chr(point) for point in range(0x110000))
+    return np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in letters), np.int64, 0x110000)
 
 
 def _trigrams(text: str | None) -> np.ndarray:
-    """Trigram codes of a text, one for each letter and each word end; empty for a text without letters."""
+    """Trigram numbers of a text, one for each letter and each word end; empty for a text without letters."""
     points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    classes = np.concatenate(([0], _letter_classes()[points], [0])).astype(np.int32)
-    if not classes.any():
-        return classes[:0]
-    classes = classes[(classes > 0) | np.concatenate(([True], classes[:-1] > 0))]
-    classes = np.concatenate(([0], classes))
-    return (classes[:-2] << 2 * CLASS_BITS) | (classes[1:-1] << CLASS_BITS) | classes[2:]
+    letters = np.concatenate(([0], _lower_letters()[points], [0]))
+    if not letters.any():
+        return letters[:0]
+    letters = letters[(letters > 0) | np.concatenate(([True], letters[:-1] > 0))]
+    letters = np.concatenate(([0], letters))
+    return (letters[:-2] << 2 * CHARACTER_BITS) | (letters[1:-1] << CHARACTER_BITS) | letters[2:]
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums for each task: at most 2^18 numbers for each language."""
-    sums: dict[str, np.ndarray] = {}
+    """Counts for each slice of texts and language."""
     for batch in batches:
-        for lang, text in zip(*[batch[c] for c in ("lang", "text")], strict=True):
-            grams = _trigrams(text.as_py())
-            if grams.size:
-                total = sums.setdefault(lang.as_py(), np.zeros(CLASSES ** 3, np.int64))
-                np.add.at(total, grams, 1)
-    for lang, total in sums.items():
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)),
-                                          pa.array(total[seen])], ["lang", "gram", "n"])
-
-
-def _kneser_ney(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Interpolated probabilities from trigram counts [a, b, c]: P(c | a, b), the weight that a context a, b gives
-    to the shorter context, and P(c | b).  Shorter contexts count distinct continuations, not occurrences."""
-    def interpolate(n: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        total = n.sum(-1, keepdims=True)
-        weight = np.where(total > 0, DISCOUNT * (n > 0).sum(-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        return np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1) + weight * lower, weight[..., 0]
-
-    pairs = (counts > 0).sum(0)
-    single, _ = interpolate((pairs > 0).sum(0).astype(float), np.full(CLASSES, 1 / CLASSES))
-    double, _ = interpolate(pairs.astype(float), single)
-    triple, weight = interpolate(counts.astype(float), double)
-    return triple, weight, double
+        at = 0
+        for texts in slices(batch["text"]):
+            found: dict[str, list[np.ndarray]] = {}
+            for lang, text in zip(batch["lang"].slice(at, len(texts)).to_pylist(), texts, strict=True):
+                found.setdefault(lang, []).append(_trigrams(text.as_py()))
+            at += len(texts)
+            for lang, grams in found.items():
+                seen, n = np.unique(np.concatenate(grams), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(n)],
+                                                 ["lang", "gram", "n"])
+
+
+def _shorter(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` characters of each gram."""
+    return grams & ((1 << order * CHARACTER_BITS) - 1)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in sorted ``keys``, and whether they are there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Costs in bits, one column for each language: of the trigrams that some language has seen (``grams``,
-    sorted), and of leaving a context and of a pair for all others."""
+class Level:
+    """Grams of one order that some language has seen and the contexts they follow, both sorted.  ``costs`` are the bits of the
+    last character after its context, ``leave`` those of a context that turns to the shorter one; a column for each language."""
 
-    languages: list[str]
     grams: np.ndarray
     costs: np.ndarray
+    contexts: np.ndarray
     leave: np.ndarray
-    pair: np.ndarray
+
+
+def _level(order: int, counts: list[tuple[np.ndarray, np.ndarray]], below: Level | None) -> Level:
+    """Interpolated costs of all grams under every language, from each language's grams and their counts."""
+    grams = np.unique(np.concatenate([g for g, _ in counts]))
+    contexts, context = np.unique(grams >> CHARACTER_BITS, return_inverse=True)
+    lower = np.full((len(grams), len(counts)), 1 / (len(grams) + 1)) if below is None else np.exp2(
+        -below.costs[_find(below.grams, _shorter(grams, order - 1))[0]])
+    costs, leave = np.empty(lower.shape), np.empty((len(contexts), len(counts)))
+    for lang, (own, n) in enumerate(counts):
+        times = np.zeros(len(grams))
+        times[_find(grams, own)[0]] = n
+        total = np.bincount(context, times)
+        weight = np.where(total > 0, DISCOUNT * np.bincount(context, times > 0) / np.maximum(total, 1), 1.0)
+        chance = np.maximum(times - DISCOUNT, 0) / np.maximum(total, 1)[context] + weight[context] * lower[:, lang]
+        costs[:, lang], leave[:, lang] = -np.log2(chance), -np.log2(weight)
+    return Level(grams, costs, contexts, leave)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Levels for one, two and three characters."""
+
+    languages: list[str]
+    levels: list[Level]
+
+    def _costs(self, order: int, grams: np.ndarray) -> np.ndarray:
+        """Bits of the last character of each gram, a column for each language.  A gram that no language has seen leaves its
+        context for the shorter one; a character that none has seen counts like any other rare one."""
+        if not order:
+            return np.full((len(grams), len(self.languages)), np.log2(len(self.levels[0].grams) + 1))
+        level = self.levels[order - 1]
+        at, seen = _find(level.grams, grams)
+        costs = level.costs[at]
+        if not seen.all():
+            new = grams[~seen]
+            at, known = _find(level.contexts, new >> CHARACTER_BITS)
+            costs[~seen] = np.where(known[:, None], level.leave[at], 0.0) + self._costs(order - 1, _shorter(new, order - 1))
+        return costs
 
     def bits(self, text: str | None) -> np.ndarray | None:
         """Cross-entropy in bits for each character under every language; None without letters."""
-        grams = np.sort(_trigrams(text))
-        if not grams.size or not self.languages:
-            return None
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        seen = self.grams[at] == grams
-        total = np.bincount(at[seen], minlength=0)
-        known = total @ self.costs[:len(total)]
-        new = grams[~seen]
-        return (known + self.leave[new >> CLASS_BITS].sum(0) + self.pair[new % CLASSES ** 2].sum(0)) / len(grams)
+        grams, n = np.unique(_trigrams(text), return_counts=True)
+        return n @ self._costs(ORDER, grams) / n.sum() if grams.size and self.languages else None
 
 
 def train_model(labelled: DataFrame) -> LanguageModel:
     """A model of every language in ``labelled`` (text, lang).  Rows without a language teach nothing."""
     counts = (labelled.where("lang is not null and text is not null").select("lang", "text")
-              .mapInArrow(_count_trigrams, "lang string, gram int, n bigint")
+              .mapInArrow(_count_trigrams, "lang string, gram bigint, n bigint")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))).toPandas()
     return _model_of(counts)
 
 
 def _model_of(counts: pd.DataFrame) -> LanguageModel:
+    """Shorter contexts count in how many places a gram occurs, not how often."""
     languages = sorted(counts["lang"].unique())
-    grams = np.sort(counts["gram"].unique()).astype(np.int32)
-    costs, leave, pair = [], [], []
-    for lang in languages:
-        own = counts[counts["lang"] == lang]
-        table = np.zeros(CLASSES ** 3, np.int64)
-        table[own["gram"]] = own["n"]
-        triple, weight, double = _kneser_ney(table.reshape(CLASSES, CLASSES, CLASSES))
-        costs.append(-np.log2(triple.ravel()[grams]))
-        leave.append(-np.log2(weight.ravel()))
-        pair.append(-np.log2(double.ravel()))
-    return LanguageModel(languages, grams, *[np.stack(x, axis=1) if x else np.zeros((0, 0)) for x in (costs, leave, pair)])
+    if not languages:
+        return LanguageModel([], [])
+    own = [counts[counts["lang"] == lang] for lang in languages]
+    by_order = [[(c["gram"].to_numpy(), c["n"].to_numpy()) for c in own]]
+    for order in range(ORDER - 1, 0, -1):
+        by_order.append([np.unique(_shorter(grams, order), return_counts=True) for grams, _ in by_order[-1]])
+    levels: list[Level] = []
+    for order, grams in enumerate(reversed(by_order), 1):
+        levels.append(_level(order, grams, levels[-1] if levels else None))
+    return LanguageModel(languages, levels)
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
