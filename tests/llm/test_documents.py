@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -118,6 +119,54 @@ def test_quality_counts_and_lines(spark):
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_a_phrase_in_a_long_paragraph_removes_nothing(spark):
+    paragraph = "The new privacy policy of the museum was discussed at length " + "by people who came to listen and to talk " * 2 + "all evening."
+    texts = ["Read our privacy policy.\n" + paragraph, paragraph]
+    rows = quality.judge_documents(documents(spark, texts), max_repeat_percent=100).collect()
+    assert [r.quality.clean_text for r in rows] == [paragraph] * 2 and all(r.quality.kept for r in rows)
+
+
+def test_quality_counts_match_plain_python(spark):
+    rng = random.Random(17)
+    parts = ["one two three four five ", "# note | x\n", "\n", "same line\n", "\t", "é$ <b>&amp; ", "word. "]
+    texts = [None, "", *["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(60)]]
+    for row in quality.judge_documents(documents(spark, texts)).collect():
+        words, text = words_of(row.text), row.text or ""
+        lines = [line for line in text.split("\n") if words_of(line)]
+        windows = collections.Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+        covered = {i + k for i in range(len(words) - 4) if windows[tuple(words[i:i + 5])] > 1 for k in range(5)}
+        assert (row.quality.word_chars, row.quality.n_symbols, row.quality.n_dup_lines, row.quality.base_failed) == (
+            sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+            len(words) < 10 or 100 * len(covered) > 20 * len(words))
+
+
+def targets_of(sizes):
+    """Targets by the rule: weights 5, 2, 1 in turn share 150% of all sizes; what passes 2 times a source goes to the others."""
+    order = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    full: dict = {}
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(full.values())
+        rest = {s: left * weight[s] / sum(weight[x] for x in order if x not in full) for s in order if s not in full}
+        over = {s: 2.0 * sizes[s] for s in rest if rest[s] > 2 * sizes[s]}
+        if not over:
+            return full | rest
+        full |= over
+
+
+def test_mix_targets_follow_the_rule_and_wordless_documents_are_taken_once(spark):
+    rng = random.Random(18)
+    sources = [rng.choice(["a", "b", "b", "b", "Z", "é", None]) for _ in range(300)]
+    docs = documents(spark, ["" if i % 9 == 0 else sentence(rng, rng.randint(1, 60)) for i in range(300)], sources)
+    rows = mixing.mix_documents(docs).select("source", "mix.*").collect()
+    sizes = collections.Counter()
+    for r in rows:
+        sizes[r.source] += r["size"]
+    want = targets_of(sizes)
+    assert all(abs(r.target - want[r.source]) < 1e-6 * r.target for r in rows)
+    assert {r.copies for r in rows if r["size"] == 0} == {1}
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(8)
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(600)]
@@ -171,6 +220,12 @@ def test_documents_that_quote_a_part_of_an_item_are_dropped(spark):
     assert [r.doc_id for r in decontaminate.drop_leaking_documents(docs, benchmark).collect()] == [1, None]
 
 
+def test_a_short_item_counts_only_where_it_fills_its_lines(spark):
+    benchmark = spark.createDataFrame([(1, "New York City"), (2, "What is the capital of Peru?")], "item_id bigint, text string")
+    docs = documents(spark, ["I flew to New York City last week.", "1\nWhat is the capital\nof Peru?\nLima", "Ask: what is the capital of Peru? Lima.", None])
+    assert [r.doc_id for r in decontaminate.drop_leaking_documents(docs, benchmark).collect()] == [0, 2, None]
+
+
 def test_benchmark_is_searched_one_block_at_a_time(spark, monkeypatch):
     rng = random.Random(13)
     items = [sentence(rng, 20) for _ in range(6)]
@@ -213,6 +268,18 @@ def test_rare_keys_are_redacted_beside_frequent_numbers(spark):
     assert text.count("[SECRET]") == 5 and not any(k in text for k in keys)
 
 
+def test_time_for_personal_data_follows_the_length_of_a_text():
+    """Made-up numbers that look like cards."""
+    def seconds(numbers):
+        text = " ".join(f"Number {i % 9000 + 1000} 2222 3333 4444 was paid." for i in range(numbers))
+        start = time.process_time()
+        assert len(list(privacy._loose(text, list(privacy._strict(text))))) > numbers / 2
+        return time.process_time() - start
+
+    seconds(100)
+    assert min(seconds(16_000) for _ in range(2)) < 8 * min(seconds(4_000) for _ in range(3))
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     rows = language.document_languages(spark, f"{data_root}/sf0.01").collect()
     known = {r.doc_id: r.lang for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang").collect()}

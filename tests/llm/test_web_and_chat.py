@@ -56,3 +56,9 @@ def test_conversations_read_back(spark):
         assert row.turns_sha256 == hashlib.sha256("".join(f"{r[2] or ''}\n{r[3] or ''}\n" for r in own).encode()).hexdigest()
         assert (row.loss_chars, row.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
     assert chat.read_back(chat.format_conversations(table.limit(0))).count() == 0
+
+
+def test_large_conversation_ids_stay_apart_beside_a_missing_one(spark):
+    rows = [(2 ** 53, 0, "user", "a"), (2 ** 53 + 1, 0, "user", "b"), (None, 0, "user", "c"), (0, 0, "user", "d")]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").coalesce(1)
+    assert {r.conv_id: r.n_turns for r in chat.format_conversations(table).collect()} == {i: 1 for i, *_ in rows}

@@ -62,11 +62,11 @@ def _assemble(ids: pa.Array, roles: pa.Array, texts: pa.Array) -> pa.RecordBatch
     ends = np.cumsum(length)
     buffer = pa.allocate_buffer(int(ends[-1]))
     np.take(source, np.repeat(begin - ends + length, length) + np.arange(ends[-1]), out=np.frombuffer(buffer, np.uint8))
-    conv = ids.to_numpy(zero_copy_only=False)
-    same = (conv[1:] == conv[:-1]) | ((conv[1:] != conv[1:]) & (conv[:-1] != conv[:-1]))  # nan stands for null
+    conv = np.stack([pc.fill_null(ids, 0).to_numpy(), pc.is_null(ids).to_numpy(zero_copy_only=False)])
+    same = (conv[:, 1:] == conv[:, :-1]).all(0)
     first = np.concatenate(([0], np.flatnonzero(~same) + 1))
-    turns = np.diff(first, append=len(conv))
-    part_starts = np.concatenate((ends[2::3] - length.reshape(-1, 3).sum(1), ends[-1:]))[np.append(first, len(conv))]
+    turns = np.diff(first, append=len(ids))
+    part_starts = np.concatenate((ends[2::3] - length.reshape(-1, 3).sum(1), ends[-1:]))[np.append(first, len(ids))]
     formatted = pa.StringArray.from_buffers(len(first), pa.py_buffer(part_starts.astype(np.int32)), buffer)
     learned = np.array([r == LEARNED_ROLE for r in coded.dictionary.to_pylist()])[code]
     of_part = np.repeat(part_starts[:-1], turns)

@@ -288,12 +288,26 @@ def _search(texts: Iterator[str | None], bench: Benchmark) -> list[list[tuple[in
     return [sorted(x) for x in found]
 
 
+def _fills_its_lines(text: str, start: int, end: int) -> bool:
+    """True when the lines of a find hold no other letters and digits."""
+    after = text.find("\n", end)
+    rest = text[text.rfind("\n", 0, start) + 1:start] + text[end:after if after >= 0 else len(text)]
+    return not any(c.isalnum() for c in rest)
+
+
 def find_leaks(text: Column, bench: Benchmark) -> Column:
-    """Benchmark passages in a text: item_id, start, end and edits.  A null or short text has none."""
+    """Benchmark passages in a text: item_id, start, end and edits.  A null or short text has none.
+
+    An item shorter than a passage may be a name or a phrase that any text can hold.  It counts only where it fills
+    whole lines, as a leaked question or answer does.
+    """
+    short = {i for i, size in zip(bench.ids, bench.sizes.tolist(), strict=True) if bench.passage and size < bench.passage}
+
     @F.arrow_udf(LEAKS)
     def of(texts: pa.Array) -> pa.Array:
-        found = [[dict(zip(("item_id", "start", "end", "edits"), x, strict=True)) for x in leaks]
-                 for leaks in _search((t.as_py() for t in texts), bench)]
+        found = [[dict(zip(("item_id", "start", "end", "edits"), x, strict=True)) for x in leaks
+                  if x[0] not in short or _fills_its_lines(texts[row].as_py(), x[1], x[2])]
+                 for row, leaks in enumerate(_search((t.as_py() for t in texts), bench))]
         return pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])))
 
     return of(text)

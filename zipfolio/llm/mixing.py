@@ -47,9 +47,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_s
 
 
 def _tilt(size: np.ndarray, n: np.ndarray, target: float, most: float) -> np.ndarray:
-    """Document rates by size whose expected words equal the target."""
-    rates = np.full(size.shape, float(most))
+    """Document rates by size whose expected words equal the target.  Documents without words keep the rate of 1."""
     held = size > 0
+    rates = np.where(held, float(most), 1.0)
     if not held.any() or target >= most * (size * n).sum():
         return rates
     x, words = size[held] / size[held].mean(), (size * n)[held].astype(float)

@@ -10,6 +10,7 @@ probabilities.  The number of patterns is bounded by the votes and shapes that e
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -128,7 +129,7 @@ def _loose(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[str,
             a, b = m.span()
             if kind == "card" and not 13 <= b - a - m[0].count(" ") - m[0].count("-") <= 19:
                 continue
-            at = int(np.searchsorted(starts, b)) if starts else 0
+            at = bisect_left(starts, b)
             if at and max(e for _, e in used[max(0, at - len(KINDS)):at]) > a:
                 continue
             used.insert(at, (a, b))

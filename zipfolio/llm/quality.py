@@ -1,8 +1,8 @@
 """Quality rules for documents: lines are cleaned first, then documents that lose too much text are rejected.
 
 Everything is a DataFrame expression, so the work stays in the JVM and needs no shuffle.  A line fails when it
-is a navigation row, a row of symbols or exclamation marks, a known boilerplate phrase, or a fragment without
-closing punctuation.  Failing lines are removed; a document that loses more than ``max_lost`` of its
+is a navigation row, a row of symbols or exclamation marks, a short line around a known boilerplate phrase, or a
+fragment without closing punctuation.  Failing lines are removed; a document that loses more than ``max_lost`` of its
 characters that way is rejected, as is one with too few words or too many repeated passages.
 """
 
@@ -26,6 +26,8 @@ CODE = r"[#*$%&<>{}=~^\\]"
 BLANKS = r"[\x20\x09-\x0D]+"
 BOILERPLATE = ("cookie policy", "uses cookies", "privacy policy", "terms of use", "terms of service", "all rights reserved",
                "enable javascript", "lorem ipsum", "subscribe to our newsletter", "click here", "skip to content")
+# Words of a line that a boilerplate phrase can make fail; a longer one is a paragraph that mentions it.
+BOILERPLATE_WORDS = 25
 CLOSED = r"[.!?…:;,\"'”’»)。！？]\s*$"
 
 
@@ -57,7 +59,7 @@ def _fails(line: Column) -> Column:
                 | (F.regexp_count(line, F.lit(CODE)) * 3 > words) & (words > 1)
                 | (_count_of(line, "!") * 2 > words) & (words > 2)
                 | (words < 3) & ~F.regexp_like(line, F.lit(CLOSED))
-                | reduce(or_, [F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE]))
+                | (words <= BOILERPLATE_WORDS) & reduce(or_, [F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE]))
 
     # The one-element array makes Spark work out both values once, not at every use.
     return F.exists(F.array(F.struct((_count_of(line, " ") + 1).alias("words"), F.lower(line).alias("low"))), judge)
