@@ -8,6 +8,7 @@ import time
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -62,13 +63,15 @@ def test_backward_extension_parts_suffixes_that_differ():
 def test_covering_masks_meet_every_pair_within_the_radius():
     rng = random.Random(4)
     masks = simhash.covering_masks(4)
+    deeper = simhash.covering_masks(4, level=1)
     for _ in range(2000):
         changed = sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4)))
-        assert any(not changed & m for m in masks)
+        assert any(not changed & m for m in masks) and any(not changed & m for m in deeper)
+    assert max((~(a | b) % 2 ** 64).bit_count() for a in masks for b in deeper) < 32
 
 
-@pytest.mark.parametrize("block", [3, 1000])
-def test_links_connect_what_close_pairs_connect(spark, block):
+@pytest.mark.parametrize("most", [32, simhash.BUCKET])
+def test_links_connect_what_close_pairs_connect(spark, most):
     rng = random.Random(5)
     prints = {0}
     for _ in range(12):
@@ -76,6 +79,9 @@ def test_links_connect_what_close_pairs_connect(spark, block):
         for _ in range(12):
             prints.add(one)
             one ^= sum(1 << b for b in rng.sample(range(64), 3))
+    # Many fingerprints that differ in few places fill large buckets.
+    one, places = rng.getrandbits(64), rng.sample(range(64), 24)
+    prints |= {one ^ sum(1 << b for b in rng.sample(places, rng.randint(3, 9))) for _ in range(600)}
     prints = sorted(prints)
     group = {p: p for p in prints}
     for a in prints:
@@ -83,8 +89,9 @@ def test_links_connect_what_close_pairs_connect(spark, block):
             if (a ^ b).bit_count() <= 4 and group[a] != group[b]:
                 old, new = group[a], group[b]
                 group = {p: new if g == old else g for p, g in group.items()}
-    table = spark.createDataFrame([(p - 2 ** 64 if p >= 2 ** 63 else p,) for p in prints], "print bigint")
-    links = [(r.a % 2 ** 64, r.b % 2 ** 64) for r in simhash.link_fingerprints(table, 4, block).collect()]
+    table = spark.createDataFrame([(None if i % 7 == 0 else i, p - 2 ** 64 if p >= 2 ** 63 else p) for i, p in enumerate(prints)],
+                                  "id bigint, print bigint")
+    links = [(r.a.print % 2 ** 64, r.b.print % 2 ** 64) for r in simhash.link_fingerprints(table, 4, most).collect()]
     assert all((a ^ b).bit_count() <= 4 for a, b in links)
     found = {p: p for p in prints}
     for a, b in links:
@@ -93,6 +100,35 @@ def test_links_connect_what_close_pairs_connect(spark, block):
     assert all((found[a] == found[b]) == (group[a] == group[b]) for a in prints for b in prints)
 
 
+def plain_fingerprint(text):
+    words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words_of(text)]
+    shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_groups_match_plain_python(spark):
+    rng = random.Random(19)
+    texts = [None, "", "One", "ONE", "É one\x0btwo", "two words"]
+    for _ in range(12):
+        words = sentence(rng, rng.choice([5, 60, 400])).split()
+        for _ in range(6):
+            texts.append(" ".join(words))
+            words[rng.randrange(len(words))] = "other"
+    rng.shuffle(texts)
+    rows = simhash.near_duplicates(documents(spark, texts)).collect()
+    prints = {(i if i < len(texts) - 1 else None): plain_fingerprint(t) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.print % 2 ** 64 for r in rows} == prints and len(rows) == len(texts)
+    for row in rows:
+        reached, ahead = {row.doc_id}, [row.doc_id]
+        while ahead:
+            one = prints[ahead.pop()]
+            near = {i for i, p in prints.items() if i not in reached and (p ^ one).bit_count() <= 4}
+            reached |= near
+            ahead += near
+        assert row.component_id == min((i for i in reached if i is not None), default=None)
+
+
 def test_near_copies_leave_one_document(spark):
     rng = random.Random(6)
     text = sentence(rng, 400)

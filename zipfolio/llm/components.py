@@ -25,7 +25,7 @@ def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``links`` (a, b: long) that is not the smallest of its component; root
+    """(node, root) for every node of ``links`` (a, b: of any type that sorts) that is not the smallest of its component; root
     is that smallest node.
 
     Alternates two re-linking steps until the links no longer change; the number of rounds grows with the

@@ -4,12 +4,14 @@ A fingerprint has 64 bits; two documents are linked when their fingerprints diff
 bits.  Links are found with structured bit masks: bit i gets a vector of radius + 1 binary digits, and the
 mask of a non-zero vector v keeps the bits whose vector has an odd number of ones in common with v.  Any
 ``radius`` differing bits have vectors that leave some v with an even number in common with each of them,
-so under that mask the two fingerprints are equal.  Every pair within the radius therefore meets in a table.
+so under that mask the two fingerprints are equal.  Every pair within the radius therefore meets in a bucket.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,8 @@ from zipfolio.llm.texts import materialise, read_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
-# Fingerprints of one bucket that a task compares with one another; larger buckets are split into blocks.
-BLOCK = 1000
+# Fingerprints of one bucket that a task compares with one another; larger buckets are parted by further masks.
+BUCKET = 10_000
 
 _BYTE_ROWS = np.arange(8) * 256
 _BYTE_BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
@@ -61,47 +63,51 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return of(text)
 
 
-def covering_masks(radius: int, bits: int = 64) -> list[int]:
+def covering_masks(radius: int, bits: int = 64, level: int = 0) -> list[int]:
     """2^(radius + 1) - 1 masks; any two ``bits``-bit numbers that differ in at most ``radius`` bits are equal
-    under at least one of them."""
+    under at least one of them.  Each level deals the bits anew, so that masks of two levels share few of them."""
     top = 2 ** (radius + 1)
-    vectors = [1 + i % (top - 1) for i in range(bits)]
+    places = random.Random(level).sample(range(bits), bits)
+    vectors = [1 + i % (top - 1) for i in places]
     return [sum(1 << i for i, m in enumerate(vectors) if (m & v).bit_count() % 2) for v in range(1, top)]
 
 
-def _spanning_links(prints: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """Links within the radius that connect all fingerprints that such links connect, without listing every pair."""
-    rest = prints
-    while rest.size > 1:
-        reached, rest = [rest[0]], rest[1:]
-        while reached and rest.size:
-            one = reached.pop()
-            near = np.bitwise_count(rest ^ one) <= radius
+def _spanning_links(prints: np.ndarray, start: int, radius: int) -> Iterator[np.ndarray]:
+    """Links within the radius that connect all fingerprints that such links connect, without listing every pair.
+    Links are pairs of places, counted from ``start``."""
+    places = np.arange(start, start + prints.size)
+    while prints.size > 1:
+        reached, prints, places = [(prints[0], places[0])], prints[1:], places[1:]
+        while reached and prints.size:
+            one, place = reached.pop()
+            near = np.bitwise_count(prints ^ one) <= radius
             if near.any():
-                reached.extend(rest[near])
-                yield np.stack([np.full(near.sum(), one), rest[near]])
-                rest = rest[~near]
+                reached.extend(zip(prints[near], places[near], strict=True))
+                yield np.stack([np.full(near.sum(), place), places[near]])
+                prints, places = prints[~near], places[~near]
 
 
-def _link_units(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Links within each unit; the rows arrive sorted by unit, and a unit may span batches."""
+def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """Links within each bucket; the rows arrive sorted by bucket, and a bucket may span batches."""
     kept = None
-    names = ["a", "b"]
     for last, batch in _with_last(batches):
         part = pa.Table.from_batches([batch])
         part = part if kept is None else pa.concat_tables([kept, part])
-        keys = np.stack([part[c].to_numpy() for c in ("table", "key", "low", "high")])
+        buckets = part["bucket"].to_numpy()
         prints = part["print"].to_numpy().view(np.uint64)  # bitwise_count takes the absolute value of signed numbers
-        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        cuts = np.flatnonzero(buckets[1:] != buckets[:-1]) + 1
         starts, ends = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(prints)]))
         if not last:
             kept, starts, ends = part.slice(int(starts[-1])), starts[:-1], ends[:-1]
         pairs = starts[ends - starts == 2]
         pairs = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= radius]
-        links = [np.stack([prints[pairs], prints[pairs + 1]])]
-        links += [x for i in np.flatnonzero(ends - starts > 2) for x in _spanning_links(prints[starts[i]:ends[i]], radius)]
-        found = np.concatenate(links, axis=1).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names)
+        links = [np.stack([pairs, pairs + 1])]
+        links += [x for i in np.flatnonzero(ends - starts > 2)
+                  for x in _spanning_links(prints[starts[i]:ends[i]], starts[i], radius)]
+        a, b = (part.select(["id", "print"]).take(pa.array(x)).combine_chunks() for x in np.concatenate(links, axis=1))
+        if a.num_rows:
+            columns = [side[c].chunk(0) for side in (a, b) for c in ("id", "print")]
+            yield pa.RecordBatch.from_arrays(columns, ["a_id", "a_print", "b_id", "b_print"])
 
 
 def _with_last(items: Iterator) -> Iterator[tuple[bool, object]]:
@@ -116,26 +122,35 @@ def _with_last(items: Iterator) -> Iterator[tuple[bool, object]]:
         yield True, held
 
 
-def link_fingerprints(prints: DataFrame, radius: int = MAX_BITS, block: int = BLOCK) -> DataFrame:
-    """Links (a, b) between distinct fingerprints (column ``print``) that connect exactly those that pairs within
-    ``radius`` bits connect.
+def link_fingerprints(prints: DataFrame, radius: int = MAX_BITS, most: int = BUCKET) -> DataFrame:
+    """Links (a, b) between distinct fingerprints (id, print) that connect exactly those that pairs within
+    ``radius`` bits connect.  Each end is a struct that sorts by id, those without an id last.
 
-    A bucket of more than ``block`` fingerprints is cut into blocks, and each pair of blocks is one unit of
-    work, so no task holds more than two blocks of a bucket and no pair is lost.
+    Buckets of more than ``most`` fingerprints are parted by the masks of the next level, under which each close
+    pair meets again.  A level halves the bits in which a bucket's fingerprints can differ, so few levels are
+    needed, and work grows with the number of fingerprints.
     """
-    signed = [m - 2 ** 64 if m >= 2 ** 63 else m for m in covering_masks(radius)]
-    keyed = prints.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in signed]))
-                          .alias("table", "key"))
-    sizes = keyed.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1")
-    units = (keyed.join(sizes, ["table", "key"])
-             .withColumn("blocks", F.ceil(F.col("n") / block))
-             .withColumn("own", F.pmod(F.xxhash64("print"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("table", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "print"))
-    unit = ["table", "key", "low", "high"]
-    return (units.repartition(*unit).sortWithinPartitions(*unit)
-            .mapInArrow(lambda batches: _link_units(batches, radius), "a bigint, b bigint").distinct())
+    most = max(most, 2 ** (radius + 1))  # smaller buckets have fewer pairs than parting them makes copies
+    rest, level, found = prints.select("id", "print", F.lit(0).cast("long").alias("bucket")), 0, []
+    while True:
+        masks = [m - 2 ** 64 if m >= 2 ** 63 else m for m in covering_masks(radius, level=level)]
+        # Two buckets whose hashes are equal are searched as one; links are checked bit by bit.
+        buckets = [F.xxhash64("bucket", F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)]
+        keyed = rest.select("id", "print", F.explode(F.array(*buckets)).alias("bucket"))
+        sizes = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+        met = materialise(keyed.join(sizes, "bucket"))
+        found.append(met.where(F.col("n") <= most).select("bucket", "id", "print"))
+        rest, level = met.where(F.col("n") > most).drop("n"), level + 1
+        if rest.isEmpty():
+            break
+
+    def end(side: str) -> Column:
+        number = F.col(f"{side}_id")
+        return F.struct(number.isNull().alias("no_id"), number.alias("id"), F.col(f"{side}_print").alias("print")).alias(side)
+
+    return (reduce(DataFrame.unionAll, found).repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(lambda batches: _link_buckets(batches, radius), "a_id bigint, a_print bigint, b_id bigint, b_print bigint")
+            .select(end("a"), end("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -147,13 +162,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     marked = materialise(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"),
                                      fingerprint(F.col("text"), shingle_words).alias("print")))
-    prints = materialise(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(link_fingerprints(prints, max_bits))
-    grouped = (prints.join(roots, prints["print"] == roots["node"], "left")
-               .select("print", "first_id", F.coalesce("root", "print").alias("group_print")))
-    first = grouped.groupBy("group_print").agg(F.min("first_id").alias("component_id"))
-    return (marked.join(grouped.drop("first_id").join(first, "group_print"), "print")
-            .select("doc_id", "doc_key", "print", "group_print", "component_id"))
+    prints = materialise(marked.groupBy("print").agg(F.min("doc_id").alias("id")))
+    # The smallest end of a group's links has the group's smallest doc_id.
+    roots = connected_components(link_fingerprints(prints, max_bits)).select("node.print", "root")
+    grouped = (prints.join(roots, "print", "left")
+               .select("print", F.coalesce("root.print", "print").alias("group_print"),
+                       F.coalesce("root.id", "id").alias("component_id")))
+    return marked.join(grouped, "print").select("doc_id", "doc_key", "print", "group_print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
