@@ -39,9 +39,27 @@ def host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
+class _HostRules:
+    """The rules of one host on the stack, found by path: one look for each length that its paths have."""
+
+    def __init__(self, key: str):
+        self.key, self.by_path, self.lengths = key, {}, []
+
+    def add(self, path: str, rule: str, verdict: str) -> None:
+        if len(path) not in self.lengths:
+            self.lengths = sorted([*self.lengths, len(path)], reverse=True)
+        self.by_path[path] = max(self.by_path.get(path, (verdict, rule)), (verdict, rule))
+
+    def longest(self, path: str) -> tuple[int, int, str, str] | None:
+        for n in self.lengths:
+            if n <= len(path) and path[:n] in self.by_path:
+                verdict, rule = self.by_path[path[:n]]
+                return len(rule), len(self.key), verdict, rule
+        return None
+
+
 def _sweep(batches: Iterator[pa.RecordBatch], default: str) -> Iterator[pa.RecordBatch]:
-    """Judge pages in key order; rules come before the pages of their interval.  A rule dealt to several ranges
-    that meet in one task is on the stack once for each."""
+    """Judge pages in key order; rules come before the pages of their interval."""
     range_id, active = None, []
     for batch in batches:
         pages, rules, verdicts = [], [], []
@@ -49,12 +67,14 @@ def _sweep(batches: Iterator[pa.RecordBatch], default: str) -> Iterator[pa.Recor
         for i, (part, key, is_page, path, rule, verdict) in enumerate(events):
             if part != range_id:
                 range_id, active = part, []
-            while active and not key.startswith(active[-1][0]):
+            while active and not key.startswith(active[-1].key):
                 active.pop()
             if not is_page:
-                active.append((key, path, rule, verdict))
+                if not active or active[-1].key != key:
+                    active.append(_HostRules(key))
+                active[-1].add(path, rule, verdict)
                 continue
-            fits = [(len(r[2]), len(r[0]), r[3], r[2]) for r in active if path.startswith(r[1])]
+            fits = [found for host in active if (found := host.longest(path))]
             *_, verdict, rule = max(fits) if fits else (default, None)
             pages.append(i)
             rules.append(rule)
