@@ -27,6 +27,8 @@ MAX_BITS = 4
 HASH_SEED = 42
 # Fingerprints of one bucket that a task compares with one another; larger buckets are parted by further masks.
 BUCKET = 10_000
+# Parts to which the copies of one text are dealt when they meet their group.
+COPY_PARTS = 64
 
 _BYTE_ROWS = np.arange(8) * 256
 _BYTE_BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
@@ -153,6 +155,19 @@ def link_fingerprints(prints: DataFrame, radius: int = MAX_BITS, most: int = BUC
             .select(end("a"), end("b")).distinct())
 
 
+def _linked(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three tables: every document (doc_id, doc_key, print); every fingerprint with its first document (print, id,
+    doc_key); and the root of each fingerprint that links join to a group with an earlier document (print, root).
+
+    Documents with an id come first, by id; the others follow, ordered by hashes of their text."""
+    marked = materialise(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"),
+                                     fingerprint(F.col("text"), shingle_words).alias("print")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), "doc_key")).alias("first")
+    prints = materialise(marked.groupBy("print").agg(first).select("print", "first.id", "first.doc_key"))
+    roots = connected_components(link_fingerprints(prints, max_bits)).select("node.print", "root")
+    return marked, prints, roots
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: doc_id, doc_key, print (the fingerprint), group_print (equal for linked documents)
     and component_id, the smallest doc_id that links reach.
@@ -160,25 +175,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     Documents with equal fingerprints are handled as one until the end.  doc_key identifies a document by id
     and text.  A null doc_id takes no part in the minimum; a group without any id has a null component_id.
     """
-    marked = materialise(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"),
-                                     fingerprint(F.col("text"), shingle_words).alias("print")))
-    prints = materialise(marked.groupBy("print").agg(F.min("doc_id").alias("id")))
-    # The smallest end of a group's links has the group's smallest doc_id.
-    roots = connected_components(link_fingerprints(prints, max_bits)).select("node.print", "root")
+    marked, prints, roots = _linked(docs, shingle_words, max_bits)
     grouped = (prints.join(roots, "print", "left")
                .select("print", F.coalesce("root.print", "print").alias("group_print"),
                        F.coalesce("root.id", "id").alias("component_id")))
-    return marked.join(grouped, "print").select("doc_id", "doc_key", "print", "group_print", "component_id")
+    # Copies of one text can be a large share of all documents: they are dealt to parts, and each part meets its group.
+    marked = marked.withColumn("part", F.pmod("doc_key", F.lit(COPY_PARTS)))
+    parts = marked.select("print", "part").distinct().join(grouped, "print")
+    return marked.join(parts, ["print", "part"]).select("doc_id", "doc_key", "print", "group_print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near copies: of each linked group the one with the smallest doc_id stays, whole and
-    with all its columns.  Documents without an id come last, ordered by a hash of their text; a row that
+    with all its columns.  Documents without an id come last, ordered by hashes of their text; a row that
     repeats another counts once."""
-    marked = near_duplicates(docs, shingle_words, max_bits)
-    chosen = (marked.groupBy("group_print")
-              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("best"))
-              .select(F.col("best.doc_key").alias("_doc_key")))
+    _, prints, roots = _linked(docs, shingle_words, max_bits)
+    chosen = prints.join(roots, "print", "left_anti").select(F.col("doc_key").alias("_doc_key"))
     return (docs.withColumn("_doc_key", F.xxhash64("doc_id", "text")).join(chosen, "_doc_key", "left_semi")
             .dropDuplicates(["_doc_key"]).drop("_doc_key"))
 
