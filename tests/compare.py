@@ -60,3 +60,8 @@ def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], tol: float
         b = sorted(b, key=lambda r: _sort_key(tuple(_norm(x, key_digits) for x in r)))
     bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, tol)]
     assert not bad, f"{len(bad)} rows differ, first: spark={bad[0][0]} duckdb={bad[0][1]}"
+
+
+def shuffles(df) -> int:
+    """Shuffles in the plan of ``df``, as Spark first plans it."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")

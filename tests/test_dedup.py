@@ -3,7 +3,9 @@
 from datetime import datetime
 
 from tests import rows
-from zipfolio.operators.snapshots import dedup_snapshots, validate_snapshots
+from tests.compare import shuffles
+from zipfolio.operators.enrich import join_demographics
+from zipfolio.operators.snapshots import current_areas, dedup_snapshots, validate_snapshots
 
 T0, T1, T2 = datetime(2019, 5, 5), datetime(2019, 6, 5), datetime(2019, 7, 5)
 
@@ -93,3 +95,15 @@ def test_reconcile_counts_by_multiplicity(spark):
     assert reconcile(a, a).count() == 0
     with pytest.raises(ValueError):
         reconcile(a, b.withColumnRenamed("v", "w"))
+
+
+def test_current_areas_meet_the_demographics_without_another_shuffle(spark):
+    current = current_areas(_rows(spark))
+    assert sorted((r.zip9_code, r.month, r.bankcard_limit) for r in current.collect()) == [(1, 4, 2.0), (1, 5, 9.0), (2, 4, 5.0), (2, 4, 6.0)]
+    demographics = rows.demographics(spark, [("00001", 1, 40, 2, 3, 1, 0)])
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert shuffles(join_demographics(current_areas(_rows(spark)), demographics)) == shuffles(current_areas(_rows(spark))) + 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

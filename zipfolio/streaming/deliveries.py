@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zipfolio import schemas
 from zipfolio.operators.enrich import transform_credit
-from zipfolio.operators.snapshots import dedup_snapshots, with_period
+from zipfolio.operators.snapshots import current_areas, with_period
 from zipfolio.plans.ingest import write_reports
 from zipfolio.sources import store as st
 
@@ -68,7 +68,7 @@ def refresh_buckets(spark: SparkSession, store: st.Store, touched: list[tuple[in
         return
     folder = (F.col("year") * 100 + F.col("month")).cast("long") * 1_000_000 + F.col("bucket")
     raw = read_raw_log(spark, store).where(folder.isin([(y * 100 + m) * 1_000_000 + b for y, m, b in touched])).drop("batch", "bucket")
-    current = dedup_snapshots(raw).select(*schemas.SNAPSHOT_COLUMNS, "year", "month", _bucket(buckets))
+    current = current_areas(raw).select(*schemas.SNAPSHOT_COLUMNS, "year", "month", _bucket(buckets))
     st.write_months(transform_credit(current, demographics, geography), store, "overwrite", ("year", "month", "bucket"))
     write_reports(spark, store, sorted({(y, m) for y, m, _ in touched}))
 
