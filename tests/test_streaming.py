@@ -61,3 +61,16 @@ def test_restating_one_area_rewrites_one_bucket(spark, data_root, tmp_path):
     # Only the bucket's folders of the log are read.
     raw = dl.read_raw_log(spark, store).where("year = 2019 and month = 6 and bucket = 1")
     assert "PartitionFilters: [isnotnull(year" in raw._jdf.queryExecution().toString()
+
+
+def test_a_backlog_of_small_files_is_taken_in_few_batches(spark, data_root, tmp_path):
+    tables, store = f"{data_root}/sf0.001", st.Store(str(tmp_path / "store"))
+    credit, landing = read_credit_snapshots(spark, tables), str(tmp_path / "landing")
+    credit.repartition(6).write.parquet(landing)
+    stream = dl.read_delivery_stream(spark, landing, bytes_per_batch=1 << 30)
+    dl.start_ingest_stream(stream, store, str(tmp_path / "checkpoint"), read_demographics(spark, tables),
+                           read_zip_geography(spark, tables)).awaitTermination()
+    assert [r.batch for r in dl.read_raw_log(spark, store).select("batch").distinct().collect()] == [0]
+    # Each bucket is one file, however many tasks took part.
+    folders = [p.parent for p in (tmp_path / "store" / "processed").rglob("*.parquet")]
+    assert len(folders) == len(set(folders)) > 0

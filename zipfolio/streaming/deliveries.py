@@ -37,11 +37,19 @@ BUCKETS = 8
 RAW_COLUMNS = schemas.SNAPSHOT_COLUMNS + ["source_file", "received_at"]
 
 
-def read_delivery_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Delivered rows as a stream of Parquet files arriving in ``landing_dir``."""
+def read_delivery_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
+                         bytes_per_batch: int | None = None) -> DataFrame:
+    """Delivered rows as a stream of Parquet files arriving in ``landing_dir``.
+
+    A micro-batch takes the files that have arrived, up to ``files_per_batch`` files or ``bytes_per_batch`` of
+    them.  Every batch rewrites the buckets it touches, so a backlog is best cut by bytes: the number of
+    rewrites then does not depend on how many files the deliveries came in.
+    """
     reader = spark.readStream.schema(schemas.DELIVERY_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", int(bytes_per_batch))
     return reader.parquet(landing_dir)
 
 
@@ -68,8 +76,11 @@ def refresh_buckets(spark: SparkSession, store: st.Store, touched: list[tuple[in
         return
     folder = (F.col("year") * 100 + F.col("month")).cast("long") * 1_000_000 + F.col("bucket")
     raw = read_raw_log(spark, store).where(folder.isin([(y * 100 + m) * 1_000_000 + b for y, m, b in touched])).drop("batch", "bucket")
+    parts = ("year", "month", "bucket")
     current = current_areas(raw).select(*schemas.SNAPSHOT_COLUMNS, "year", "month", _bucket(buckets))
-    st.write_months(transform_credit(current, demographics, geography), store, "overwrite", ("year", "month", "bucket"))
+    # Rows of a bucket come together before the write, else every task adds a small file to every bucket.
+    processed = transform_credit(current, demographics, geography).hint("rebalance", *parts)
+    st.write_months(processed, store, "overwrite", parts)
     write_reports(spark, store, sorted({(y, m) for y, m, _ in touched}))
 
 
@@ -81,7 +92,7 @@ def upsert_batch(store: st.Store, demographics: DataFrame, geography: DataFrame,
         spark = batch.sparkSession
         rows = with_period(batch.select(*RAW_COLUMNS)).where(F.col("month").isNotNull()).select("*", _bucket(buckets))
         parts = ["year", "month", "bucket"]
-        (rows.repartition(*parts).write.mode("overwrite").partitionBy(*parts)
+        (rows.write.mode("overwrite").partitionBy(*parts)
          .parquet(f"{raw_log_dir(store)}/batch={int(batch_id)}"))
         logged = read_raw_log(spark, store).where(F.col("batch") == int(batch_id))
         touched = [tuple(r) for r in logged.select(*parts).distinct().collect()]  # at most ``buckets`` for each month
