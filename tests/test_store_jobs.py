@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, duck, rows_of_spark
+from tests import rows
+from tests.compare import assert_same_rows, duck, rows_of_spark, shuffles
 from zipfolio import schemas
 from zipfolio.operators.enrich import pack_measures
 from zipfolio.operators.snapshots import dedup_snapshots, for_period
@@ -230,3 +231,16 @@ def test_a_month_is_written_in_the_files_asked_for(spark, data_root, tmp_path):
                              num_files=3)
     assert len(list((root / "processed").glob("year=2019/month=4/*.parquet"))) == 3
     assert [p.name for p in (root / "processed").glob("*/month=*")] == ["month=4"]
+
+
+def test_csv_backfill_shuffles_a_delivery_once_before_its_joins(spark, tmp_path, monkeypatch):
+    # Made-up month of two areas, one of them delivered twice.
+    areas = rows.snapshots(spark, [dict(zip5="00001", zip9_code=k, bankcard_limit=k) for k in (1, 2, 2)])
+    csv_files.write_csv(areas, str(tmp_path / "zip9_coded_201904_pv.csv"), compression="gzip")
+    planned, write = [], st.write_months
+    monkeypatch.setattr(st, "write_months", lambda df, *a, **k: (planned.append(shuffles(df)), write(df, *a, **k)))
+    demographics = rows.demographics(spark, [("00001", k, 40, 2, 3, 1, 0) for k in (1, 2)])
+    (april,) = ingest.backfill_csv(spark, str(tmp_path), demographics, rows.geography(spark, [("00001", "NY", "Holtsville")]),
+                                   str(tmp_path / "store"), 2019, [4]).collect()
+    assert (april.status, april.rows_written) == ("written", 2)
+    assert planned[0] <= 5  # identical rows once, then two sides each for demographics and geography

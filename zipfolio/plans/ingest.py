@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from zipfolio import schemas
 from zipfolio.operators.enrich import pack_measures, transform_credit
 from zipfolio.operators.report import zip_report
-from zipfolio.operators.snapshots import dedup_snapshots, for_period
+from zipfolio.operators.snapshots import dedup_snapshots, distinct_rows, for_period
 from zipfolio.plans.inputs import current_rows
 from zipfolio.sources import store as st
 from zipfolio.sources.tables import read_credit_snapshots, read_demographics, read_zip_geography
@@ -426,7 +426,7 @@ def backfill_csv(spark: SparkSession, input_dir: str, demographics: DataFrame, g
         chosen = [by_month[m] for m in ms if m in by_month]
         # A delivery in several part files has several landing times; they say nothing about versions.
         one_delivery = read_credit_csv(spark, chosen, csv_mode).withColumn("received_at", F.expr("timestamp_ntz'1970-01-01'"))
-        current = dedup_snapshots(one_delivery)
+        current = distinct_rows(one_delivery)
         if test_rows is None:
             return current
         return reduce(DataFrame.unionByName, [sample_smallest_keys(current.where(F.col("month") == m), test_rows)

@@ -78,6 +78,7 @@ def read_processed_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE")
     return restore_empty(_read(spark, schemas.PROCESSED_SCHEMA, mode).csv(path))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rows as CSV with a header, so that the readers above give back the same values."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
+    """Write rows as CSV with a header, so that the readers above give back the same values.  They also read part files
+    written with a ``compression`` such as ``gzip``."""
+    df.write.mode(mode).options(**CSV_OPTIONS, compression=compression).csv(path)
