@@ -1,10 +1,13 @@
 """The replayed retraining: accuracy against the plain share, and blindness to what came later."""
 
 import math
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import rows as build
+from zipfolio.operators.backtest import known_before, newest_measures
 from zipfolio.plans import models
 
 
@@ -50,3 +53,16 @@ def test_later_rows_change_no_prediction(spark, tables, tmp_path):
 
     before, after = september(tables), september(str(tmp_path))
     assert before.keys() <= after.keys() and all(math.isclose(after[k], before[k], rel_tol=1e-6) for k in before)
+
+
+def test_what_was_known_at_a_date_is_one_row_for_each_area(spark):
+    def row(limit, received, period="201904"):
+        return dict(zip5="00001", zip9_code=1, bankcard_limit=limit, received_at=received, source_file=f"zip9_coded_{period}_pv.csv")
+
+    known = newest_measures(build.snapshots(spark, [
+        row(1, datetime(2019, 5, 5)), row(2, datetime(2019, 6, 5), "201905"),
+        row(3, datetime(2019, 7, 5)),  # a late restatement of an older period replaces nothing
+        row(4, datetime(2019, 8, 5), "201905")], delivery=True)).cache()
+    at = {m: [r.measures[0] for r in known_before(known, date(2019, m, 1)).collect()] for m in range(5, 10)}
+    assert at == {5: [], 6: [1.0], 7: [2.0], 8: [2.0], 9: [4.0]}
+    known.unpersist()
